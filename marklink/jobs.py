@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from marklink.functions import text as tx
 from marklink.functions import tokens as tk
 from marklink.operators import curation as cu
+from marklink.operators import graph as gr
+from marklink.operators import loans as ln
 from marklink.operators import lexicon as lx
 from marklink.operators import profiles as pr
 from marklink.operators import recognition as rc
@@ -447,3 +449,115 @@ def registry_to_sellers(spark, tables_dir):
     views = registry_to_sellers_views(inp, build_brand_dictionary(spark, tables_dir))
     return sl.brand_sellers(inp.profiles, PreparedLexicon(views, "view"))
 
+
+
+# ---------------------------------------------------------------- loans
+
+def _orders(inp: Inputs) -> DataFrame:
+    return inp.table("loan_order")
+
+
+def dedupe_loan_orders(spark, tables_dir):
+    return ln.dedupe_loan_orders(_orders(Inputs(spark, tables_dir)))
+
+
+def applicant_profile_link(spark, tables_dir):
+    inp = Inputs(spark, tables_dir)
+    return ln.applicant_profile_link(_orders(inp), inp.profiles)
+
+
+def _applicant_sellers(inp: Inputs, sellers: DataFrame) -> DataFrame:
+    link = ln.applicant_profile_link(_orders(inp), inp.profiles).where(F.col("profile_id").isNotNull())
+    orders = ln.dedupe_loan_orders(_orders(inp)).select("order_id", "apply_time", "amount_cents")
+    per_profile = sellers.select(F.col("id").alias("profile_id"), "sell_brands")
+    with_brands = ln.lookup_join(link.select("order_id", "profile_id"), per_profile, "profile_id",
+                                 how="inner", salt_source="order_id")
+    return with_brands.join(orders, "order_id").select(
+        "order_id", "profile_id", "apply_time", "amount_cents", "sell_brands")
+
+
+def applicant_seller_brands(spark, tables_dir):
+    inp = Inputs(spark, tables_dir)
+    return _applicant_sellers(inp, sl.brand_sellers(inp.profiles, inp.prepared_views))
+
+
+def applicant_brand_exposure(spark, tables_dir):
+    """Orders, applicants and amounts per brand sold by linked applicants.
+
+    Each (order, brand) pair is unique, so plain counts and sums are exact and
+    combine map-side.
+    """
+    rows = applicant_seller_brands(spark, tables_dir)
+    per_brand = rows.select("order_id", "profile_id", "amount_cents", F.explode("sell_brands").alias("brand"))
+    return per_brand.groupBy("brand").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_distinct("profile_id").alias("applicants"),
+        F.sum("amount_cents").alias("amount_cents"))
+
+
+def applicant_daily_orders(spark, tables_dir):
+    return ln.applicant_daily_orders(_orders(Inputs(spark, tables_dir)))
+
+
+def approx_daily_applicants(spark, tables_dir):
+    return ln.approx_daily_applicants(_orders(Inputs(spark, tables_dir)))
+
+
+def top_applicants(spark, tables_dir):
+    return ln.top_applicants(_orders(Inputs(spark, tables_dir)))
+
+
+def trader_approval_rates(spark, tables_dir):
+    inp = Inputs(spark, tables_dir)
+    link = ln.applicant_profile_link(_orders(inp), inp.profiles)
+    return ln.trader_approval_rates(link, _orders(inp), trader_flags(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- seller graph
+
+def company_brand_edges(spark, tables_dir):
+    return gr.company_brand_edges(brand_sellers(spark, tables_dir))
+
+
+def brand_seller_counts(spark, tables_dir):
+    return gr.brand_seller_counts(company_brand_edges(spark, tables_dir))
+
+
+def approx_distinct_sellers(spark, tables_dir):
+    return gr.approx_distinct_sellers(company_brand_edges(spark, tables_dir))
+
+
+def brand_cooccurrence(spark, tables_dir):
+    return gr.brand_cooccurrence(brand_sellers(spark, tables_dir))
+
+
+def company_brand_components(spark, tables_dir):
+    return gr.connected_components(company_brand_edges(spark, tables_dir))
+
+
+def brand_rank(spark, tables_dir):
+    return gr.pagerank(brand_cooccurrence(spark, tables_dir))
+
+
+def approx_top_brands(spark, tables_dir, share: float = 0.0015):
+    """Brands with at least ``share`` of all recognised brand mentions.
+
+    Counts combine map-side per brand, so memory is bounded by the distinct
+    brands of a partition; the total is one more aggregate over the same rows.
+    A share of 0.15% reports every brand above 0.2% and none below 0.1%.
+    """
+    mentions = recognise_brands(spark, tables_dir).select(F.explode("brands").alias("brand"))
+    counts = mentions.groupBy("brand").agg(F.count(F.lit(1)).alias("mentions_approx"))
+    total = counts.agg(F.sum("mentions_approx").alias("m"))
+    return counts.join(F.broadcast(total), how="inner", on=F.lit(True)) \
+        .where(F.col("mentions_approx") >= F.col("m") * share).select("brand", "mentions_approx")
+
+
+def approx_intro_length_quantiles(spark, tables_dir, accuracy: int = 10_000):
+    """Approximate introduction-length quantiles (rank error about 1/accuracy) and the maximum."""
+    p = Inputs(spark, tables_dir).profiles.where(F.col("company_intro").isNotNull())
+    qs = [0.5, 0.9, 0.99, 0.999]
+    lens = p.select(F.length("company_intro").alias("n"))
+    agg = lens.agg(F.percentile_approx("n", qs, accuracy).alias("v"), F.max("n").alias("max_length"))
+    return agg.select(F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("v").alias("length"))),
+                      "max_length").select(F.col("q").cast("double"), F.col("length").cast("long"),
+                                           F.col("max_length").cast("long"))

@@ -23,7 +23,8 @@ from marklink.operators import recognition as rc
 from marklink.operators.tokenize import PreparedLexicon
 from marklink.plans import mentions as mn
 from marklink.plans import sellers as sl
-from marklink.rules import SHORT_CUES
+from marklink.rules import LONG_CUES, SHORT_CUES
+from marklink.session import checkpoint_dir
 from marklink.sources.dictionaries import load_core_dictionary, load_word_lists
 from marklink.sources.tables import read_table
 
@@ -81,6 +82,12 @@ class Inputs:
     def brands(self) -> DataFrame:
         return self.table("brand")
 
+    @cached_property
+    def small_lists(self) -> bool:
+        """One size check of the dictionary tables decides whether list lookups broadcast."""
+        n = self.table("word_list").count() + self.table("core_dictionary").count()
+        return n <= cu.LIST_BROADCAST_LIMIT
+
     @cached_property
     def word_tags(self) -> DataFrame:
         return lx.lookup_word_tags(self.core.select("word"), self.core)
@@ -386,33 +393,33 @@ def segment_applicant_names(spark, tables_dir):
 
 def split_brand_scripts(spark, tables_dir):
     inp = Inputs(spark, tables_dir)
-    return cu.split_brand_scripts(inp.brands, inp.word_lists)
+    return cu.split_brand_scripts(inp.brands, inp.word_lists, small=inp.small_lists)
 
 
 def screen_candidates(spark, tables_dir):
     inp = Inputs(spark, tables_dir)
-    return cu.screen_candidates(cu.split_brand_scripts(inp.brands, inp.word_lists), inp.word_lists)
+    return cu.screen_candidates(cu.split_brand_scripts(inp.brands, inp.word_lists, small=inp.small_lists), inp.word_lists, inp.small_lists)
 
 
 def _screened(inp: Inputs) -> DataFrame:
-    return cu.screen_candidates(cu.split_brand_scripts(inp.brands, inp.word_lists), inp.word_lists)
+    return cu.screen_candidates(cu.split_brand_scripts(inp.brands, inp.word_lists, small=inp.small_lists), inp.word_lists, inp.small_lists)
 
 
 def resolve_short_brands(spark, tables_dir):
     inp = Inputs(spark, tables_dir)
-    return cu.resolve_short_brands(_screened(inp), inp.word_tags, inp.word_lists, inp.core_lexicon)
+    return cu.resolve_short_brands(_screened(inp), inp.word_tags, inp.word_lists, inp.core_lexicon, inp.small_lists)
 
 
 def drop_invalid_brands(spark, tables_dir):
     inp = Inputs(spark, tables_dir)
     screened = _screened(inp)
-    resolved = cu.resolve_short_brands(screened, inp.word_tags, inp.word_lists, inp.core_lexicon)
-    return cu.drop_invalid_brands(resolved, screened, inp.word_lists)
+    resolved = cu.resolve_short_brands(screened, inp.word_tags, inp.word_lists, inp.core_lexicon, inp.small_lists)
+    return cu.drop_invalid_brands(resolved, screened, inp.word_lists, inp.small_lists)
 
 
 def drop_shared_brands(spark, tables_dir):
     inp = Inputs(spark, tables_dir)
-    return cu.drop_shared_brands(drop_invalid_brands(spark, tables_dir), inp.core)
+    return cu.drop_shared_brands(drop_invalid_brands(spark, tables_dir), inp.core, small=inp.small_lists)
 
 
 def build_brand_dictionary(spark, tables_dir):
@@ -422,7 +429,7 @@ def build_brand_dictionary(spark, tables_dir):
 
 def build_unique_brands(spark, tables_dir):
     inp = Inputs(spark, tables_dir)
-    return cu.unique_brand_words(inp.brands, inp.word_lists, inp.core)
+    return cu.unique_brand_words(inp.brands, inp.word_lists, inp.core, inp.small_lists)
 
 
 def export_brand_lexicon(spark, tables_dir):
@@ -561,3 +568,110 @@ def approx_intro_length_quantiles(spark, tables_dir, accuracy: int = 10_000):
     return agg.select(F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("v").alias("length"))),
                       "max_length").select(F.col("q").cast("double"), F.col("length").cast("long"),
                                            F.col("max_length").cast("long"))
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one stream run under the shared checkpoint folder."""
+    import uuid
+    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
+
+
+def stream_seller_brands(spark, tables_dir):
+    """Run the seller stream over the profile table until it is consumed; return the sink."""
+    from marklink.streaming import sellers as ss
+    inp = Inputs(spark, tables_dir)
+    folder = _stream_folder(spark, "sellers")
+    query = ss.start_seller_stream(spark, tables_dir, inp.prepared_views, f"{folder}/sink",
+                                   f"{folder}/checkpoint", file_filter="company_profile.parquet")
+    query.awaitTermination()
+    return ss.current_sellers(spark, f"{folder}/sink")
+
+
+def stream_applicant_counts(spark, tables_dir):
+    """Run the hourly loan-count stream over the order table; return the sink."""
+    from marklink.streaming import applicants as sa
+    folder = _stream_folder(spark, "applicants")
+    query = sa.start_applicant_stream(spark, tables_dir, f"{folder}/sink", f"{folder}/checkpoint",
+                                      file_filter="loan_order.parquet")
+    query.awaitTermination()
+    return sa.current_counts(spark, f"{folder}/sink")
+
+
+# ---------------------------------------------------------------- similarity and learning
+
+def near_duplicate_intros(spark, tables_dir):
+    from marklink.operators.similarity import near_duplicates
+    p = Inputs(spark, tables_dir).profiles.where(F.col("company_intro").isNotNull())
+    return near_duplicates(p, "id", "company_intro", threshold=0.8, k=5, min_length=50)
+
+
+def _ambiguous_occurrences(inp: Inputs) -> DataFrame:
+    from marklink.operators import classifier as cl
+    from marklink.operators.tokenize import tokenize
+    stacked = rc.stack_texts(inp.profiles, ["id"], [(f, F.col(f)) for f in ("description", "company_intro", "products")])
+    toks = tokenize(stacked, ["id", "field"], "text", inp.view("trader"))
+    words = inp.word_lists.where(F.col("list_name") == "brand_ambiguous").select("word")
+    return cl.occurrences(toks, words)
+
+
+def brand_mention_classifier(spark, tables_dir):
+    """Train on labelled items of companies with id % 5 != 0; score the others."""
+    from marklink.operators import classifier as cl
+    inp = Inputs(spark, tables_dir)
+    items = cl.labelled_items(inp.table("mention_label"))
+    occ = _ambiguous_occurrences(inp)
+    test = F.col("company_id") % 5 == 0
+    model = cl.train(items.where(~test), occ)
+    rows = cl.item_features(items.where(test), occ)
+    return cl.score(model, rows, ["company_id", "field", "word"]).select(
+        "company_id", "field", "word", "probability", "predicted")
+
+
+def score_ambiguous_mentions(spark, tables_dir):
+    """Brand-use probability of every occurrence of an ambiguous word in the profiles."""
+    from marklink.operators import classifier as cl
+    inp = Inputs(spark, tables_dir)
+    items = cl.labelled_items(inp.table("mention_label"))
+    occ = _ambiguous_occurrences(inp)
+    model = cl.train(items, occ)
+    return cl.score(model, occ, ["id", "field", "pos", "word"]).select(
+        "id", "field", "pos", "word", "probability", "predicted")
+
+
+def new_brand_discovery(spark, tables_dir, max_chars: int = 6, min_companies: int = 2):
+    """Unknown strings sold under a selling cue, as brand candidates missing from the lists.
+
+    After a selling cue token, the run of tokens no lexicon word covers (tags
+    ``x``/``nx``) up to the next token is a candidate when it holds 2 to
+    ``max_chars`` characters. Candidates on any brand list are dropped; the rest
+    are counted per company, and registry names are flagged.
+    """
+    inp = Inputs(spark, tables_dir)
+    toks = inp.profile_tokens.where(F.col("field").isin("description", "company_intro", "products"))
+    cues = sorted(set(SHORT_CUES) | set(LONG_CUES))
+    t = F.col("tokens")
+
+    def run_after(i):
+        window = F.slice(t, i + 2, max_chars)
+        taken = F.aggregate(window, F.struct(F.lit(True).alias("go"), F.lit("").alias("s")),
+                            lambda acc, x: F.when(acc["go"] & x["tag"].isin("x", "nx"),
+                                                  F.struct(F.lit(True).alias("go"), F.concat(acc["s"], x["word"]).alias("s")))
+                            .otherwise(F.struct(F.lit(False).alias("go"), acc["s"].alias("s"))),
+                            lambda acc: acc["s"])
+        return taken
+
+    cands = toks.select("id", F.explode(F.filter(F.transform(t, lambda x, i: F.when(x["word"].isin(*cues), run_after(i))),
+                                               lambda s: s.isNotNull() & (F.length(s) >= 2))).alias("candidate"))
+    listed = inp.word_lists.where(F.col("list_name").startswith("brand_") | (F.col("list_name") == "name_context")) \
+        .select(F.col("word").alias("candidate")).distinct()
+    registry = inp.brands.select(F.col("name").alias("candidate")).where(F.col("candidate").isNotNull()) \
+        .distinct().withColumn("in_registry", F.lit(True))
+    counted = (cands.join(F.broadcast(listed), "candidate", "left_anti")
+               .groupBy("candidate").agg(F.count_distinct("id").alias("companies"),
+                                         F.count(F.lit(1)).alias("occurrences"))
+               .where(F.col("companies") >= min_companies))
+    return counted.join(registry, "candidate", "left").select(
+        "candidate", "companies", "occurrences", F.coalesce("in_registry", F.lit(False)).alias("in_registry"))
+

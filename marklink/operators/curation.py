@@ -19,15 +19,17 @@ CANDIDATE_COLUMNS = ["brand_id", "company_name", "pos", "kind", "candidate"]
 
 
 def with_membership(df: DataFrame, col: str, words: DataFrame, flag: str,
-                    limit: int = LIST_BROADCAST_LIMIT) -> DataFrame:
+                    small: bool | None = None) -> DataFrame:
     """Add boolean ``flag``: whether ``df[col]`` is one of ``words`` (a ``word`` column).
 
-    The word table is broadcast when it holds at most ``limit`` rows; beyond that
-    the join is a shuffle join.
+    ``small`` says whether ``words`` was checked to hold at most
+    ``LIST_BROADCAST_LIMIT`` rows; it is then broadcast, otherwise joined by
+    shuffle. ``None`` checks it here.
     """
     distinct = words.select(F.col("word").alias("_mw")).distinct().withColumn(flag, F.lit(True))
-    n = distinct.count()
-    side = F.broadcast(distinct) if n <= limit else distinct
+    if small is None:
+        small = distinct.count() <= LIST_BROADCAST_LIMIT
+    side = F.broadcast(distinct) if small else distinct
     return (df.join(side, F.col(col) == F.col("_mw"), "left")
             .drop("_mw").withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
@@ -37,7 +39,8 @@ def _list(word_lists: DataFrame, *names: str) -> DataFrame:
 
 
 def split_brand_scripts(brands: DataFrame, word_lists: DataFrame,
-                        han_run: str = HAN_RUN, other_run: str = OTHER_RUN) -> DataFrame:
+                        han_run: str = HAN_RUN, other_run: str = OTHER_RUN,
+                        small: bool | None = True) -> DataFrame:
     """One candidate per Han run, then per non-Han run, of every named registry row.
 
     Names on the ``keep_whole`` list pass as one ``whole`` candidate. ``pos``
@@ -45,7 +48,7 @@ def split_brand_scripts(brands: DataFrame, word_lists: DataFrame,
     """
     named = brands.where(F.col("name").isNotNull()).select(
         F.col("id").alias("brand_id"), "company_name", "name")
-    flagged = with_membership(named, "name", _list(word_lists, "keep_whole"), "_whole")
+    flagged = with_membership(named, "name", _list(word_lists, "keep_whole"), "_whole", small)
 
     def runs(pattern: str, kind: str):
         return F.transform(F.regexp_extract_all(F.col("name"), F.lit(pattern), 0),
@@ -58,11 +61,11 @@ def split_brand_scripts(brands: DataFrame, word_lists: DataFrame,
                     F.col("c.kind").alias("kind"), F.col("c.candidate").alias("candidate")))
 
 
-def screen_candidates(cands: DataFrame, word_lists: DataFrame) -> DataFrame:
+def screen_candidates(cands: DataFrame, word_lists: DataFrame, small: bool | None = True) -> DataFrame:
     """Drop blocked Han runs and short or blocked non-Han runs; keep whole names."""
-    x = with_membership(cands, "candidate", _list(word_lists, "block_han", "block_internet"), "_bh")
-    x = with_membership(x, "candidate", _list(word_lists, "short_other"), "_so")
-    x = with_membership(x, "candidate", _list(word_lists, "block_other"), "_bo")
+    x = with_membership(cands, "candidate", _list(word_lists, "block_han", "block_internet"), "_bh", small)
+    x = with_membership(x, "candidate", _list(word_lists, "short_other"), "_so", small)
+    x = with_membership(x, "candidate", _list(word_lists, "block_other"), "_bo", small)
     kind = F.col("kind")
     keep = ((kind == "whole")
             | ((kind == "han") & ~F.col("_bh"))
@@ -71,7 +74,7 @@ def screen_candidates(cands: DataFrame, word_lists: DataFrame) -> DataFrame:
 
 
 def resolve_short_brands(screened: DataFrame, word_tags: DataFrame, word_lists: DataFrame,
-                         core_lexicon: DataFrame | PreparedLexicon) -> DataFrame:
+                         core_lexicon: DataFrame | PreparedLexicon, small: bool | None = True) -> DataFrame:
     """Keep, drop or extend Han candidates using the owner's company name.
 
     ``word_tags`` is ``lookup_word_tags`` over the core dictionary. For candidate b,
@@ -83,9 +86,8 @@ def resolve_short_brands(screened: DataFrame, word_tags: DataFrame, word_lists:
     han = screened.where(F.col("kind") == "han").drop("kind")
     tags = word_tags.select(F.col("word").alias("_tw"), F.col("tags").alias("_tags"),
                             F.col("is_normal_word").alias("_core"))
-    x = han.join(F.broadcast(tags) if tags.count() <= LIST_BROADCAST_LIMIT else tags,
-                 F.col("candidate") == F.col("_tw"), "left").drop("_tw")
-    x = with_membership(x, "candidate", _list(word_lists, "short_han"), "_sh")
+    x = han.join(F.broadcast(tags) if small else tags, F.col("candidate") == F.col("_tw"), "left").drop("_tw")
+    x = with_membership(x, "candidate", _list(word_lists, "short_han"), "_sh", small)
     b = F.col("candidate")
     at = F.coalesce(F.instr(F.col("company_name"), b), F.lit(0))
     inside = at > 0
@@ -110,7 +112,8 @@ def resolve_short_brands(screened: DataFrame, word_tags: DataFrame, word_lists:
                           running.alias("is_change"))
 
 
-def drop_invalid_brands(resolved: DataFrame, screened: DataFrame, word_lists: DataFrame) -> DataFrame:
+def drop_invalid_brands(resolved: DataFrame, screened: DataFrame, word_lists: DataFrame,
+                        small: bool | None = True) -> DataFrame:
     """Combine resolved Han words with other and whole candidates, then drop invalid words.
 
     An ``other`` row is changed when any Han candidate of its registry row was;
@@ -122,19 +125,21 @@ def drop_invalid_brands(resolved: DataFrame, screened: DataFrame, word_lists: Da
         "brand_id", "company_name", "pos", F.col("candidate").alias("brand_name"),
         ((F.col("kind") == "other") & F.coalesce(F.col("_chg") == 1, F.lit(False))).alias("is_change"))
     allrows = resolved.unionByName(rest)
-    flagged = with_membership(allrows, "brand_name", _list(word_lists, "block_han"), "_blocked")
+    flagged = with_membership(allrows, "brand_name", _list(word_lists, "block_han"), "_blocked", small)
     valid = ~F.col("_blocked") & ~F.col("brand_name").rlike(r"\A[0-9]+\z") \
         & ~F.col("brand_name").rlike(r"\A[A-Za-z0-9]{2}\z")
     return flagged.where(valid).select("brand_id", "company_name", "pos", "brand_name", "is_change")
 
 
-def with_core_flag(df: DataFrame, col: str, core: DataFrame, flag: str = "is_normal_word") -> DataFrame:
-    return with_membership(df, col, core.select("word"), flag)
+def with_core_flag(df: DataFrame, col: str, core: DataFrame, flag: str = "is_normal_word",
+                   small: bool | None = True) -> DataFrame:
+    return with_membership(df, col, core.select("word"), flag, small)
 
 
-def drop_shared_brands(valid: DataFrame, core: DataFrame, max_owners: int = 2) -> DataFrame:
+def drop_shared_brands(valid: DataFrame, core: DataFrame, max_owners: int = 2,
+                       small: bool | None = True) -> DataFrame:
     """Keep words whose distinct owners (NULL counts as one) are at most ``max_owners``."""
-    flagged = with_core_flag(valid, "brand_name", core)
+    flagged = with_core_flag(valid, "brand_name", core, small=small)
     owners = (flagged.groupBy("brand_name")
               .agg(F.count_distinct(F.struct("company_name")).alias("_owners"))
               .where(F.col("_owners") <= max_owners).select("brand_name"))
@@ -149,15 +154,16 @@ def merge_supplement(curated: DataFrame, supplement: DataFrame) -> DataFrame:
     return curated.unionByName(manual).distinct()
 
 
-def unique_brand_words(brands: DataFrame, word_lists: DataFrame, core: DataFrame) -> DataFrame:
+def unique_brand_words(brands: DataFrame, word_lists: DataFrame, core: DataFrame,
+                       small: bool | None = True) -> DataFrame:
     """Simpler curation: runs longer than one character held by exactly one brand id."""
-    cands = split_brand_scripts(brands, word_lists, han_run=f"[{HAN_CLASS}]+", other_run=OTHER_RUN)
-    x = with_membership(cands, "candidate", _list(word_lists, "block_han"), "_blocked")
+    cands = split_brand_scripts(brands, word_lists, han_run=f"[{HAN_CLASS}]+", other_run=OTHER_RUN, small=small)
+    x = with_membership(cands, "candidate", _list(word_lists, "block_han"), "_blocked", small)
     kept = x.where((F.length("candidate") > 1) & ~F.col("_blocked")
                    & ~F.col("candidate").rlike(r"\A[0-9]+\z")
                    & ~F.col("candidate").rlike(r"\A[A-Za-z0-9]{2}\z")) \
         .select("brand_id", "company_name", F.col("candidate").alias("brand_name"))
-    kept = with_core_flag(kept, "brand_name", core)
+    kept = with_core_flag(kept, "brand_name", core, small=small)
     single = (kept.groupBy("brand_name").agg(F.count_distinct("brand_id").alias("_ids"))
               .where(F.col("_ids") == 1).select("brand_name"))
     return (kept.join(single, "brand_name", "left_semi")

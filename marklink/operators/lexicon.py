@@ -92,32 +92,32 @@ def lexicon_views(core: DataFrame, word_lists: DataFrame,
 
     plain = base; products = base + A; trader = base + A + N; other_desc = base + A;
     intro = base without A and N; name = base + N.
+
+    Each entry carries the list of views it belongs to and is exploded once, so
+    all views are resolved by a single aggregation.
     """
     base = lexicon_layers(core, word_lists, brand_words)
     n_words = _short_list(word_lists, "name_context")
     a_words = _short_list(word_lists, "brand_ambiguous").join(n_words, "word", "left_anti")
+    removed = a_words.unionByName(n_words).distinct().withColumn("_removed", F.lit(True))
+
+    def arr(names):
+        return F.array(*[F.lit(v) for v in views if v in names])
+
+    keep_everywhere = arr([v for v in views if v != "intro"])
+    base_views = (base.join(F.broadcast(removed), "word", "left")
+                  .withColumn("_views", F.when(F.col("_removed").isNull() | (F.col("layer") == CORE),
+                                               arr(views)).otherwise(keep_everywhere))
+                  .drop("_removed"))
+
+    def added(words: DataFrame, names) -> DataFrame:
+        return words.select("word", F.lit(BRAND_TAG).alias("tag"), F.lit(CUSTOM_FREQ).cast("bigint").alias("freq"),
+                            F.lit(BRAND).alias("layer"), arr(names).alias("_views"))
 
-    def added(words: DataFrame) -> DataFrame:
-        return words.select("word", F.lit(BRAND_TAG).alias("tag"),
-                            F.lit(CUSTOM_FREQ).cast("bigint").alias("freq"), F.lit(BRAND).alias("layer"))
-
-    additions = {
-        "plain": [], "products": [a_words], "trader": [a_words, n_words],
-        "other_desc": [a_words], "intro": [], "name": [n_words],
-    }
-    parts = []
-    for view in views:
-        entries = base
-        if view == "intro":
-            removed = a_words.unionByName(n_words).distinct().withColumn("_drop", F.lit(True))
-            entries = (base.join(F.broadcast(removed), "word", "left")
-                       .where(F.col("_drop").isNull() | (F.col("layer") == CORE)).drop("_drop"))
-        for extra in additions[view]:
-            entries = entries.unionByName(added(extra))
-        parts.append(entries.withColumn("view", F.lit(view)))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
+    entries = (base_views
+               .unionByName(added(a_words, ("products", "trader", "other_desc")))
+               .unionByName(added(n_words, ("trader", "name"))))
+    stacked = entries.select("word", "tag", "freq", "layer", F.explode("_views").alias("view"))
     return resolve(stacked, ("view",)).select("view", "word", "tag", "freq", "layer")
 
 

@@ -26,6 +26,7 @@ Lexicons above ``broadcast_limit`` rows are joined by shuffle instead.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,7 +49,12 @@ def default_tag(atom: Column) -> Column:
 
 
 class PreparedLexicon:
-    """A lexicon made ready for matching: words, heads and size bounds."""
+    """A lexicon made ready for matching: words, heads and size bounds.
+
+    The prepared entries are persisted (memory, then disk) so the size check and
+    every tokenising job that uses them read the lexicon once; call
+    :meth:`release` when done with it.
+    """
 
     def __init__(self, lexicon: DataFrame, view_col: str | None = None,
                  broadcast_limit: int = BROADCAST_LIMIT):
@@ -57,7 +63,9 @@ class PreparedLexicon:
         lex = (lexicon.where(F.col("word").isNotNull() & (F.length("word") > 0))
                .select(*[F.col(v).alias("_lv") for v in vcols], F.col("word").alias("_lw"),
                        F.col("tag").alias("_lt"))
-               .withColumn("_la", atoms(F.col("_lw"))))
+               .withColumn("_la", atoms(F.col("_lw")))
+               .persist(StorageLevel.MEMORY_AND_DISK))
+        self._persisted = lex
         stats = lex.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("_la")).alias("k")).first()
         self.rows = int(stats["n"] or 0)
         self.max_atoms = max(int(stats["k"] or 1), 1)
@@ -71,6 +79,9 @@ class PreparedLexicon:
     def side(self, df: DataFrame) -> DataFrame:
         return F.broadcast(df) if self.small else df
 
+    def release(self) -> None:
+        self._persisted.unpersist()
+
 
 def tokenize(texts: DataFrame, keys: list[str], text_col: str, lexicon: DataFrame | PreparedLexicon,
              view_col: str | None = None, prepartitioned: bool = True,

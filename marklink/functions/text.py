@@ -66,3 +66,46 @@ def contains_any(c: Column, words: Iterable[str]) -> Column:
 def split_clauses(c: Column, delimiter_class: str) -> Column:
     """Split text at every delimiter character, keeping empty pieces."""
     return F.split(c, delimiter_class, -1)
+
+
+# DuckDB reference SQL for the cleaning steps, over the current profiles.
+_LATEST_CTE = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) AS rn
+                 FROM company_profile WHERE id IS NOT NULL) WHERE rn = 1)
+"""
+
+STRIP_BRACKETS_SQL = _LATEST_CTE + r"""
+SELECT id, regexp_replace(company_name, '\([^\n)]*\)|（[^\n）]*）|【[^\n】]*】', '', 'g') AS company_name
+FROM latest
+"""
+
+BLANK_BRACKETS_SQL = _LATEST_CTE + r"""
+SELECT id, regexp_replace(regexp_replace(company_name, '\([^\n]*\)', ' ', 'g'), '（[^\n]*）', ' ', 'g')
+       AS company_name
+FROM latest WHERE company_name IS NOT NULL
+"""
+
+
+def _cue_bracket_sql(cues=SHORT_CUES) -> str:
+    return _cue_bracket_pattern(cues).replace("'", "''")
+
+
+STRIP_CUE_BRACKETS_SQL = _LATEST_CTE + f"""
+SELECT id, regexp_replace(description, '{_cue_bracket_sql()}', '', 'g') AS description FROM latest
+"""
+
+CLEAN_LONG_TEXT_SQL = _LATEST_CTE + f"""
+SELECT id, regexp_replace(company_intro, '{_cue_bracket_sql()}|<[^>{HAN_CLASS}]*>', '', 'g') AS company_intro
+FROM latest
+"""
+
+CUE_CLAUSES_SQL = _LATEST_CTE + f"""
+, d AS (SELECT id, regexp_replace(description, '{_cue_bracket_sql()}', '', 'g') AS d
+        FROM latest WHERE description IS NOT NULL),
+pieces AS (SELECT id, unnest(list_transform(string_split_regex(d, '[；。;！!？?,， ]'),
+                                            lambda x, i: {{'pos': i, 'clause': x}}), recursive := true)
+           FROM d)
+SELECT id, CAST(pos AS INTEGER) AS pos, clause FROM pieces
+WHERE regexp_matches(clause, '{alternation(SHORT_CUES)}')
+"""

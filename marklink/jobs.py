@@ -25,7 +25,7 @@ from marklink.plans import mentions as mn
 from marklink.plans import sellers as sl
 from marklink.rules import LONG_CUES, SHORT_CUES
 from marklink.session import checkpoint_dir
-from marklink.sources.dictionaries import load_core_dictionary, load_word_lists
+from marklink.sources.dictionaries import LOAD_WORD_LISTS_SQL, load_core_dictionary, load_word_lists
 from marklink.sources.tables import read_table
 
 
@@ -148,6 +148,19 @@ def masked_name_hits(spark, tables_dir):
     return mask_hits(names, entries)
 
 
+# DuckDB reference SQL: masking-list entries found in current company names.
+MASKED_NAME_HITS_SQL = f"""
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) AS rn
+                 FROM company_profile WHERE id IS NOT NULL) WHERE rn = 1),
+word_entries AS ({LOAD_WORD_LISTS_SQL}),
+masks AS (SELECT DISTINCT word FROM word_entries WHERE list_name = 'company_masking')
+SELECT id, list_sort(list(DISTINCT word)) AS entries
+FROM latest JOIN masks ON contains(company_name, word)
+GROUP BY id
+"""
+
+
 def mask_hits(names: DataFrame, entries: DataFrame) -> DataFrame:
     """Substring hits of list entries in names, as an equi-join.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marklink.operators.tokenize import PreparedLexicon, tokenize
+from marklink.sources.dictionaries import ENTRIES_CTE
 from marklink.rules import HAN_CLASS, HAN_RUN, NAMED_ENTITY_TAGS, OTHER_RUN, PUNCT_TAG
 
 LIST_BROADCAST_LIMIT = 1_000_000
@@ -222,3 +223,33 @@ def shared_brand_words(brands: DataFrame) -> DataFrame:
         F.count_distinct("id").alias("brand_ids"),
         F.max(F.col("company_name").isNull()).alias("null_owner"))
         .where(F.col("owners") >= 2))
+
+
+# DuckDB reference SQL over the raw registry and word lists.
+SHARED_BRAND_WORDS_SQL = """
+SELECT name, count(DISTINCT company_name) + max(CASE WHEN company_name IS NULL THEN 1 ELSE 0 END) AS owners,
+       count(DISTINCT id) AS brand_ids, bool_or(company_name IS NULL) AS null_owner
+FROM brand WHERE name IS NOT NULL GROUP BY name
+HAVING count(DISTINCT company_name) + max(CASE WHEN company_name IS NULL THEN 1 ELSE 0 END) >= 2
+"""
+
+SPLIT_BRAND_SCRIPTS_SQL = ENTRIES_CTE + f"""
+, named AS (
+  SELECT b.id AS brand_id, b.company_name, b.name, k.word IS NOT NULL AS whole
+  FROM brand b LEFT JOIN (SELECT DISTINCT word FROM word_entries WHERE list_name = 'keep_whole') k
+    ON b.name = k.word
+  WHERE b.name IS NOT NULL),
+cands AS (
+  SELECT brand_id, company_name,
+         CASE WHEN whole THEN [{{'kind': 'whole', 'candidate': name}}]
+              ELSE list_concat(
+                list_transform(regexp_extract_all(name, '{HAN_RUN}'), lambda x: {{'kind': 'han', 'candidate': x}}),
+                list_transform(regexp_extract_all(name, '{OTHER_RUN}'), lambda x: {{'kind': 'other', 'candidate': x}}))
+         END AS c
+  FROM named)
+SELECT brand_id, company_name, CAST(pos AS INTEGER) AS pos, kind, candidate
+FROM (SELECT brand_id, company_name,
+             unnest(list_transform(c, lambda x, i: {{'pos': i, 'kind': x.kind, 'candidate': x.candidate}}),
+                    recursive := true)
+      FROM cands)
+"""

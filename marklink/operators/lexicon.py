@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marklink.rules import BRAND_TAG, CUSTOM_FREQ
+from marklink.sources.dictionaries import ENTRIES_CTE
 
 CORE, PLACE, BRAND, MASK = 1, 2, 3, 4
 
@@ -146,3 +147,27 @@ def dictionary_conflicts(core: DataFrame, word_lists: DataFrame) -> DataFrame:
         "word", "core_lines", "natures",
         F.coalesce("lists", F.array().cast("array<string>")).alias("lists"))
     return joined.where((F.col("core_lines") >= 2) | (F.size("lists") >= 1))
+
+
+# DuckDB reference SQL: the composed lexicon and dictionary conflicts over the raw tables.
+COMPOSE_LEXICON_SQL = ENTRIES_CTE + """
+, layers AS (
+  SELECT word, tags[1].tag AS tag, coalesce(tags[1].freq, 0) AS freq, 1 AS layer FROM core_entries
+  UNION ALL SELECT word, 'ns', 1000, 2 FROM word_entries WHERE list_name = 'place'
+  UNION ALL SELECT word, 'bn', 1000, 3 FROM word_entries
+            WHERE list_name IN ('brand_base', 'brand_spaced') AND length(word) >= 2
+  UNION ALL SELECT word, 'cn', 1000, 4 FROM word_entries WHERE list_name = 'company_masking')
+SELECT word, tag, CAST(freq AS BIGINT) AS freq, layer FROM (
+  SELECT *, row_number() OVER (PARTITION BY word ORDER BY layer DESC, freq DESC, tag ASC NULLS LAST) AS rn
+  FROM layers WHERE length(word) > 0)
+WHERE rn = 1
+"""
+
+DICTIONARY_CONFLICTS_SQL = ENTRIES_CTE + """
+, c AS (SELECT word, count(*) AS core_lines, count(DISTINCT nature) AS natures
+           FROM core_entries GROUP BY word),
+l AS (SELECT word, list_sort(list(DISTINCT list_name)) AS lists FROM word_entries GROUP BY word)
+SELECT c.word, core_lines, natures, coalesce(lists, []) AS lists
+FROM c LEFT JOIN l USING (word)
+WHERE core_lines >= 2 OR len(coalesce(lists, [])) >= 1
+"""

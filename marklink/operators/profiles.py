@@ -84,3 +84,31 @@ def validate_profiles(raw: DataFrame) -> DataFrame:
                  .select("id", "updated_at", F.lit("conflicting_copy").alias("rule"),
                          F.col("variants").cast("string").alias("detail")))
     return simple.unionByName(conflicts)
+
+
+# DuckDB reference SQL over the raw tables (as views named after them).
+LATEST_PROFILES_SQL = """
+SELECT id, reg_code, company_name, description, company_intro, products, updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) AS rn
+      FROM company_profile WHERE id IS NOT NULL)
+WHERE rn = 1
+"""
+
+PROFILE_VERSION_CHANGES_SQL = """
+WITH v AS (SELECT DISTINCT * FROM company_profile),
+agg AS (
+  SELECT id, count(DISTINCT updated_at) AS versions, min(updated_at) AS first_at, max(updated_at) AS last_at,
+         arg_min({'reg_code': reg_code, 'company_name': company_name, 'description': description,
+                  'company_intro': company_intro, 'products': products}, updated_at) AS f,
+         arg_max({'reg_code': reg_code, 'company_name': company_name, 'description': description,
+                  'company_intro': company_intro, 'products': products}, updated_at) AS l
+  FROM v GROUP BY id)
+SELECT id, versions, first_at, last_at,
+       list_filter([CASE WHEN f.reg_code IS DISTINCT FROM l.reg_code THEN 'reg_code' END,
+                    CASE WHEN f.company_name IS DISTINCT FROM l.company_name THEN 'company_name' END,
+                    CASE WHEN f.description IS DISTINCT FROM l.description THEN 'description' END,
+                    CASE WHEN f.company_intro IS DISTINCT FROM l.company_intro THEN 'company_intro' END,
+                    CASE WHEN f.products IS DISTINCT FROM l.products THEN 'products' END],
+                   lambda x: x IS NOT NULL) AS changed
+FROM agg WHERE versions >= 2
+"""

@@ -75,3 +75,43 @@ def load_word_list(lines: DataFrame, tag: str | None, freq: int = CUSTOM_FREQ,
 def list_words(word_lists: DataFrame, *names: str) -> DataFrame:
     """The distinct words of the named lists, as one ``word`` column."""
     return word_lists.where(F.col("list_name").isin(*names)).select("word").distinct()
+
+
+# DuckDB reference SQL for parsing the raw dictionary tables.
+LOAD_CORE_DICTIONARY_SQL = r"""
+WITH p AS (
+  SELECT line_no, regexp_replace(replace(regexp_replace(line, '\r$', ''), chr(9), ' '), ' +$', '') AS line
+  FROM core_dictionary),
+q AS (SELECT line_no, line, strpos(line, ' ') AS sp FROM p WHERE length(line) > 0),
+r AS (SELECT line_no,
+             CASE WHEN sp > 0 THEN substr(line, 1, sp - 1) ELSE line END AS word,
+             CASE WHEN sp > 0 THEN substr(line, sp + 1) END AS nature
+      FROM q)
+SELECT line_no, word, nature,
+       CASE WHEN nature IS NULL THEN []
+            ELSE list_transform(range(0, CAST(ceil(len(string_split(nature, ' ')) / 2) AS BIGINT)),
+                   lambda k: {'tag': string_split(nature, ' ')[2 * k + 1],
+                              'freq': TRY_CAST(string_split(nature, ' ')[2 * k + 2] AS BIGINT)})
+       END AS tags
+FROM r
+"""
+
+LOAD_WORD_LISTS_SQL = r"""
+WITH e AS (
+  SELECT DISTINCT list_name,
+         regexp_replace(regexp_replace(line, '\r$', ''), '^[ \t]+|[ \t]+$', '', 'g') AS word
+  FROM word_list)
+SELECT list_name, word,
+       CASE WHEN list_name IN ('brand_base', 'brand_spaced', 'brand_ambiguous', 'brand_high_ambiguity',
+                               'name_context') THEN 'bn'
+            WHEN list_name = 'company_masking' THEN 'cn'
+            WHEN list_name = 'place' THEN 'ns' END AS tag,
+       CAST(1000 AS BIGINT) AS freq
+FROM e WHERE length(word) > 0
+"""
+
+# Both parsed tables as common table expressions, for statements over them.
+ENTRIES_CTE = f"""
+WITH core_entries AS ({LOAD_CORE_DICTIONARY_SQL}),
+word_entries AS ({LOAD_WORD_LISTS_SQL})
+"""

@@ -393,13 +393,15 @@ def segment_profiles(spark, tables_dir):
 def segment_applicant_names(spark, tables_dir):
     """Every loan order with the tokens of its applicant name (punctuation dropped).
 
-    Distinct names are tokenised once and joined back to the orders; the join is
-    adaptive, so a name held by a tenth of all orders is split across tasks.
+    Distinct names are tokenised once and joined back to the orders through
+    ``lookup_join`` (broadcast when the name table is small, salted otherwise), so a
+    name held by a tenth of all orders never lands in one task.
     """
     inp = Inputs(spark, tables_dir)
     orders = inp.table("loan_order").select("order_id", "company")
     names = mn.segment_names(orders, "company", inp.core_lexicon)
-    return orders.join(names, "company", "left").select("order_id", "company", "name_words")
+    return ln.lookup_join(orders, names, "company", salt_source="order_id") \
+        .select("order_id", "company", "name_words")
 
 
 # ---------------------------------------------------------------- brand registry
@@ -488,7 +490,8 @@ def applicant_profile_link(spark, tables_dir):
 
 def _applicant_sellers(inp: Inputs, sellers: DataFrame) -> DataFrame:
     link = ln.applicant_profile_link(_orders(inp), inp.profiles).where(F.col("profile_id").isNotNull())
-    orders = ln.dedupe_loan_orders(_orders(inp)).select("order_id", "apply_time", "amount_cents")
+    orders = ln.dedupe_loan_orders(_orders(inp), ["apply_time", "amount_cents"]) \
+        .select("order_id", "apply_time", "amount_cents")
     per_profile = sellers.select(F.col("id").alias("profile_id"), "sell_brands")
     with_brands = ln.lookup_join(link.select("order_id", "profile_id"), per_profile, "profile_id",
                                  how="inner", salt_source="order_id")

@@ -691,3 +691,12 @@ def new_brand_discovery(spark, tables_dir, max_chars: int = 6, min_companies: in
     return counted.join(registry, "candidate", "left").select(
         "candidate", "companies", "occurrences", F.coalesce("in_registry", F.lit(False)).alias("in_registry"))
 
+
+
+def statistical_tokenize(spark, tables_dir):
+    """Most-probable segmentation of every profile field under the composed lexicon."""
+    from marklink.operators.segment import segment_max_probability
+    inp = Inputs(spark, tables_dir)
+    stacked = rc.stack_texts(inp.profiles, ["id"], [(f, F.col(f)) for f in mn.FIELDS])
+    return segment_max_probability(stacked, ["id", "field"], "text", inp.lexicon,
+                                   prepared=inp.prepared_lexicon)

@@ -62,7 +62,8 @@ class PreparedLexicon:
         vcols = [view_col] if view_col else []
         lex = (lexicon.where(F.col("word").isNotNull() & (F.length("word") > 0))
                .select(*[F.col(v).alias("_lv") for v in vcols], F.col("word").alias("_lw"),
-                       F.col("tag").alias("_lt"))
+                       F.col("tag").alias("_lt"),
+                       (F.col("freq") if "freq" in lexicon.columns else F.lit(None)).cast("bigint").alias("_lf"))
                .withColumn("_la", atoms(F.col("_lw")))
                .persist(StorageLevel.MEMORY_AND_DISK))
         self._persisted = lex
@@ -71,7 +72,7 @@ class PreparedLexicon:
         self.max_atoms = max(int(stats["k"] or 1), 1)
         self.small = self.rows <= broadcast_limit
         vkey = ["_lv"] if view_col else []
-        self.words = lex.select(*vkey, "_lw", "_lt")
+        self.words = lex.select(*vkey, "_lw", "_lt", "_lf")
         self.heads = (lex.where(F.size("_la") >= 2)
                       .groupBy(*vkey, F.get(F.col("_la"), 0).alias("_lh"))
                       .agg(F.array_sort(F.collect_set(F.size("_la"))).alias("_lens")))
@@ -83,25 +84,25 @@ class PreparedLexicon:
         self._persisted.unpersist()
 
 
-def tokenize(texts: DataFrame, keys: list[str], text_col: str, lexicon: DataFrame | PreparedLexicon,
-             view_col: str | None = None, prepartitioned: bool = True,
-             out_col: str = "tokens") -> DataFrame:
-    """Tokenise ``text_col`` of every row with a non-NULL text.
-
-    ``keys`` must identify a text. With ``view_col`` the lexicon holds one entry set
-    per view and each text is matched against the view named in its row.
-    Returns ``keys [+ view_col] + [out_col]`` with ``array<struct<word, tag>>``;
-    an empty text gives ``[]``.
-    """
+def prepare(lexicon: DataFrame | PreparedLexicon, view_col: str | None) -> PreparedLexicon:
     lex = lexicon if isinstance(lexicon, PreparedLexicon) else PreparedLexicon(lexicon, view_col)
     if (view_col is None) != (lex.view_col is None):
         raise ValueError("text and lexicon must both use views or neither")
-    gkeys = list(keys) + ([view_col] if view_col else [])
-    k_max = lex.max_atoms
+    return lex
+
+
+def match_candidates(texts: DataFrame, gkeys: list[str], text_col: str, lex: PreparedLexicon,
+                     view_col: str | None, prepartitioned: bool) -> DataFrame:
+    """Every lexicon match and every single atom of every text.
 
+    Returns ``gkeys, p, k, cand, _hit, _lt, _lf``: a match of ``k`` atoms at 0-based
+    atom position ``p`` (``_hit``, with its tag and frequency), or the single atom
+    at ``p`` (``k = 1``). An empty text gives one row with NULL ``p``.
+    """
+    k_max = lex.max_atoms
     src = texts.where(F.col(text_col).isNotNull())
     if not prepartitioned:
-        src = src.repartition(F.col(keys[0]))
+        src = src.repartition(F.col(gkeys[0]))
     # Bind the atom array through a generator so no later rule re-inlines the regex.
     bound = src.select(*gkeys, F.explode(F.array(atoms(F.col(text_col)))).alias("_atoms"))
     n = F.size("_atoms")
@@ -124,21 +125,54 @@ def tokenize(texts: DataFrame, keys: list[str], text_col: str, lexicon: DataFram
     word_cond = [F.col("cand") == F.col("_lw")]
     if view_col:
         word_cond.append(F.col(view_col) == F.col("_lv"))
-    matched = cands.join(lex.side(lex.words), word_cond, "left") \
-        .withColumn("_hit", F.col("_lw").isNotNull()) \
-        .where((F.col("k") == 1) | F.col("_hit"))
+    return (cands.join(lex.side(lex.words), word_cond, "left")
+            .withColumn("_hit", F.col("_lw").isNotNull())
+            .where((F.col("k") == 1) | F.col("_hit"))
+            .select(*gkeys, "p", "k", "cand", "_hit", "_lt", "_lf"))
+
+
+def with_clusters(rows: DataFrame, gkeys: list[str], length_col: str) -> DataFrame:
+    """Number the clusters of overlapping spans of each text (``cid``, from 1).
+
+    A position starts a cluster when no span from an earlier position reaches
+    past it, so neither scanning nor segmenting has to look across it.
+    """
+    w = Window.partitionBy(*gkeys).orderBy("p")
+    reach = F.max(F.col("p") + F.col(length_col)).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = rows.withColumn("_start", (reach.isNull() | (reach <= F.col("p"))).cast("int"))
+    return starts.withColumn("cid", F.sum("_start").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+
+def assemble(folded: DataFrame, gkeys: list[str], out_col: str) -> DataFrame:
+    """Concatenate per-cluster token arrays (``cid, toks``) into one array per text."""
+    texts_out = folded.groupBy(*gkeys).agg(
+        F.array_sort(F.collect_list(F.struct("cid", "toks"))).alias("parts"))
+    tokens = F.flatten(F.transform("parts", lambda part: F.transform(
+        part["toks"], lambda t: F.struct(t["word"].alias("word"), t["tag"].alias("tag")))))
+    return texts_out.select(*gkeys, tokens.alias(out_col))
+
+
+def tokenize(texts: DataFrame, keys: list[str], text_col: str, lexicon: DataFrame | PreparedLexicon,
+             view_col: str | None = None, prepartitioned: bool = True,
+             out_col: str = "tokens") -> DataFrame:
+    """Tokenise ``text_col`` of every row with a non-NULL text.
+
+    ``keys`` must identify a text. With ``view_col`` the lexicon holds one entry set
+    per view and each text is matched against the view named in its row.
+    Returns ``keys [+ view_col] + [out_col]`` with ``array<struct<word, tag>>``;
+    an empty text gives ``[]``.
+    """
+    lex = prepare(lexicon, view_col)
+    gkeys = list(keys) + ([view_col] if view_col else [])
+    matched = match_candidates(texts, gkeys, text_col, lex, view_col, prepartitioned)
 
     best = matched.groupBy(*gkeys, "p").agg(
         F.max_by(F.struct("k", "cand", "_hit", "_lt"), F.col("k")).alias("b"))
     longest = best.select(
         *gkeys, "p", F.col("b.k").alias("L"), F.col("b.cand").alias("word"),
         F.when(F.col("b._hit"), F.col("b._lt")).otherwise(default_tag(F.col("b.cand"))).alias("tag"))
-
-    w = Window.partitionBy(*gkeys).orderBy("p")
-    reach = F.max(F.col("p") + F.col("L")).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = longest.withColumn("_start", (reach.isNull() | (reach <= F.col("p"))).cast("int"))
-    clustered = starts.withColumn(
-        "cid", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    clustered = with_clusters(longest, gkeys, "L")
 
     items = F.array_sort(F.collect_list(
         F.when(F.col("p").isNotNull(), F.struct("p", "L", "word", "tag"))))
@@ -152,7 +186,4 @@ def tokenize(texts: DataFrame, keys: list[str], text_col: str, lexicon: DataFram
         return F.when(x["p"] >= acc["end"], take).otherwise(acc)
 
     folded = per_cluster.select(*gkeys, "cid", F.aggregate("items", init, step, lambda a: a["toks"]).alias("toks"))
-    texts_out = folded.groupBy(*gkeys).agg(F.array_sort(F.collect_list(F.struct("cid", "toks"))).alias("parts"))
-    tokens = F.flatten(F.transform("parts", lambda part: F.transform(
-        part["toks"], lambda t: F.struct(t["word"].alias("word"), t["tag"].alias("tag")))))
-    return texts_out.select(*gkeys, tokens.alias(out_col))
+    return assemble(folded, gkeys, out_col)

@@ -75,3 +75,30 @@ def passes(tokens, i, policy="tag_and_word"):
 def recognise(tokens, policy="tag_and_word", require_brand=True):
     return [t[0] for i, t in enumerate(tokens)
             if (t[1] == "bn" or not require_brand) and passes(tokens, i, policy)]
+
+
+def segment(text, lexicon, total):
+    """Maximum-probability path; ties keep the first path found (edges in (p, k) order)."""
+    import math
+    words = {tuple(atoms(w)): (w, t, f) for w, (t, f) in lexicon.items() if w}
+    k_max = max((len(a) for a in words), default=1)
+    a = atoms(text)
+    log_total = math.log(total)
+    best = {0: (0.0, [])}
+    for p in range(len(a)):
+        if p not in best:
+            continue
+        for k in range(1, min(k_max, len(a) - p) + 1):
+            key = tuple(a[p:p + k])
+            if key in words:
+                w, t, f = words[key]
+                s = math.log((f or 0) + 1) - log_total
+            elif k == 1:
+                w, t, s = a[p], default_tag(a[p]), math.log(1) - log_total
+            else:
+                continue
+            score = best[p][0] + s
+            end = p + k
+            if end not in best or score > best[end][0]:
+                best[end] = (score, best[p][1] + [(w, t)])
+    return best[len(a)][1] if a else []

@@ -393,9 +393,9 @@ def segment_profiles(spark, tables_dir):
 def segment_applicant_names(spark, tables_dir):
     """Every loan order with the tokens of its applicant name (punctuation dropped).
 
-    Distinct names are tokenised once and joined back to the orders through
-    ``lookup_join`` (broadcast when the name table is small, salted otherwise), so a
-    name held by a tenth of all orders never lands in one task.
+    Distinct names are tokenised once and joined back to the orders through the
+    salted ``lookup_join``, so a name held by a tenth of all orders never lands in
+    one task.
     """
     inp = Inputs(spark, tables_dir)
     orders = inp.table("loan_order").select("order_id", "company")

@@ -2,8 +2,9 @@
 
 Every job starts from ``latest_profiles`` (hash-partitioned by ``id``), stacks the
 fields it needs with a generator, tokenises them in one pass and regroups by
-``id``; the final join back to the profile rows is co-partitioned, so a job
-shuffles the profiles once.
+``id``. The mention job carries its output columns on one empty text per
+company instead of joining back to the profiles; the smaller jobs join back
+co-partitioned by ``id``.
 """
 
 from __future__ import annotations
@@ -40,11 +41,19 @@ def brand_mentions(profiles: DataFrame, lexicon: DataFrame | PreparedLexicon,
     """
     prepared = profiles.select("id", "reg_code", strip_brackets(F.col("company_name")).alias("company_name"),
                                "description", "products", "company_intro")
-    toks = tokenize_profiles(prepared, lexicon)
+    # The output columns ride on one empty text per company, non-NULL only there.
+    meta_type = "struct<reg_code:string,company_name:string>"
+    parts = [F.struct(F.lit(f).alias("field"), F.col(f).alias("text"), F.lit(None).cast(meta_type).alias("meta"))
+             for f in FIELDS]
+    parts.append(F.struct(F.lit("_meta").alias("field"), F.lit("").alias("text"),
+                          F.struct("reg_code", "company_name").alias("meta")))
+    stacked = prepared.select("id", F.inline(F.array(*parts)))
+    toks = tokenize(stacked, ["id", "field", "meta"], "text", lexicon)
     toks = toks.withColumn("tokens", F.when(F.col("field") == "company_name", tk.truncate_branch(F.col("tokens")))
                            .otherwise(F.col("tokens")))
     toks = toks.withColumn("brands", F.array_distinct(tk.recognise(F.col("tokens"), policy)))
     per_id = toks.groupBy("id").agg(
+        F.first("meta", ignorenulls=True).alias("meta"),
         *[_field("field", f).alias(f"t_{f}") for f in FIELDS],
         *[_field("field", f, "brands").alias(f"b_{f}") for f in FIELDS])
 
@@ -56,16 +65,13 @@ def brand_mentions(profiles: DataFrame, lexicon: DataFrame | PreparedLexicon,
         return F.coalesce(F.col(f"b_{f}"), F.array().cast("array<string>"))
 
     out = per_id.select(
-        "id",
+        "id", F.col("meta.reg_code").alias("reg_code"), F.col("meta.company_name").alias("company_name"),
         words("company_name").alias("name_words"), words("description").alias("desc_words"),
         words("products").alias("products_words"), words("company_intro").alias("intro_words"),
         brands("company_name").alias("brand_in_name"), brands("description").alias("brand_in_desc"),
         brands("products").alias("brand_in_product"), brands("company_intro").alias("brand_in_intro"))
-    out = out.where((F.size("brand_in_name") + F.size("brand_in_desc") + F.size("brand_in_product")
-                     + F.size("brand_in_intro")) > 0)
-    return prepared.select("id", "reg_code", "company_name").join(out, "id").select(
-        "id", "reg_code", "company_name", "name_words", "desc_words", "products_words", "intro_words",
-        "brand_in_name", "brand_in_desc", "brand_in_product", "brand_in_intro")
+    return out.where((F.size("brand_in_name") + F.size("brand_in_desc") + F.size("brand_in_product")
+                      + F.size("brand_in_intro")) > 0)
 
 
 def segment_profiles(profiles: DataFrame, core_lexicon: DataFrame | PreparedLexicon) -> DataFrame:

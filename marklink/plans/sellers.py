@@ -15,7 +15,8 @@ company_intro     cue notes and markup        long-cue clauses        intro
 
 A company is a trader when its cleaned name contains a short cue. All texts are
 stacked with one generator and tokenised in a single pass keyed by
-``(id, part, pos)``, so the plan shuffles the profiles once.
+``(id, part, pos)``; the output columns ride along on one empty text per company,
+so the plan shuffles the profiles once and needs no join back to them.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from marklink.operators.recognition import clause_abstract, cue_pieces
 from marklink.operators.tokenize import PreparedLexicon, tokenize
 from marklink.rules import DEFAULT_RULES, Rules
 
-PRODUCT, NAME, DESC, INTRO = 0, 1, 2, 3
+META, PRODUCT, NAME, DESC, INTRO = -1, 0, 1, 2, 3
 
 SELLER_COLUMNS = ["id", "reg_code", "company_name", "desc_abstract", "products", "intro_abstract",
                   "sell_brands", "sell_brands_in_product", "sell_brands_in_intro", "sell_brands_in_desc"]
@@ -49,21 +50,36 @@ def prepare_seller_texts(profiles: DataFrame, rules: Rules = DEFAULT_RULES) -> D
 
 
 def _texts(prepared: DataFrame, rules: Rules) -> DataFrame:
-    empty = F.array().cast("array<struct<part:int,pos:int,view:string,text:string>>")
+    """Stack every text a profile contributes, plus one empty text carrying the output columns.
+
+    The ``meta`` struct is non-NULL only on that empty text, so it rides through
+    tokenising at no cost and the regrouped result needs no join back to the
+    profiles.
+    """
+    meta_type = ("struct<reg_code:string,company_name:string,products:string,"
+                 "d:string,intro:string,trader:boolean>")
+    item_type = f"struct<part:int,pos:int,view:string,text:string,meta:{meta_type}>"
+    empty = F.array().cast(f"array<{item_type}>")
+    no_meta = F.lit(None).cast(meta_type)
 
     def one(part: int, view: str, text: Column, cond: Column) -> Column:
         item = F.array(F.struct(F.lit(part).alias("part"), F.lit(1).alias("pos"),
-                                F.lit(view).alias("view"), text.alias("text")))
+                                F.lit(view).alias("view"), text.alias("text"), no_meta.alias("meta")))
         return F.when(cond & text.isNotNull(), item).otherwise(empty)
 
     def clauses(part: int, view: str, text: Column, cues, cond: Column) -> Column:
         pieces = cue_pieces(text, cues, rules.delimiter_class())
         items = F.transform(pieces, lambda x: F.struct(F.lit(part).alias("part"), x["pos"].alias("pos"),
-                                                       F.lit(view).alias("view"), x["text"].alias("text")))
+                                                       F.lit(view).alias("view"), x["text"].alias("text"),
+                                                       no_meta.alias("meta")))
         return F.when(cond & text.isNotNull(), items).otherwise(empty)
 
+    meta = F.array(F.struct(F.lit(META).alias("part"), F.lit(1).alias("pos"), F.lit("trader").alias("view"),
+                            F.lit("").alias("text"),
+                            F.struct("reg_code", "company_name", "products", "d", "intro", "trader").alias("meta")))
     trader = F.col("trader")
     all_texts = F.concat(
+        meta,
         one(PRODUCT, "products", F.col("products"), F.lit(True)),
         one(NAME, "trader", F.col("company_name"), trader),
         one(DESC, "trader", F.col("d"), trader),
@@ -75,14 +91,15 @@ def _texts(prepared: DataFrame, rules: Rules) -> DataFrame:
 
 def seller_brands_by_part(prepared: DataFrame, views: DataFrame | PreparedLexicon,
                           rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """``id, items``: per text part and clause position, the brands recognised there."""
+    """``id, meta, items``: per text part and clause position, the brands recognised there."""
     lex = views if isinstance(views, PreparedLexicon) else PreparedLexicon(views, "view")
-    toks = tokenize(_texts(prepared, rules), ["id", "part", "pos"], "text", lex, view_col="view")
+    toks = tokenize(_texts(prepared, rules), ["id", "part", "pos", "meta"], "text", lex, view_col="view")
     brands = F.when(F.col("part") == NAME,
                     tk.sole_brand(tk.truncate_branch(F.col("tokens")), rules.policy)) \
         .otherwise(tk.recognise(F.col("tokens"), rules.policy))
-    return (toks.select("id", "part", "pos", brands.alias("brands"))
-            .groupBy("id").agg(F.array_sort(F.collect_list(F.struct("part", "pos", "brands"))).alias("items")))
+    item = F.when(F.col("part") != META, F.struct("part", "pos", brands.alias("brands")))
+    return (toks.groupBy("id").agg(F.first("meta", ignorenulls=True).alias("meta"),
+                                   F.array_sort(F.collect_list(item)).alias("items")))
 
 
 def brand_sellers(profiles: DataFrame, views: DataFrame | PreparedLexicon,
@@ -104,7 +121,7 @@ def brand_sellers(profiles: DataFrame, views: DataFrame | PreparedLexicon,
         return F.array_distinct(F.flatten(F.transform(part_items(*parts), lambda x: x["brands"])))
 
     per_id = items.select(
-        "id",
+        "id", "meta",
         brands_of(PRODUCT).alias("sell_brands_in_product"),
         brands_of(NAME, DESC).alias("sell_brands_in_desc"),
         brands_of(INTRO).alias("sell_brands_in_intro"),
@@ -115,13 +132,17 @@ def brand_sellers(profiles: DataFrame, views: DataFrame | PreparedLexicon,
         .where(F.size("sell_brands") > 0)
 
     delims = rules.delimiter_class()
-    joined = prepared.join(per_id, "id")
-    desc_abstract = F.when(F.col("trader"), F.lit("")).otherwise(
-        F.coalesce(clause_abstract(F.col("desc_items"), split_clauses(F.col("d"), delims)), F.lit("")))
+
+    def m(c: str) -> Column:
+        return F.col("meta." + c)
+
+    desc_abstract = F.when(m("trader"), F.lit("")).otherwise(
+        F.coalesce(clause_abstract(F.col("desc_items"), split_clauses(m("d"), delims)), F.lit("")))
     intro_abstract = F.coalesce(
-        clause_abstract(F.col("intro_items"), split_clauses(F.col("intro"), delims)), F.lit(""))
-    return joined.select(
-        "id", "reg_code", "company_name", desc_abstract.alias("desc_abstract"), "products",
+        clause_abstract(F.col("intro_items"), split_clauses(m("intro"), delims)), F.lit(""))
+    return per_id.select(
+        "id", m("reg_code").alias("reg_code"), m("company_name").alias("company_name"),
+        desc_abstract.alias("desc_abstract"), m("products").alias("products"),
         intro_abstract.alias("intro_abstract"), "sell_brands", "sell_brands_in_product",
         "sell_brands_in_intro", "sell_brands_in_desc")
 

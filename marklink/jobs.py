@@ -65,7 +65,7 @@ class Inputs:
 
     @cached_property
     def views(self) -> DataFrame:
-        return lx.lexicon_views(self.core, self.word_lists)
+        return lx.lexicon_views(self.core, self.word_lists, small_lists=self.small_lists)
 
     @cached_property
     def prepared_views(self) -> PreparedLexicon:
@@ -88,6 +88,10 @@ class Inputs:
         n = self.table("word_list").count() + self.table("core_dictionary").count()
         return n <= cu.LIST_BROADCAST_LIMIT
 
+    def list_side(self, df: DataFrame) -> DataFrame:
+        """Broadcast a table derived from the dictionary tables when their size check passed."""
+        return F.broadcast(df) if self.small_lists else df
+
     @cached_property
     def word_tags(self) -> DataFrame:
         return lx.lookup_word_tags(self.core.select("word"), self.core)
@@ -145,7 +149,7 @@ def masked_name_hits(spark, tables_dir):
     inp = Inputs(spark, tables_dir)
     names = inp.profiles.where(F.col("company_name").isNotNull()).select("id", "company_name")
     entries = inp.word_lists.where(F.col("list_name") == "company_masking").select(F.col("word").alias("entry"))
-    return mask_hits(names, entries)
+    return mask_hits(names, entries, inp.small_lists)
 
 
 # DuckDB reference SQL: masking-list entries found in current company names.
@@ -161,7 +165,7 @@ GROUP BY id
 """
 
 
-def mask_hits(names: DataFrame, entries: DataFrame) -> DataFrame:
+def mask_hits(names: DataFrame, entries: DataFrame, broadcast_entries: bool = True) -> DataFrame:
     """Substring hits of list entries in names, as an equi-join.
 
     Each name is exploded into its substrings of the entry lengths that occur
@@ -175,7 +179,8 @@ def mask_hits(names: DataFrame, entries: DataFrame) -> DataFrame:
         lambda i: F.transform(F.array(*[F.lit(s) for s in sizes]),
                               lambda s: F.substring(F.col("company_name"), i, s))))
     subs = names.select("id", F.explode(F.array_distinct(spans)).alias("entry"))
-    hits = subs.join(F.broadcast(entries.distinct()), "entry")
+    side = entries.distinct()
+    hits = subs.join(F.broadcast(side) if broadcast_entries else side, "entry")
     return hits.groupBy("id").agg(F.array_sort(F.collect_set("entry")).alias("entries"))
 
 
@@ -316,7 +321,7 @@ def ambiguous_brand_usage(spark, tables_dir):
     toks = F.col("tokens")
     occ = t.select("id", "field", F.inline(F.transform(
         toks, lambda x, i: F.struct(x["word"].alias("word"), tk.passes_rule(toks, x, i).alias("ok")))))
-    hits = occ.join(F.broadcast(amb), "word")
+    hits = occ.join(inp.list_side(amb), "word")
     return hits.groupBy("word", "field").agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.count_distinct("id").alias("companies"),
@@ -330,7 +335,7 @@ def lexicon_coverage(spark, tables_dir):
     words = inp.lexicon.select(F.col("word").alias("w")).distinct().withColumn("in_lex", F.lit(True))
     occ = t.select("id", "field", F.explode("tokens").alias("t")).select(
         "id", "field", F.col("t.word").alias("w"))
-    covered = (occ.join(F.broadcast(words), "w").groupBy("field")
+    covered = (occ.join(inp.list_side(words), "w").groupBy("field")
                .agg(F.sum(F.length("w")).alias("covered_chars")))
     texts = inp.profiles.select("id", F.inline(F.array(*[
         F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in mn.FIELDS])))
@@ -462,7 +467,7 @@ def shared_brand_words(spark, tables_dir):
 
 def registry_to_sellers_views(inp: Inputs, dictionary: DataFrame) -> DataFrame:
     words = dictionary.where(F.col("brand_name").isNotNull()).select(F.col("brand_name").alias("word"))
-    return lx.lexicon_views(inp.core, inp.word_lists, brand_words=words)
+    return lx.lexicon_views(inp.core, inp.word_lists, brand_words=words, small_lists=inp.small_lists)
 
 
 def registry_to_sellers(spark, tables_dir):
@@ -565,14 +570,13 @@ def approx_top_brands(spark, tables_dir, share: float = 0.0015):
     """Brands with at least ``share`` of all recognised brand mentions.
 
     Counts combine map-side per brand, so memory is bounded by the distinct
-    brands of a partition; the total is one more aggregate over the same rows.
+    brands of a partition; the total is a scalar subquery over the same counts.
     A share of 0.15% reports every brand above 0.2% and none below 0.1%.
     """
     mentions = recognise_brands(spark, tables_dir).select(F.explode("brands").alias("brand"))
     counts = mentions.groupBy("brand").agg(F.count(F.lit(1)).alias("mentions_approx"))
-    total = counts.agg(F.sum("mentions_approx").alias("m"))
-    return counts.join(F.broadcast(total), how="inner", on=F.lit(True)) \
-        .where(F.col("mentions_approx") >= F.col("m") * share).select("brand", "mentions_approx")
+    total = counts.agg(F.sum("mentions_approx")).scalar()
+    return counts.where(F.col("mentions_approx") >= total * share).select("brand", "mentions_approx")
 
 
 def approx_intro_length_quantiles(spark, tables_dir, accuracy: int = 10_000):
@@ -629,7 +633,7 @@ def _ambiguous_occurrences(inp: Inputs) -> DataFrame:
     stacked = rc.stack_texts(inp.profiles, ["id"], [(f, F.col(f)) for f in ("description", "company_intro", "products")])
     toks = tokenize(stacked, ["id", "field"], "text", inp.view("trader"))
     words = inp.word_lists.where(F.col("list_name") == "brand_ambiguous").select("word")
-    return cl.occurrences(toks, words)
+    return cl.occurrences(toks, words, inp.small_lists)
 
 
 def brand_mention_classifier(spark, tables_dir):
@@ -684,7 +688,7 @@ def new_brand_discovery(spark, tables_dir, max_chars: int = 6, min_companies: in
         .select(F.col("word").alias("candidate")).distinct()
     registry = inp.brands.select(F.col("name").alias("candidate")).where(F.col("candidate").isNotNull()) \
         .distinct().withColumn("in_registry", F.lit(True))
-    counted = (cands.join(F.broadcast(listed), "candidate", "left_anti")
+    counted = (cands.join(inp.list_side(listed), "candidate", "left_anti")
                .groupBy("candidate").agg(F.count_distinct("id").alias("companies"),
                                          F.count(F.lit(1)).alias("occurrences"))
                .where(F.col("companies") >= min_companies))

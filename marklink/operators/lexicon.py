@@ -84,7 +84,8 @@ def _short_list(word_lists: DataFrame, name: str) -> DataFrame:
 
 def lexicon_views(core: DataFrame, word_lists: DataFrame,
                   brand_words: DataFrame | None = None,
-                  views: tuple[str, ...] = VIEWS) -> DataFrame:
+                  views: tuple[str, ...] = VIEWS, small_lists: bool = True,
+                  withheld: DataFrame | None = None) -> DataFrame:
     """The lexicon each field context sees: ``view, word, tag, freq, layer``.
 
     ``A`` is the ambiguous brands minus the name-context words and ``N`` the
@@ -95,7 +96,10 @@ def lexicon_views(core: DataFrame, word_lists: DataFrame,
     intro = base without A and N; name = base + N.
 
     Each entry carries the list of views it belongs to and is exploded once, so
-    all views are resolved by a single aggregation.
+    all views are resolved by a single aggregation. ``small_lists`` says whether
+    the word lists passed a size check, so the withheld words may be broadcast.
+    ``withheld`` (a ``word`` column, for example the high-ambiguity list) loses its
+    layer 2-4 entries in every view.
     """
     base = lexicon_layers(core, word_lists, brand_words)
     n_words = _short_list(word_lists, "name_context")
@@ -106,7 +110,11 @@ def lexicon_views(core: DataFrame, word_lists: DataFrame,
         return F.array(*[F.lit(v) for v in views if v in names])
 
     keep_everywhere = arr([v for v in views if v != "intro"])
-    base_views = (base.join(F.broadcast(removed), "word", "left")
+    if withheld is not None:
+        dropped = withheld.select("word").distinct().withColumn("_gone", F.lit(True))
+        base = (base.join(F.broadcast(dropped) if small_lists else dropped, "word", "left")
+                .where(F.col("_gone").isNull() | (F.col("layer") == CORE)).drop("_gone"))
+    base_views = (base.join(F.broadcast(removed) if small_lists else removed, "word", "left")
                   .withColumn("_views", F.when(F.col("_removed").isNull() | (F.col("layer") == CORE),
                                                arr(views)).otherwise(keep_everywhere))
                   .drop("_removed"))

@@ -12,11 +12,11 @@ The plan is relational and stays in the JVM:
    (``K`` = the longest lexicon word in atoms);
 2. a broadcast join to the lexicon's ``(first atom -> word lengths)`` heads keeps
    only candidate lengths some word could have at that position;
-3. a broadcast join of the candidate strings to the lexicon finds matches, and the
-   longest match per position is kept;
+3. a broadcast join of the candidate strings to the lexicon finds matches;
 4. a running maximum of match ends over a window splits each text into clusters
    of overlapping matches; scanning never crosses a cluster start, so the greedy
-   choice is folded within each (small) cluster;
+   choice (longest match at each reached position) is folded within each (small)
+   cluster;
 5. clusters are reassembled in order into one token array per text.
 
 Every step groups by the text key, so when the input is hash-partitioned by its
@@ -167,20 +167,20 @@ def tokenize(texts: DataFrame, keys: list[str], text_col: str, lexicon: DataFram
     gkeys = list(keys) + ([view_col] if view_col else [])
     matched = match_candidates(texts, gkeys, text_col, lex, view_col, prepartitioned)
 
-    best = matched.groupBy(*gkeys, "p").agg(
-        F.max_by(F.struct("k", "cand", "_hit", "_lt"), F.col("k")).alias("b"))
-    longest = best.select(
-        *gkeys, "p", F.col("b.k").alias("L"), F.col("b.cand").alias("word"),
-        F.when(F.col("b._hit"), F.col("b._lt")).otherwise(default_tag(F.col("b.cand"))).alias("tag"))
-    clustered = with_clusters(longest, gkeys, "L")
+    rows = matched.select(
+        *gkeys, "p", "k", F.col("cand").alias("word"),
+        F.when(F.col("_hit"), F.col("_lt")).otherwise(default_tag(F.col("cand"))).alias("tag"))
+    clustered = with_clusters(rows, gkeys, "k")
 
+    # Longest first at each position: the fold takes the first candidate at every
+    # position it reaches and skips the rest of that position.
     items = F.array_sort(F.collect_list(
-        F.when(F.col("p").isNotNull(), F.struct("p", "L", "word", "tag"))))
+        F.when(F.col("p").isNotNull(), F.struct("p", (-F.col("k")).alias("nk"), "word", "tag"))))
     per_cluster = clustered.groupBy(*gkeys, "cid").agg(items.alias("items"))
     init = F.struct(F.lit(-1).alias("end"), F.array().cast(TOKEN_ARRAY).alias("toks"))
 
     def step(acc: Column, x: Column) -> Column:
-        take = F.struct((x["p"] + x["L"]).alias("end"),
+        take = F.struct((x["p"] - x["nk"]).alias("end"),
                         F.concat(acc["toks"], F.array(F.struct(x["p"].alias("p"), x["word"].alias("word"),
                                                                x["tag"].alias("tag")))).alias("toks"))
         return F.when(x["p"] >= acc["end"], take).otherwise(acc)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job expects: adaptive execution re-plans joins on measured sizes
@@ -34,10 +36,12 @@ def build_session(master: str | None = None, app_name: str = "marklink",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Iterative jobs cut their lineage there with ``DataFrame.checkpoint()``. The
-    folder must be on storage every executor can reach, so it is never invented.
+    Iterative jobs cut their lineage there with ``DataFrame.checkpoint()``. On a
+    cluster the folder must be on storage every executor can reach, so it is
+    never invented there; a session in local mode (one machine) without the
+    setting gets a new folder under the system temporary directory.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,7 +49,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder before running iterative jobs")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a shared folder before running iterative jobs")
+        configured = tempfile.mkdtemp(prefix="marklink-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

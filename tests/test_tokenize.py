@@ -28,7 +28,7 @@ def test_edge_texts(spark):
         assert "".join(w for w, _ in got[i]) == t
 
 
-@pytest.mark.parametrize("sf", ["sf0.001"])
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_profile_tokens_match_model(spark, sf):
     d = tables_dir(sf)
     inp = jobs.Inputs(spark, d)

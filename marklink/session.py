@@ -7,9 +7,12 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job expects: adaptive execution re-plans joins on measured sizes
-# and splits skewed partitions; UTC keeps day and hour buckets stable.
+# and splits skewed partitions; UTC keeps day and hour buckets stable. The text
+# jobs tokenise inside the partitions of the profile shuffle, and each profile
+# byte becomes tens of candidate rows, so post-shuffle partitions are kept small.
 JOB_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

@@ -660,41 +660,56 @@ def score_ambiguous_mentions(spark, tables_dir):
         "id", "field", "pos", "word", "probability", "predicted")
 
 
-def new_brand_discovery(spark, tables_dir, max_chars: int = 6, min_companies: int = 2):
-    """Unknown strings sold under a selling cue, as brand candidates missing from the lists.
-
-    After a selling cue token, the run of tokens no lexicon word covers (tags
-    ``x``/``nx``) up to the next token is a candidate when it holds 2 to
-    ``max_chars`` characters. Candidates on any brand list are dropped; the rest
-    are counted per company, and registry names are flagged.
+def new_brand_discovery(spark, tables_dir, max_chars: int = 8, min_companies: int = 1):
+    """Registry brand names on no brand list that profiles sell, as candidates for the lists.
+
+    After a selling cue token, or at the start of a product-list item, the run of
+    tokens no lexicon word covers (tags ``x``/``nx``) is where an unlisted brand
+    shows up (销售X涂料, X手机). Every prefix of
+    such a run of 2 to ``max_chars`` characters that equals a registry name (or a
+    script run of one) absent from all brand lists is a candidate; candidates are
+    counted per company, with the noun that follows the run when there is one.
     """
     inp = Inputs(spark, tables_dir)
     toks = inp.profile_tokens.where(F.col("field").isin("description", "company_intro", "products"))
     cues = sorted(set(SHORT_CUES) | set(LONG_CUES))
     t = F.col("tokens")
+    run_type = "struct<go:boolean,s:string,stop:string>"
 
     def run_after(i):
-        window = F.slice(t, i + 2, max_chars)
-        taken = F.aggregate(window, F.struct(F.lit(True).alias("go"), F.lit("").alias("s")),
-                            lambda acc, x: F.when(acc["go"] & x["tag"].isin("x", "nx"),
-                                                  F.struct(F.lit(True).alias("go"), F.concat(acc["s"], x["word"]).alias("s")))
-                            .otherwise(F.struct(F.lit(False).alias("go"), acc["s"].alias("s"))),
-                            lambda acc: acc["s"])
-        return taken
-
-    cands = toks.select("id", F.explode(F.filter(F.transform(t, lambda x, i: F.when(x["word"].isin(*cues), run_after(i))),
-                                               lambda s: s.isNotNull() & (F.length(s) >= 2))).alias("candidate"))
+        window = F.slice(t, i + 2, max_chars + 1)
+        init = F.struct(F.lit(True).alias("go"), F.lit("").alias("s"), F.lit(None).cast("string").alias("stop"))
+
+        def step(acc, x):
+            unknown = x["tag"].isin("x", "nx")
+            return (F.when(acc["go"] & unknown,
+                           F.struct(F.lit(True).alias("go"), F.concat(acc["s"], x["word"]).alias("s"),
+                                    acc["stop"].alias("stop")))
+                    .when(acc["go"], F.struct(F.lit(False).alias("go"), acc["s"].alias("s"),
+                                              x["word"].alias("stop")))
+                    .otherwise(acc))
+        return F.aggregate(window, init.cast(run_type), step)
+
+    # A selling context: a cue token anywhere, or an item start in a product list.
+    in_products = F.col("field") == "products"
+    start = F.when(in_products, F.array(run_after(F.lit(-1)))).otherwise(F.array().cast(f"array<{run_type}>"))
+    after = F.transform(t, lambda x, i: F.when(x["word"].isin(*cues) | (in_products & (x["tag"] == "w")),
+                                               run_after(i)))
+    runs = F.filter(F.concat(start, after), lambda r: r.isNotNull() & (F.length(r["s"]) >= 2))
+    prefixes = F.flatten(F.transform(runs, lambda r: F.transform(
+        F.sequence(F.lit(2), F.least(F.length(r["s"]), F.lit(max_chars))),
+        lambda n: F.struct(F.substring(r["s"], 1, n).alias("candidate"), r["stop"].alias("followed_by")))))
+    cands = toks.select("id", F.inline(prefixes))
     listed = inp.word_lists.where(F.col("list_name").startswith("brand_") | (F.col("list_name") == "name_context")) \
         .select(F.col("word").alias("candidate")).distinct()
-    registry = inp.brands.select(F.col("name").alias("candidate")).where(F.col("candidate").isNotNull()) \
-        .distinct().withColumn("in_registry", F.lit(True))
-    counted = (cands.join(inp.list_side(listed), "candidate", "left_anti")
-               .groupBy("candidate").agg(F.count_distinct("id").alias("companies"),
-                                         F.count(F.lit(1)).alias("occurrences"))
-               .where(F.col("companies") >= min_companies))
-    return counted.join(registry, "candidate", "left").select(
-        "candidate", "companies", "occurrences", F.coalesce("in_registry", F.lit(False)).alias("in_registry"))
-
+    registry = cu.split_brand_scripts(inp.brands, inp.word_lists, small=inp.small_lists) \
+        .select(F.col("candidate")).unionByName(inp.brands.select(F.col("name").alias("candidate"))) \
+        .where(F.length("candidate") >= 2).distinct().join(listed, "candidate", "left_anti")
+    hits = cands.join(registry, "candidate", "left_semi")
+    return (hits.groupBy("candidate").agg(
+        F.count_distinct("id").alias("companies"), F.count(F.lit(1)).alias("occurrences"),
+        F.array_sort(F.collect_set("followed_by")).alias("followed_by"))
+        .where(F.col("companies") >= min_companies))
 
 
 def statistical_tokenize(spark, tables_dir):

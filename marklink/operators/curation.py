@@ -253,3 +253,45 @@ FROM (SELECT brand_id, company_name,
                     recursive := true)
       FROM cands)
 """
+
+SCREEN_CANDIDATES_SQL = ENTRIES_CTE + f"""
+SELECT * FROM ({SPLIT_BRAND_SCRIPTS_SQL}) s
+WHERE kind = 'whole'
+   OR (kind = 'han' AND candidate NOT IN (SELECT word FROM word_entries
+                                          WHERE list_name IN ('block_han', 'block_internet')))
+   OR (kind = 'other'
+       AND (length(candidate) > 3 OR candidate IN (SELECT word FROM word_entries WHERE list_name = 'short_other'))
+       AND candidate NOT IN (SELECT word FROM word_entries WHERE list_name = 'block_other'))
+"""
+
+BUILD_UNIQUE_BRANDS_SQL = ENTRIES_CTE + f"""
+, named AS (
+  SELECT b.id AS brand_id, b.company_name, b.name,
+         b.name IN (SELECT word FROM word_entries WHERE list_name = 'keep_whole') AS whole
+  FROM brand b WHERE b.name IS NOT NULL),
+cands AS (
+  SELECT brand_id, company_name,
+         unnest(CASE WHEN whole THEN [name]
+                     ELSE list_concat(regexp_extract_all(name, '[{HAN_CLASS}]+'),
+                                      regexp_extract_all(name, '{OTHER_RUN}')) END) AS brand_name
+  FROM named),
+kept AS (
+  SELECT * FROM cands
+  WHERE length(brand_name) > 1
+    AND brand_name NOT IN (SELECT word FROM word_entries WHERE list_name = 'block_han')
+    AND NOT regexp_full_match(brand_name, '[0-9]+')
+    AND NOT regexp_full_match(brand_name, '[A-Za-z0-9]{{2}}')),
+single AS (SELECT brand_name FROM kept GROUP BY brand_name HAVING count(DISTINCT brand_id) = 1)
+SELECT DISTINCT brand_id, company_name, brand_name,
+       brand_name IN (SELECT word FROM core_entries) AS is_normal_word
+FROM kept WHERE brand_name IN (SELECT brand_name FROM single)
+"""
+
+LOOKUP_WORD_TAGS_SQL = ENTRIES_CTE + """
+, names AS (SELECT DISTINCT name AS word FROM brand WHERE name IS NOT NULL),
+rows AS (SELECT n.word, c.line_no, c.tags FROM names n LEFT JOIN core_entries c ON c.word = n.word)
+SELECT word,
+       coalesce(flatten(list(tags ORDER BY line_no) FILTER (WHERE line_no IS NOT NULL)), []) AS tags,
+       count(line_no) > 0 AS is_normal_word
+FROM rows GROUP BY word
+"""

@@ -60,9 +60,9 @@ def seller_row(p, tok):
     return (n, desc_abs, p.products, intro_abs, sell, prod, intro_b, desc) if sell else None
 
 
-@pytest.fixture(scope="module")
-def data(spark):
-    d = tables_dir("sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data(spark, request):
+    d = tables_dir(request.param)
     inp = jobs.Inputs(spark, d)
     views = {}
     for r in inp.views.collect():

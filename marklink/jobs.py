@@ -465,6 +465,30 @@ def shared_brand_words(spark, tables_dir):
     return cu.shared_brand_words(Inputs(spark, tables_dir).brands)
 
 
+def brand_owner_links(spark, tables_dir):
+    """Ownership edges of the company-brand graph: each curated brand word and its owner's profile.
+
+    Owner names of the curated dictionary are normalised and resolved against the
+    current profiles as applicant names are (``profile_id`` set when exactly one
+    profile matches). ``also_sold_by`` counts other companies that sell the word.
+    """
+    inp = Inputs(spark, tables_dir)
+    curated = build_brand_dictionary(spark, tables_dir).select("brand_id", "company_name", "brand_name").distinct()
+    owners = ln.link_names(curated.where(F.col("company_name").isNotNull()), "company_name", inp.profiles)
+    linked = curated.join(owners, "company_name", "left").select(
+        "brand_id", "brand_name", F.col("company_name").alias("owner_name"), "profile_id",
+        F.coalesce("match_count", F.lit(0)).cast("long").alias("match_count"))
+    edges = company_brand_edges(spark, tables_dir).select(F.col("id").alias("seller"), F.col("brand").alias("brand_name"))
+    sold = (linked.select("brand_name", "profile_id").distinct().join(edges, "brand_name")
+            .where(F.col("profile_id").isNull() | (F.col("seller") != F.col("profile_id")))
+            .groupBy("brand_name", "profile_id").agg(F.count_distinct("seller").alias("also_sold_by")))
+    s = sold.select(F.col("brand_name").alias("_b"), F.col("profile_id").alias("_p"), "also_sold_by")
+    cond = (F.col("brand_name") == F.col("_b")) & F.col("profile_id").eqNullSafe(F.col("_p"))
+    return (linked.join(s, cond, "left")
+            .select("brand_id", "brand_name", "owner_name", "profile_id", "match_count",
+                    F.coalesce("also_sold_by", F.lit(0)).cast("long").alias("also_sold_by")))
+
+
 def registry_to_sellers_views(inp: Inputs, dictionary: DataFrame) -> DataFrame:
     words = dictionary.where(F.col("brand_name").isNotNull()).select(F.col("brand_name").alias("word"))
     return lx.lexicon_views(inp.core, inp.word_lists, brand_words=words, small_lists=inp.small_lists)

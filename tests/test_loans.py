@@ -103,3 +103,22 @@ def test_segment_applicant_names_is_per_string(spark, sample):
         assert (r.name_words is None) == (r.company is None)
         if r.company is not None:
             assert seen.setdefault(r.company, r.name_words) == r.name_words
+
+
+def test_brand_owner_links(spark):
+    d = tables_dir("sf0.01")
+    curated = {(r.brand_id, r.company_name, r.brand_name) for r in jobs.build_brand_dictionary(spark, d).collect()}
+    by_norm = collections.defaultdict(set)
+    for r in jobs.latest_profiles(spark, d).collect():
+        if r.company_name is not None:
+            by_norm[_norm(r.company_name)].add(r.id)
+    sellers = collections.defaultdict(set)
+    for r in jobs.company_brand_edges(spark, d).collect():
+        sellers[r.brand].add(r.id)
+    expected = set()
+    for bid, owner, word in curated:
+        ids = by_norm.get(_norm(owner), set()) if owner is not None else set()
+        pid = next(iter(ids)) if len(ids) == 1 else None
+        expected.add((bid, word, owner, pid, len(ids), len(sellers[word] - {pid})))
+    got = {tuple(r) for r in jobs.brand_owner_links(spark, d).collect()}
+    assert got == expected and any(e[3] is not None for e in expected)

@@ -14,9 +14,9 @@ HAN = re.compile("[一-龥·]+")
 OTHER = re.compile("[^一-龥]+")
 
 
-@pytest.fixture(scope="module")
-def registry(spark):
-    d = tables_dir("sf0.1")
+@pytest.fixture(scope="module", params=["sf0.1", "odd"])
+def registry(spark, request):
+    d = tables_dir(request.param)
     inp = jobs.Inputs(spark, d)
     lists = collections.defaultdict(set)
     for r in inp.word_lists.collect():
@@ -86,7 +86,9 @@ def test_curation_chain_matches_model(spark, registry):
     got_screened = sorted(tuple(r) for r in jobs.screen_candidates(spark, d).collect())
     assert got_screened == sorted(screened)
     got_resolved = sorted(tuple(r) for r in jobs.resolve_short_brands(spark, d).collect())
-    assert got_resolved == sorted(resolved) and any(r[4] for r in resolved)
+    assert got_resolved == sorted(resolved)
+    if d.endswith("sf0.1"):
+        assert any(r[4] for r in resolved)
     got_valid = sorted(tuple(r) for r in jobs.drop_invalid_brands(spark, d).collect())
     assert got_valid == sorted(valid)
     got_shared = {tuple(r) for r in jobs.drop_shared_brands(spark, d).collect()}

@@ -36,3 +36,16 @@ def test_cue_clauses(spark):
     df = spark.createDataFrame([(1, "销售A；；代理B 经营C、D"), (2, None)], "id long, d string")
     rows = [(r.pos, r.clause) for r in cue_clauses(df, ["id"], "d", ["销售", "代理", "经营"]).orderBy("pos").collect()]
     assert rows == [(1, "销售A"), (3, "代理B"), (4, "经营C、D")]
+
+
+def test_word_list_from_text_file(spark, scratch_dir):
+    import os
+
+    from marklink.sources.dictionaries import load_word_list
+    path = os.path.join(scratch_dir, "brands.txt")
+    # Made-up list entries for the test, with a blank line, a repeat and a carriage return.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("Air Jordan\n\n  格力 \n格力\r\n美的\n")
+    rows = load_word_list(spark.read.text(path), "bn").collect()
+    assert sorted((r.word, r.tag, r.freq) for r in rows) == [
+        ("Air Jordan", "bn", 1000), ("格力", "bn", 1000), ("美的", "bn", 1000)]

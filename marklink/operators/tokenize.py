@@ -8,8 +8,8 @@ token. Unmatched atoms are tagged ``m`` (digits), ``nx`` (other Latin runs),
 
 The plan is relational and stays in the JVM:
 
-1. one row per atom position, carrying a window of the next ``K`` atoms
-   (``K`` = the longest lexicon word in atoms);
+1. one row per atom position, carrying a window of the next few atoms (4, or the
+   longest lexicon word's length where the atom starts a longer word);
 2. a broadcast join to the lexicon's ``(first atom -> word lengths)`` heads keeps
    only candidate lengths some word could have at that position;
 3. a broadcast join of the candidate strings to the lexicon finds matches;
@@ -33,6 +33,10 @@ from pyspark.sql import functions as F
 from marklink.rules import ATOM_PATTERN
 
 BROADCAST_LIMIT = 5_000_000
+# Positions carry a window of SHORT_WINDOW atoms unless their atom starts a longer
+# word; up to LONG_HEAD_LIMIT such first atoms are kept as an in-plan hash set.
+SHORT_WINDOW = 4
+LONG_HEAD_LIMIT = 10_000
 TOKEN_ARRAY = "array<struct<p:int,word:string,tag:string>>"
 
 
@@ -72,6 +76,12 @@ class PreparedLexicon:
         self.max_atoms = max(int(stats["k"] or 1), 1)
         self.small = self.rows <= broadcast_limit
         vkey = ["_lv"] if view_col else []
+        self.long_heads: list[str] | None = None
+        if self.max_atoms > SHORT_WINDOW:
+            heads = (lex.where(F.size("_la") > SHORT_WINDOW).select(F.get(F.col("_la"), 0).alias("h"))
+                     .distinct().limit(LONG_HEAD_LIMIT + 1).collect())
+            if len(heads) <= LONG_HEAD_LIMIT:
+                self.long_heads = sorted(r["h"] for r in heads)
         self.words = lex.select(*vkey, "_lw", "_lt", "_lf")
         self.heads = (lex.where(F.size("_la") >= 2)
                       .groupBy(*vkey, F.get(F.col("_la"), 0).alias("_lh"))
@@ -101,6 +111,14 @@ def match_candidates(texts: DataFrame, gkeys: list[str], text_col: str, lex: Pre
     """
     k_max = lex.max_atoms
     src = texts.where(F.col(text_col).isNotNull())
+
+    def window_size(i: Column) -> Column:
+        if lex.long_heads is None or k_max <= SHORT_WINDOW:
+            return F.lit(k_max)
+        if not lex.long_heads:
+            return F.lit(SHORT_WINDOW)
+        return F.when(F.get(F.col("_atoms"), i).isin(*lex.long_heads), F.lit(k_max)).otherwise(F.lit(SHORT_WINDOW))
+
     if not prepartitioned:
         src = src.repartition(F.col(gkeys[0]))
     # Bind the atom array through a generator so no later rule re-inlines the regex.
@@ -108,7 +126,7 @@ def match_candidates(texts: DataFrame, gkeys: list[str], text_col: str, lex: Pre
     n = F.size("_atoms")
     windows = F.when(n > 0, F.transform(
         F.sequence(F.lit(0), n - 1),
-        lambda i: F.struct(i.alias("p"), F.slice(F.col("_atoms"), i + 1, k_max).alias("win")),
+        lambda i: F.struct(i.alias("p"), F.slice(F.col("_atoms"), i + 1, window_size(i)).alias("win")),
     )).otherwise(F.array().cast("array<struct<p:int,win:array<string>>>"))
     positions = bound.select(*gkeys, F.inline_outer(windows))
 

@@ -26,3 +26,17 @@ def test_near_duplicate_intros(spark):
     assert len(set(got) & set(true)) >= 0.9 * len(true)
     for k, v in got.items():
         assert abs(v - true[k]) < 1e-12
+
+
+def test_identical_groups_and_near_copies(spark):
+    from marklink.operators.similarity import near_duplicates
+    # Made-up introductions: ids 1-3 identical, 4 a near copy of them, 5 unrelated.
+    text = "本公司主营家电销售与维修服务，覆盖全国二十多个省市，拥有完善的售后服务网络和专业团队。" * 2
+    near = text[:-3] + "有限的"
+    other = "这是一段完全不同的介绍文字，讲述一家食品企业的发展历史和产品特色，内容与前文无关。" * 2
+    docs = spark.createDataFrame([(1, text), (2, text), (3, text), (4, near), (5, other)], "id long, t string")
+    got = {(r.id_a, r.id_b): r.similarity for r in near_duplicates(docs, "id", "t").collect()}
+    sets = {i: _shingles(t) for i, t in [(1, text), (4, near), (5, other)]}
+    j = len(sets[1] & sets[4]) / len(sets[1] | sets[4])
+    assert j >= 0.8
+    assert got == {(1, 2): 1.0, (1, 3): 1.0, (2, 3): 1.0, (1, 4): j, (2, 4): j, (3, 4): j}

@@ -150,8 +150,3 @@ def is_brand_like(core: Column) -> Column:
     """One brand token and at most one token longer than one character."""
     multi = F.size(F.filter(core, lambda t: F.length(t["word"]) > 1))
     return (count_tag(core) == 1) & (multi <= 1)
-
-
-def distinct_in_order(arr: Column) -> Column:
-    """Distinct elements in first-seen order (``array_distinct`` keeps it)."""
-    return F.array_distinct(arr)

@@ -7,7 +7,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marklink.functions import tokens as tk
 from marklink.functions.text import split_clauses
 from marklink.rules import alternation, DEFAULT_RULES, Rules
 
@@ -38,11 +37,6 @@ def cue_clauses(df: DataFrame, keys: list[str], text_col: str, cues: Iterable[st
         .withColumnRenamed("text", "clause")
 
 
-def clause_brands(items: Column) -> Column:
-    """Distinct brands over ``array<struct<pos, brands>>`` in clause order."""
-    return F.array_distinct(F.flatten(F.transform(items, lambda x: x["brands"])))
-
-
 def clause_abstract(items: Column, pieces: Column) -> Column:
     """Each clause that gave a brand, followed by 。, concatenated in order."""
     hits = F.filter(items, lambda x: F.size(x["brands"]) > 0)
@@ -64,8 +58,3 @@ def merge_brand_lists(df: DataFrame, key: str, field_col: str, brands_col: str,
                            F.array_distinct(F.flatten(F.transform(nonempty, lambda x: x["b"]))).alias("brands"),
                            F.transform(nonempty, lambda x: x["f"]).alias("fields"))
             .where(F.size("brands") > 0))
-
-
-def recognise_rows(tokens_df: DataFrame, policy: str = "tag_and_word", tokens_col: str = "tokens",
-                   out_col: str = "brands") -> DataFrame:
-    return tokens_df.withColumn(out_col, tk.recognise(F.col(tokens_col), policy))

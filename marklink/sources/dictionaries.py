@@ -72,10 +72,6 @@ def load_word_list(lines: DataFrame, tag: str | None, freq: int = CUSTOM_FREQ,
                     F.lit(freq).cast("bigint").alias("freq")))
 
 
-def list_words(word_lists: DataFrame, *names: str) -> DataFrame:
-    """The distinct words of the named lists, as one ``word`` column."""
-    return word_lists.where(F.col("list_name").isin(*names)).select("word").distinct()
-
 
 # DuckDB reference SQL for parsing the raw dictionary tables.
 LOAD_CORE_DICTIONARY_SQL = r"""

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from marklink.rules import ATOM_PATTERN
 
-BROADCAST_LIMIT = 5_000_000
+BROADCAST_LIMIT = 2_000_000
 # Positions carry a window of SHORT_WINDOW atoms unless their atom starts a longer
 # word; up to LONG_HEAD_LIMIT such first atoms are kept as an in-plan hash set.
 SHORT_WINDOW = 4

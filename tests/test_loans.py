@@ -122,3 +122,27 @@ def test_brand_owner_links(spark):
         expected.add((bid, word, owner, pid, len(ids), len(sellers[word] - {pid})))
     got = {tuple(r) for r in jobs.brand_owner_links(spark, d).collect()}
     assert got == expected and any(e[3] is not None for e in expected)
+
+
+def test_applicant_sellers_and_exposure(spark, sample):
+    d, orders, latest = sample
+    link = {r.order_id: r.profile_id for r in jobs.applicant_profile_link(spark, d).collect()}
+    sellers = {r.id: list(r.sell_brands) for r in jobs.brand_sellers(spark, d).collect()}
+    by_order = {o[0]: o for o in orders}
+    expected = {oid: (pid, by_order[oid][2], by_order[oid][3], sellers[pid])
+                for oid, pid in link.items() if pid is not None and pid in sellers}
+    got = {r.order_id: (r.profile_id, r.apply_time, r.amount_cents, list(r.sell_brands))
+           for r in jobs.applicant_seller_brands(spark, d).collect()}
+    assert got.keys() == expected.keys()
+    for k, (pid, t, amount, brands) in expected.items():
+        g = got[k]
+        assert (g[0], g[2], g[3]) == (pid, amount, brands)
+        assert g[1].replace(tzinfo=None) == t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    per_brand = collections.defaultdict(lambda: [set(), set(), 0])
+    for oid, (pid, _, amount, brands) in expected.items():
+        for b in brands:
+            per_brand[b][0].add(oid)
+            per_brand[b][1].add(pid)
+            per_brand[b][2] += amount
+    exposure = {r.brand: (r.orders, r.applicants, r.amount_cents) for r in jobs.applicant_brand_exposure(spark, d).collect()}
+    assert exposure == {b: (len(o), len(p), a) for b, (o, p, a) in per_brand.items()}

@@ -159,3 +159,21 @@ def test_lookalike_names_match_model(spark, data):
             expected[(p.id, i + 1)] = (w, look, sorted(reasons))
     got = {(r.id, r.pos): (r.brand, r.lookalike, list(r.reasons)) for r in jobs.lookalike_names(spark, d).collect()}
     assert expected and got == expected
+
+
+def test_registry_to_sellers_matches_model(spark):
+    d = tables_dir("sf0.01")
+    inp = jobs.Inputs(spark, d)
+    views = {}
+    for r in jobs.registry_to_sellers_views(inp, jobs.build_brand_dictionary(spark, d)).collect():
+        views.setdefault(r.view, {})[r.word] = r.tag
+    tok = {v: model.Tokenizer(words) for v, words in views.items()}
+    expected = {}
+    for p in inp.profiles.collect():
+        row = seller_row(p, tok)
+        if row:
+            expected[p.id] = row
+    got = {r.id: (r.company_name, r.desc_abstract, r.products, r.intro_abstract, list(r.sell_brands),
+                  list(r.sell_brands_in_product), list(r.sell_brands_in_intro), list(r.sell_brands_in_desc))
+           for r in jobs.registry_to_sellers(spark, d).collect()}
+    assert expected and got == expected

@@ -2,9 +2,8 @@
 
 Every job starts from ``latest_profiles`` (hash-partitioned by ``id``), stacks the
 fields it needs with a generator, tokenises them in one pass and regroups by
-``id``. The mention job carries its output columns on one empty text per
-company instead of joining back to the profiles; the smaller jobs join back
-co-partitioned by ``id``.
+``id``. Output columns ride through tokenising (on one empty text per company,
+or as a key when short), so no job joins back to the profiles.
 """
 
 from __future__ import annotations
@@ -77,15 +76,23 @@ def brand_mentions(profiles: DataFrame, lexicon: DataFrame | PreparedLexicon,
 def segment_profiles(profiles: DataFrame, core_lexicon: DataFrame | PreparedLexicon) -> DataFrame:
     """Name and business-scope tokens without punctuation, ``word/tag``, one row per id.
 
-    A NULL field gives NULL; an empty or all-punctuation field gives ``[]``.
+    A NULL field gives NULL; an empty or all-punctuation field gives ``[]``. The raw
+    name rides on one empty text per company, so no join back is needed.
     """
-    toks = tokenize_profiles(profiles, core_lexicon, ("company_name", "description"))
-    rendered = toks.select("id", "field", tk.render_tagged(tk.drop_tags(F.col("tokens"))).alias("words"))
+    meta_type = "struct<company_name:string>"
+    parts = [F.struct(F.lit(f).alias("field"), F.col(f).alias("text"), F.lit(None).cast(meta_type).alias("meta"))
+             for f in ("company_name", "description")]
+    parts.append(F.struct(F.lit("_meta").alias("field"), F.lit("").alias("text"),
+                          F.struct("company_name").alias("meta")))
+    stacked = profiles.select("id", F.inline(F.array(*parts)))
+    toks = tokenize(stacked, ["id", "field", "meta"], "text", core_lexicon)
+    rendered = toks.select("id", "field", "meta",
+                           tk.render_tagged(tk.drop_tags(F.col("tokens"))).alias("words"))
     per_id = rendered.groupBy("id").agg(
+        F.first("meta", ignorenulls=True).alias("meta"),
         _field("field", "company_name", "words").alias("name_words"),
         _field("field", "description", "words").alias("desc_words"))
-    return profiles.select("id", "company_name").join(per_id, "id", "left") \
-        .select("id", "company_name", "name_words", "desc_words")
+    return per_id.select("id", F.col("meta.company_name").alias("company_name"), "name_words", "desc_words")
 
 
 def segment_names(names: DataFrame, name_col: str, core_lexicon: DataFrame | PreparedLexicon) -> DataFrame:
@@ -110,12 +117,11 @@ def name_keywords(profiles: DataFrame, name_lexicon: DataFrame | PreparedLexicon
     """
     named = profiles.where(F.col("company_name").isNotNull()) \
         .select("id", "company_name", blank_brackets(F.col("company_name")).alias("n"))
-    toks = tokenize(named.select("id", "n"), ["id"], "n", name_lexicon)
-    core = toks.select("id", "tokens", tk.trim_core(F.col("tokens"), generic_tags).alias("core"))
-    kept = core.where(tk.is_brand_like(F.col("core"))).select(
-        "id",
+    # The raw name is short and one per company, so it rides along as a key.
+    toks = tokenize(named, ["id", "company_name"], "n", name_lexicon)
+    core = toks.select("id", "company_name", "tokens", tk.trim_core(F.col("tokens"), generic_tags).alias("core"))
+    return core.where(tk.is_brand_like(F.col("core"))).select(
+        "id", "company_name",
         tk.render_tagged(F.col("tokens")).alias("name_words"),
         tk.render_tagged(F.col("core")).alias("key_words"),
         F.array_join(tk.words(F.col("core")), "").alias("id_word"))
-    return named.select("id", "company_name").join(kept, "id").select(
-        "id", "company_name", "name_words", "key_words", "id_word")

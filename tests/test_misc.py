@@ -73,3 +73,19 @@ def test_scores_are_probabilities(spark, sample):
     rows = jobs.score_ambiguous_mentions(spark, d).collect()
     assert rows and all(0.0 <= r.probability <= 1.0 for r in rows)
     assert len({(r.id, r.field, r.pos) for r in rows}) == len(rows)
+
+
+def test_segment_profiles_match_model(spark, sample):
+    from marklink.operators.lexicon import core_lexicon
+    d, inp, lexicon, profiles = sample
+    tok = model.Tokenizer({r.word: r.tag for r in core_lexicon(inp.core).collect()})
+
+    def words(text):
+        if text is None:
+            return None
+        return [f"{w}/{t or ''}" for w, t in tok(text) if t != "w"]
+    expected = {i: (p.company_name, words(p.company_name), words(p.description)) for i, p in profiles.items()}
+    got = {r.id: (r.company_name, None if r.name_words is None else list(r.name_words),
+                  None if r.desc_words is None else list(r.desc_words))
+           for r in jobs.segment_profiles(spark, d).collect()}
+    assert got == expected

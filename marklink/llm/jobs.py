@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marklink.llm import decontaminate
+from marklink.llm import decontaminate, near_duplicates as near
 from marklink.sources.tables import table_path
 
 
@@ -21,3 +21,8 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         decontaminate.contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share most of their three-word shingles."""
+    return near.near_duplicates(table(spark, tables_dir, "documents"), size=3, percent=85)

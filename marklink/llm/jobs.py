@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marklink.llm import decontaminate, near_duplicates as near
+from marklink.llm import decontaminate
+from marklink.llm import near_duplicates as near
+from marklink.llm import packing
+from marklink.llm import personal_data as personal
+from marklink.llm import quality_rules as quality
 from marklink.sources.tables import table_path
 
 
@@ -26,3 +30,29 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share most of their three-word shingles."""
     return near.near_duplicates(table(spark, tables_dir, "documents"), size=3, percent=85)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    pieces = packing.pack_documents(table(spark, tables_dir, "documents"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts of the fixed kinds, and all spans."""
+    spans = F.col("spans")
+
+    def listed(found):
+        return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    base = F.filter(spans, lambda s: s.kind.isin(*personal.BASE_KINDS))
+    return personal.personal_data(table(spark, tables_dir, "documents")).select(
+        "doc_id", *[F.size(F.filter(spans, lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}")
+                    for k in personal.BASE_KINDS],
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans"))
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents pass the quality rules; those labelled as good are the trusted text."""
+    labels = table(spark, tables_dir, "labels")
+    return quality.quality_rules(table(spark, tables_dir, "documents"), labels.where("quality = 1"))

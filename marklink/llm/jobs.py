@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marklink.llm import compression_quality as compression
 from marklink.llm import decontaminate
+from marklink.llm import duplicate_lines as lines
+from marklink.llm import licenses
 from marklink.llm import near_duplicates as near
 from marklink.llm import packing
 from marklink.llm import personal_data as personal
@@ -45,14 +48,37 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     def listed(found):
         return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
+    def number(kind):
+        return F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
     base = F.filter(spans, lambda s: s.kind.isin(*personal.BASE_KINDS))
     return personal.personal_data(table(spark, tables_dir, "documents")).select(
-        "doc_id", *[F.size(F.filter(spans, lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}")
-                    for k in personal.BASE_KINDS],
-        F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans"))
+        "doc_id", *map(number, personal.BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans"))
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents pass the quality rules; those labelled as good are the trusted text."""
     labels = table(spark, tables_dir, "labels")
     return quality.quality_rules(table(spark, tables_dir, "documents"), labels.where("quality = 1"))
+
+
+def compression_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is of good quality; a fifth of the labels is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    documents = table(spark, tables_dir, "documents")
+    model = compression.fit(documents, table(spark, tables_dir, "labels").where(~held_out))
+    return compression.score_quality(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines each document has, and which of them nearly repeat an earlier line of the corpus."""
+    marked = lines.mark_similar_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return marked.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"),
+                         F.size("removed_lines").cast("long").alias("n_removed"), "removed_lines")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row for each license notice in a document: the license, how much of its notice is there, and where."""
+    found = licenses.find_licenses(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.inline("licenses"))

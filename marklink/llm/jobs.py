@@ -13,6 +13,7 @@ from marklink.llm import near_duplicates as near
 from marklink.llm import packing
 from marklink.llm import personal_data as personal
 from marklink.llm import quality_rules as quality
+from marklink.llm import repeated_passages as repeats
 from marklink.sources.tables import table_path
 
 
@@ -82,3 +83,11 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row for each license notice in a document: the license, how much of its notice is there, and where."""
     found = licenses.find_licenses(table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.inline("licenses"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document lies in passages of 200 bytes or more that occur elsewhere, too."""
+    found = repeats.repeated_passages(table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

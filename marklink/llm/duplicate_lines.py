@@ -1,7 +1,7 @@
 """Remove lines that nearly repeat an earlier line of the corpus, by an exact set-similarity join.
 
 A line's tokens are its five-word shingles. They are ordered from rare to
-frequent, so that two similar lines must share one of their few rarest tokens.
+frequent, by how often their last word occurs, so that two similar lines must share one of their few rarest tokens.
 Lines meet on those tokens only, and only where their lengths and the place of
 the shared token still allow enough similarity; then their full token sets decide.
 A line needs just one similar earlier line, so a semi-join looks for it and no
@@ -10,14 +10,20 @@ list of pairs arises. Only built-in functions are used.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
+# Arrays that are never empty are exploded with explode_outer: explode() adds a
+# filter on the array's size, which would compute the array a second time.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marklink.llm.columns import let
 from marklink.session import checkpoint_dir
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-#: Counters that hold how frequent tokens are; tokens with one counter share it.
+#: Counters of how often words occur (a power of two); words that meet in a counter share it.
 COUNTERS = 1 << 17
 #: Rows, of about 100 bytes, that may be sent to every task; more are joined by shuffle.
 BROADCAST_ROWS = 500_000
@@ -31,38 +37,52 @@ def _lines(documents: DataFrame) -> DataFrame:
         .where("doc_id is not null").where(F.col("line").rlike(LINE_HAS_WORD))
 
 
-def _shingles(lines: DataFrame) -> DataFrame:
-    """Add ``hashes``, one for each shingle of a line; a line of fewer words is one shingle."""
-    words = F.filter(F.split("line", r"[\x20\x09-\x0D]"), lambda w: w != "")
-    own = F.col("w")
-    each = F.transform(F.slice(own, SHINGLE_WORDS, F.greatest(F.size(own) - SHINGLE_WORDS + 1, F.lit(0))),
-                       lambda last, i: F.xxhash64(*[F.get(own, i + k) for k in range(SHINGLE_WORDS - 1)], last))
-    return lines.withColumn("w", words).drop("line").withColumn("hashes", F.when(
-        F.size(own) < SHINGLE_WORDS, F.array(F.xxhash64(own))).otherwise(each)).drop("w")
+def _words(line: str):
+    """The words of a line; splitting at single blanks is the fast way where nothing else separates them."""
+    other = F.filter(F.split(line, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    text = F.col(line)
+    plain = reduce(and_, [~text.contains(x) for x in ("  ", "\t", "\v", "\f", "\r")], ~text.startswith(" ") & ~text.endswith(" "))
+    return F.when(plain, F.split(line, " ")).otherwise(other)
+
 
+def _counter(word_hash):
+    return word_hash.bitwiseAND(F.lit(COUNTERS - 1)).cast("int")
 
-def token_counts(documents: DataFrame) -> DataFrame:
-    """One row with ``counts``: how many shingles fall to each counter, over all lines."""
-    seen = _shingles(_lines(documents)).select(F.explode("hashes").alias("h")) \
-        .groupBy(F.pmod("h", F.lit(COUNTERS)).cast("int").alias("counter")).agg(F.count(F.lit(1)).alias("n"))
+
+def word_ranks(documents: DataFrame) -> DataFrame:
+    """One row with ``ranks``: for each counter, the logarithm of its words over all lines, in the upper eight bits."""
+    seen = _lines(documents).select(F.explode_outer(_words("line")).alias("w")) \
+        .groupBy(_counter(F.xxhash64("w")).alias("counter")).agg(F.count(F.lit(1)).alias("n"))
     every = documents.sparkSession.range(COUNTERS).select(F.col("id").cast("int").alias("counter"))
-    return every.join(seen, "counter", "left").na.fill(0) \
-        .agg(F.sort_array(F.collect_list(F.struct("counter", "n"))).alias("c")).select(F.col("c.n").alias("counts"))
+    rank = F.shiftleft(F.least(F.floor(8 * F.log2(F.col("n") + 1)), F.lit(255)).cast("long"), 55)
+    return every.join(seen, "counter", "left").na.fill(0).select("counter", rank.alias("rank")) \
+        .agg(F.sort_array(F.collect_list(F.struct("counter", "rank"))).alias("c")).select(F.col("c.rank").alias("ranks"))
+
+
+def _tokens(lines: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Replace ``line`` by ``tokens``: distinct shingle hashes in ascending order, led by the rank of their last word.
+
+    A line of fewer than five words is one shingle.
+    """
+    low = F.lit((1 << 55) - 1)
 
+    def tokens(own):
+        each = F.transform(
+            F.slice(own, SHINGLE_WORDS, F.greatest(F.size(own) - SHINGLE_WORDS + 1, F.lit(0))),
+            lambda last, i: F.get(F.col("ranks"), _counter(last)).bitwiseOR(
+                F.xxhash64(last, *[F.get(own, i + k) for k in range(SHINGLE_WORDS - 1)]).bitwiseAND(low)))
+        return F.when(F.size(own) < SHINGLE_WORDS, F.array(F.xxhash64(own).bitwiseAND(low))).otherwise(each)
 
-def _tokens(lines: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add ``tokens``: distinct hashes in ascending order, led by eight bits for how frequent each is."""
-    steps = lambda h: F.floor(8 * F.log2(F.get(F.col("counts"), F.pmod(h, F.lit(COUNTERS)).cast("int")) + 1)).cast("long")
-    token = lambda h: F.shiftleft(F.least(steps(h), F.lit(255)), 55).bitwiseOR(h.bitwiseAND(F.lit((1 << 55) - 1)))
-    return _shingles(lines).withColumn("counts", counts.scalar()) \
-        .withColumn("tokens", F.sort_array(F.array_distinct(F.transform("hashes", token)))).drop("hashes", "counts")
+    hashes = F.transform(_words("line"), lambda w: F.xxhash64(w))
+    return lines.withColumn("ranks", ranks.scalar()) \
+        .withColumn("tokens", F.sort_array(F.array_distinct(let(hashes, tokens)))).drop("line", "ranks")
 
 
-def _shared_tokens(documents: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
+def _shared_tokens(documents: DataFrame, ranks: DataFrame, percent: int) -> DataFrame:
     """``doc_id, line_no, met``: each line's rarest tokens that another line has among its own rarest."""
     n = F.size("tokens")
     rarest = F.slice("tokens", F.lit(1), (n - F.ceil(n * percent / 100) + 1).cast("int"))
-    each = _tokens(_lines(documents), counts).select("doc_id", "line_no", F.explode(rarest).alias("token"))
+    each = _tokens(_lines(documents), ranks).select("doc_id", "line_no", F.explode_outer(rarest).alias("token"))
     met = F.count(F.lit(1)).over(Window.partitionBy("token"))
     return each.withColumn("lines", met).where("lines > 1") \
         .groupBy("doc_id", "line_no").agg(F.collect_list("token").alias("met"))
@@ -75,12 +95,12 @@ def similar_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     ``percent`` hundredths; the earlier line may itself be similar to one before it.
     """
     checkpoint_dir(documents.sparkSession)
-    counts = token_counts(documents).checkpoint()
-    found = _shared_tokens(documents, counts, percent).checkpoint()
+    ranks = word_ranks(documents).checkpoint()
+    found = _shared_tokens(documents, ranks, percent).checkpoint()
     if found.count() <= BROADCAST_ROWS:
         found = F.broadcast(found)
-    lines = _tokens(_lines(documents).join(found, ["doc_id", "line_no"]), counts)
-    rows = lines.select("doc_id", "line_no", "tokens", F.explode("met").alias("token")) \
+    lines = _tokens(_lines(documents).join(found, ["doc_id", "line_no"]), ranks)
+    rows = lines.select("doc_id", "line_no", "tokens", F.explode_outer("met").alias("token")) \
         .withColumns({"n": F.size("tokens"), "i": F.array_position("tokens", F.col("token"))})
     enough = f"* (100 + {percent}) >= {percent} * (a.n + b.n)"
     return rows.alias("a").join(rows.alias("b"), F.expr(f"""

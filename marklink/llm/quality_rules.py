@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marklink.llm.columns import let
+
 BUCKETS = 1 << 16
 #: Documents with a lower mean log-likelihood ratio read unlike trusted text.
 LEAST_LIKENESS = -0.25
@@ -58,7 +60,8 @@ def likeness_ratios(documents: DataFrame, trusted: DataFrame) -> DataFrame:
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS).withColumn("trusted", F.lit(1))
     hashed = documents.select("doc_id", _word_hashes(F.col("text")).alias("hashes"))
     counts = hashed.join(F.broadcast(chosen), "doc_id", "left") \
-        .select("trusted", F.explode(_features(F.col("hashes"))).alias("bucket")) \
+        .select("trusted", F.explode_outer(_features(F.col("hashes"))).alias("bucket")) \
+        .where("bucket is not null") \
         .groupBy("bucket").agg(F.count("trusted").alias("good"), F.count(F.lit(1)).alias("seen"))
     every = documents.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     filled = every.join(counts, "bucket", "left").na.fill(0)
@@ -81,23 +84,22 @@ def quality_rules(documents: DataFrame, trusted: DataFrame, least_likeness: floa
     ratios = likeness_ratios(documents, trusted)
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    hashes, trigrams, features = F.col("hashes"), F.col("trigrams"), F.col("features")
-    counted = documents.select(
-        "doc_id", _word_hashes(F.col("text")).alias("hashes"), lines.alias("lines"),
+
+    def measured(hashes):
+        trigrams = F.transform(F.slice(hashes, 3, F.greatest(F.size(hashes) - 2, F.lit(0))),
+                               lambda h, i: F.xxhash64(F.get(hashes, i), F.get(hashes, i + 1), h))
+        total = F.aggregate(_features(hashes), F.lit(0.0), lambda done, b: done + F.get(F.col("ratios"), b))
+        return F.struct(F.size(hashes).cast("long").alias("n_words"), trigrams.alias("trigrams"), total.alias("total"))
+
+    counted = documents.select("doc_id", "text").withColumn("ratios", ratios.scalar()).select(
+        "doc_id", let(_word_hashes(F.col("text")), measured).alias("m"), lines.alias("lines"),
         F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"))
-    arrays = counted.select(
-        "doc_id", F.size(hashes).cast("long").alias("n_words"), "word_chars", "n_symbols",
+    judged = counted.withColumn("ordered", _in_order(F.col("m.trigrams"))).select(
+        "doc_id", "m.n_words", "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.transform(F.slice(hashes, 3, F.greatest(F.size(hashes) - 2, F.lit(0))),
-                    lambda h, i: F.xxhash64(F.get(hashes, i), F.get(hashes, i + 1), h)).alias("trigrams"),
-        _features(hashes).alias("features")) \
-        .withColumn("ordered", _in_order(trigrams))
-    score = F.aggregate(features, F.lit(0.0), lambda total, b: total + F.get(F.col("ratios"), b)) / F.size(features)
-    judged = arrays.withColumn("ratios", ratios.scalar()).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
         _words_in_repeats(F.col("ordered")).cast("long").alias("n_repeat_words"),
-        F.when(F.size(features) > 0, score).otherwise(0.0).alias("likeness"))
+        F.when(F.col("m.n_words") > 0, F.col("m.total") / (2 * F.col("m.n_words") - 1)).otherwise(0.0).alias("likeness"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -19,14 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marklink.llm.columns import let
+from marklink.llm.joins import sized
 from marklink.session import checkpoint_dir
 
 SHINGLE_WORDS = 5
 PERCENT = 80
 #: Counters of how often words occur (a power of two); words that meet in a counter share it.
 COUNTERS = 1 << 17
-#: Rows, of about 100 bytes, that may be sent to every task; more are joined by shuffle.
-BROADCAST_ROWS = 500_000
 
 LINE_HAS_WORD = r"[^\x20\x09-\x0D]"
 
@@ -78,14 +77,23 @@ def _tokens(lines: DataFrame, ranks: DataFrame) -> DataFrame:
         .withColumn("tokens", F.sort_array(F.array_distinct(let(hashes, tokens)))).drop("line", "ranks")
 
 
-def _shared_tokens(documents: DataFrame, ranks: DataFrame, percent: int) -> DataFrame:
-    """``doc_id, line_no, met``: each line's rarest tokens that another line has among its own rarest."""
+def _candidates(documents: DataFrame, ranks: DataFrame, percent: int) -> DataFrame:
+    """Lines that may have a similar one: ``doc_id, line_no, again, met``.
+
+    ``again`` is true for lines whose tokens equal those of an earlier line. For the others, ``met`` lists those of
+    their rarest tokens that another line has among its own rarest.
+    """
     n = F.size("tokens")
     rarest = F.slice("tokens", F.lit(1), (n - F.ceil(n * percent / 100) + 1).cast("int"))
-    each = _tokens(_lines(documents), ranks).select("doc_id", "line_no", F.explode_outer(rarest).alias("token"))
-    met = F.count(F.lit(1)).over(Window.partitionBy("token"))
-    return each.withColumn("lines", met).where("lines > 1") \
-        .groupBy("doc_id", "line_no").agg(F.collect_list("token").alias("met"))
+    equal = Window.partitionBy("key", "check").orderBy("doc_id", "line_no")
+    lines = _tokens(_lines(documents), ranks).select(
+        "doc_id", "line_no", rarest.alias("rarest"), F.xxhash64("tokens").alias("key"), F.hash("tokens").alias("check")) \
+        .withColumn("again", F.row_number().over(equal) > 1)
+    own = F.array(F.xxhash64("doc_id", "line_no"))
+    each = lines.select("doc_id", "line_no", "again", F.explode_outer(
+        F.when(F.col("again"), own).otherwise(F.col("rarest"))).alias("token"))
+    return each.withColumn("lines", F.count(F.lit(1)).over(Window.partitionBy("token"))).where("again or lines > 1") \
+        .groupBy("doc_id", "line_no", "again").agg(F.collect_list("token").alias("met"))
 
 
 def similar_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -96,9 +104,8 @@ def similar_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     checkpoint_dir(documents.sparkSession)
     ranks = word_ranks(documents).checkpoint()
-    found = _shared_tokens(documents, ranks, percent).checkpoint()
-    if found.count() <= BROADCAST_ROWS:
-        found = F.broadcast(found)
+    candidates = _candidates(documents, ranks, percent).checkpoint()
+    found = sized(candidates.where("not again").drop("again"))
     lines = _tokens(_lines(documents).join(found, ["doc_id", "line_no"]), ranks)
     rows = lines.select("doc_id", "line_no", "tokens", F.explode_outer("met").alias("token")) \
         .withColumns({"n": F.size("tokens"), "i": F.array_position("tokens", F.col("token"))})
@@ -108,7 +115,7 @@ def similar_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
         and 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)
         and (least(a.i, b.i) + least(a.n - a.i, b.n - b.i)) {enough}
         and size(array_intersect(a.tokens, b.tokens)) {enough}"""), "left_semi") \
-        .select("doc_id", "line_no").distinct()
+        .select("doc_id", "line_no").unionAll(candidates.where("again").select("doc_id", "line_no")).distinct()
 
 
 def mark_similar_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -117,10 +124,8 @@ def mark_similar_lines(documents: DataFrame, percent: int = PERCENT) -> DataFram
     Lines are separated by newlines and counted from 0. Lines without words are never marked, nor are those of a
     row with a null ``doc_id`` or ``text``; rows that repeat a ``doc_id`` count as one document.
     """
-    marked = similar_lines(documents.select("doc_id", "text"), percent) \
-        .groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")).checkpoint()
-    if marked.count() <= BROADCAST_ROWS:
-        marked = F.broadcast(marked)
+    marked = sized(similar_lines(documents.select("doc_id", "text"), percent)
+                   .groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")))
     return documents.alias("d").join(marked.alias("m"), F.expr("d.doc_id = m.doc_id"), "left") \
         .select("d.*", F.coalesce("m.removed_lines", F.array().cast("array<int>")).alias("removed_lines"))
 

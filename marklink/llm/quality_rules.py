@@ -42,7 +42,7 @@ def _in_order(trigrams: Column) -> Column:
 
 
 def _words_in_repeats(ordered: Column) -> Column:
-    """Words covered by windows that occur twice or more; ``ordered`` is a column of :func:`_in_order`."""
+    """Words covered by windows that occur twice or more; ``ordered`` comes from :func:`_in_order`."""
     repeated = F.filter(ordered, lambda x, k: F.coalesce(x.g == F.get(ordered, k - 1).g, F.lit(False))
                         | F.coalesce(x.g == F.get(ordered, k + 1).g, F.lit(False)))
     start = F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last"))
@@ -95,10 +95,10 @@ def quality_rules(documents: DataFrame, trusted: DataFrame, least_likeness: floa
         "doc_id", let(_word_hashes(F.col("text")), measured).alias("m"), lines.alias("lines"),
         F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"))
-    judged = counted.withColumn("ordered", _in_order(F.col("m.trigrams"))).select(
+    judged = counted.select(
         "doc_id", "m.n_words", "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        _words_in_repeats(F.col("ordered")).cast("long").alias("n_repeat_words"),
+        let(_in_order(F.col("m.trigrams")), _words_in_repeats).cast("long").alias("n_repeat_words"),
         F.when(F.col("m.n_words") > 0, F.col("m.total") / (2 * F.col("m.n_words") - 1)).otherwise(0.0).alias("likeness"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select(

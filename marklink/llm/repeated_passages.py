@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marklink.llm.arrays import chunks, prefix_hash, range_hash
+from marklink.llm.joins import sized
 from marklink.session import checkpoint_dir
 
 LENGTH = 200
 ANCHOR = 40
-#: Documents with repeats that may be sent to every task; more are joined by shuffle.
-BROADCAST_DOCS = 300_000
+#: Anchors in repeats, of about 30 bytes, that may be sent to every task; more are joined by shuffle.
+BROADCAST_ANCHORS = 6_000_000
 
 _LAST = np.uint64(2**64 - 1)
 
@@ -166,11 +167,6 @@ def _merged(spans: str):
            concat(done, array(x))), done -> filter(done, x -> x is not null))""")
 
 
-def _sized(df: DataFrame, rows: int) -> DataFrame:
-    df = df.checkpoint()
-    return F.broadcast(df) if df.count() <= rows else df
-
-
 def repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """What is left of every document without the bytes of passages that occur elsewhere, too.
 
@@ -193,7 +189,7 @@ def repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     shared = placed.withColumn("met", F.count(F.lit(1)).over(Window.partitionBy("hash"))).where("met > 1") \
         .groupBy("doc_id", *key).agg(F.collect_list(F.struct("hash", "at")).alias("anchors"))
     raw = F.col("text").cast("binary")
-    around = docs.join(_sized(shared, BROADCAST_DOCS), ["doc_id", *key]) \
+    around = docs.join(sized(shared, BROADCAST_ANCHORS, "size(anchors)"), ["doc_id", *key]) \
         .select("doc_id", raw.alias("raw"), F.inline("anchors")) \
         .select("doc_id", "hash", "at", F.substring("raw", F.col("at").cast("int") + 1, F.lit(length)).alias("after"),
                 F.substring("raw", F.greatest(F.col("at") - (length - ANCHOR), F.lit(0)).cast("int") + 1,
@@ -206,7 +202,7 @@ def repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end")))
     removed = texts.select("doc_id", "copies", *key).join(spans, "doc_id", "left") \
         .select(*key, F.when(F.col("copies") > 1, whole).otherwise(F.col("spans")).alias("spans")).where("spans is not null")
-    judged = docs.join(_sized(removed, BROADCAST_DOCS), key, "left").select(
+    judged = docs.join(sized(removed, BROADCAST_ANCHORS, "2 + size(spans)"), key, "left").select(
         "doc_id", F.col("size").cast("long").alias("n_bytes"), raw.alias("raw"),
         F.coalesce("spans", F.expr("array() :: array<struct<start:bigint,end:bigint>>")).alias("spans"))
     kept = F.expr("""aggregate(spans, named_struct('at', 0L, 'kept', cast('' as binary)), (done, x) -> named_struct(

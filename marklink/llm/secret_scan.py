@@ -41,7 +41,7 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     near = lambda *steps: [F.get("words", F.col("word_no") + k) for k in steps]
     return found.select(
         "doc_id", "path", "word_no", "value",
-        F.concat_ws(" ", *near(-2, -1), F.substring_index("word", F.col("value"), 1)).alias("before"),
+        F.concat_ws(" ", *near(-2, -1), F.expr("substring_index(word, value, 1)")).alias("before"),
         F.concat_ws(" ", *near(1, 2)).alias("after"))
 
 

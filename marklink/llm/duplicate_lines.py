@@ -77,23 +77,23 @@ def _tokens(lines: DataFrame, ranks: DataFrame) -> DataFrame:
         .withColumn("tokens", F.sort_array(F.array_distinct(let(hashes, tokens)))).drop("line", "ranks")
 
 
-def _candidates(documents: DataFrame, ranks: DataFrame, percent: int) -> DataFrame:
-    """Lines that may have a similar one: ``doc_id, line_no, again, met``.
+def _rarest(documents: DataFrame, ranks: DataFrame, percent: int) -> DataFrame:
+    """``doc_id, line_no, again, token, i, n`` for each of a line's rarest tokens that another line has there, too.
 
-    ``again`` is true for lines whose tokens equal those of an earlier line. For the others, ``met`` lists those of
-    their rarest tokens that another line has among its own rarest.
+    ``i`` is the token's place from 1 and ``n`` the number of tokens. ``again`` is true for lines whose tokens
+    equal those of an earlier line; they have one row.
     """
     n = F.size("tokens")
     rarest = F.slice("tokens", F.lit(1), (n - F.ceil(n * percent / 100) + 1).cast("int"))
     equal = Window.partitionBy("key", "check").orderBy("doc_id", "line_no")
     lines = _tokens(_lines(documents), ranks).select(
-        "doc_id", "line_no", rarest.alias("rarest"), F.xxhash64("tokens").alias("key"), F.hash("tokens").alias("check")) \
-        .withColumn("again", F.row_number().over(equal) > 1)
+        "doc_id", "line_no", n.alias("n"), rarest.alias("rarest"), F.xxhash64("tokens").alias("key"),
+        F.hash("tokens").alias("check")).withColumn("again", F.row_number().over(equal) > 1)
     own = F.array(F.xxhash64("doc_id", "line_no"))
-    each = lines.select("doc_id", "line_no", "again", F.explode_outer(
-        F.when(F.col("again"), own).otherwise(F.col("rarest"))).alias("token"))
+    each = lines.select("doc_id", "line_no", "again", "n", F.posexplode_outer(
+        F.when(F.col("again"), own).otherwise(F.col("rarest"))).alias("i", "token"))
     return each.withColumn("lines", F.count(F.lit(1)).over(Window.partitionBy("token"))).where("again or lines > 1") \
-        .groupBy("doc_id", "line_no", "again").agg(F.collect_list("token").alias("met"))
+        .select("doc_id", "line_no", "again", "token", (F.col("i") + 1).alias("i"), "n")
 
 
 def similar_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -104,18 +104,21 @@ def similar_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     checkpoint_dir(documents.sparkSession)
     ranks = word_ranks(documents).checkpoint()
-    candidates = _candidates(documents, ranks, percent).checkpoint()
-    found = sized(candidates.where("not again").drop("again"))
-    lines = _tokens(_lines(documents).join(found, ["doc_id", "line_no"]), ranks)
-    rows = lines.select("doc_id", "line_no", "tokens", F.explode_outer("met").alias("token")) \
-        .withColumns({"n": F.size("tokens"), "i": F.array_position("tokens", F.col("token"))})
+    rows = _rarest(documents, ranks, percent).checkpoint()
     enough = f"* (100 + {percent}) >= {percent} * (a.n + b.n)"
-    return rows.alias("a").join(rows.alias("b"), F.expr(f"""
-        a.token = b.token and (b.doc_id < a.doc_id or b.doc_id = a.doc_id and b.line_no < a.line_no)
-        and 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)
-        and (least(a.i, b.i) + least(a.n - a.i, b.n - b.i)) {enough}
-        and size(array_intersect(a.tokens, b.tokens)) {enough}"""), "left_semi") \
-        .select("doc_id", "line_no").unionAll(candidates.where("again").select("doc_id", "line_no")).distinct()
+    possible = f"""a.token = b.token and 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)
+        and (least(a.i, b.i) + least(a.n - a.i, b.n - b.i)) {enough}"""
+
+    narrow = rows.where("not again").drop("again")
+    met = narrow.alias("a").join(narrow.alias("b"), F.expr(
+        f"{possible} and (a.doc_id <> b.doc_id or a.line_no <> b.line_no)"), "left_semi")
+    wanted = sized(met.groupBy("doc_id", "line_no").agg(F.collect_list(F.struct("token", "i", "n")).alias("met")))
+    full = _tokens(_lines(documents).join(wanted, ["doc_id", "line_no"]), ranks) \
+        .select("doc_id", "line_no", "tokens", F.explode_outer("met").alias("m")).select("doc_id", "line_no", "tokens", "m.*")
+    later = full.alias("a").join(full.alias("b"), F.expr(f"""{possible}
+        and (b.doc_id < a.doc_id or b.doc_id = a.doc_id and b.line_no < a.line_no)
+        and size(array_intersect(a.tokens, b.tokens)) {enough}"""), "left_semi")
+    return later.select("doc_id", "line_no").unionAll(rows.where("again").select("doc_id", "line_no")).distinct()
 
 
 def mark_similar_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:

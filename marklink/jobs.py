@@ -135,7 +135,7 @@ def trader_flags(spark, tables_dir):
     """Each company with its cleaned name and whether that name holds a selling cue."""
     p = Inputs(spark, tables_dir).profiles
     n = tx.strip_brackets(F.col("company_name"))
-    return p.select("id", n.alias("company_name"), tx.contains_any(n, SHORT_CUES).alias("trader"))
+    return p.select("id", n.alias("company_name"), F.coalesce(tx.contains_any(n, SHORT_CUES), F.lit(False)).alias("is_trader"))
 
 
 def cue_clauses(spark, tables_dir):
@@ -247,10 +247,11 @@ def _name_tokens(inp: Inputs, lexicon: PreparedLexicon) -> DataFrame:
 
 
 def truncate_branch(spark, tables_dir):
-    """Name tokens (brackets stripped) cut after the first suffix when a branch."""
+    """Name tokens (brackets stripped) cut after the first suffix when a branch, and whether any were cut."""
     inp = Inputs(spark, tables_dir)
     t = _name_tokens(inp, inp.prepared_lexicon)
-    return t.select("id", tk.truncate_branch(F.col("tokens")).alias("tokens"))
+    cut = t.where(F.col("tokens").isNotNull()).select("id", "tokens", tk.truncate_branch(F.col("tokens")).alias("cut"))
+    return cut.select("id", F.col("cut").alias("tokens"), (F.size("cut") < F.size("tokens")).alias("truncated"))
 
 
 def sole_name_brand(spark, tables_dir):
@@ -348,24 +349,25 @@ def lexicon_coverage(spark, tables_dir):
 
 
 def word_frequencies(spark, tables_dir):
-    """Token frequencies over all profile text: word, tag, occurrences, companies."""
+    """Frequencies of tokens other than punctuation over all profile text: word, tag, occurrences, companies."""
     t = Inputs(spark, tables_dir).profile_tokens
-    occ = t.select("id", F.explode("tokens").alias("t")).select("id", "t.word", "t.tag")
+    occ = t.select("id", F.explode("tokens").alias("t")).select("id", "t.word", "t.tag") \
+        .where(~F.col("tag").eqNullSafe("w"))
     return occ.groupBy("word", "tag").agg(F.count(F.lit(1)).alias("occurrences"),
                                           F.count_distinct("id").alias("companies"))
 
 
 def unknown_latin_terms(spark, tables_dir):
-    """Latin-script runs in products and intros that no lexicon word covers.
+    """Latin-script words of over three letters in products and introductions that no lexicon covers.
 
-    Candidates for new brands: term, companies using it, occurrences.
+    Candidates for new brands: word, occurrences, companies using it, and whether products name it.
     """
     inp = Inputs(spark, tables_dir)
     t = inp.profile_tokens.where(F.col("field").isin("products", "company_intro"))
-    occ = t.select("id", F.explode("tokens").alias("t")).where(F.col("t.tag") == "nx") \
-        .select("id", F.col("t.word").alias("term"))
-    return occ.groupBy("term").agg(F.count_distinct("id").alias("companies"),
-                                   F.count(F.lit(1)).alias("occurrences"))
+    occ = t.select("id", "field", F.explode("tokens").alias("t")).where(F.col("t.tag") == "nx") \
+        .select("id", "field", F.col("t.word").alias("word")).where(F.length("word") > 3)
+    return occ.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("id").alias("companies"),
+                                   F.bool_or(F.col("field") == "products").alias("in_products"))
 
 
 # ---------------------------------------------------------------- pipelines
@@ -590,17 +592,17 @@ def brand_rank(spark, tables_dir):
     return gr.pagerank(brand_cooccurrence(spark, tables_dir))
 
 
-def approx_top_brands(spark, tables_dir, share: float = 0.0015):
-    """Brands with at least ``share`` of all recognised brand mentions.
+def approx_top_brands(spark, tables_dir, share: float = 0.0015, tracked: int = 30_000):
+    """Brands with at least ``share`` of all recognised brand mentions, in one pass.
 
-    Counts combine map-side per brand, so memory is bounded by the distinct
-    brands of a partition; the total is a scalar subquery over the same counts.
-    A share of 0.15% reports every brand above 0.2% and none below 0.1%.
+    A sketch of ``tracked`` items counts to within about 3.5 / ``tracked`` of all mentions, so
+    a share of 0.15% reports every brand above 0.2% and none below 0.1%.
     """
     mentions = recognise_brands(spark, tables_dir).select(F.explode("brands").alias("brand"))
-    counts = mentions.groupBy("brand").agg(F.count(F.lit(1)).alias("mentions_approx"))
-    total = counts.agg(F.sum("mentions_approx")).scalar()
-    return counts.where(F.col("mentions_approx") >= total * share).select("brand", "mentions_approx")
+    found = mentions.agg(F.expr(f"approx_top_k(brand, {int(1 / share) + 1}, {tracked})").alias("top"),
+                         F.count(F.lit(1)).alias("total"))
+    return found.select("total", F.inline("top")).where(F.col("count") >= F.col("total") * share) \
+        .select(F.col("item").alias("brand"), F.col("count").alias("mentions_approx"))
 
 
 def approx_intro_length_quantiles(spark, tables_dir, accuracy: int = 10_000):
@@ -684,32 +686,40 @@ def score_ambiguous_mentions(spark, tables_dir):
         "id", "field", "pos", "word", "probability", "predicted")
 
 
-def new_brand_discovery(spark, tables_dir, max_chars: int = 8, min_companies: int = 1):
+def new_brand_discovery(spark, tables_dir, min_companies: int = 1):
     """Registry brand names on no brand list that profiles sell, as candidates for the lists.
 
     After a selling cue token, or at the start of a product-list item, the run of
     tokens no lexicon word covers (tags ``x``/``nx``) is where an unlisted brand
-    shows up (销售X涂料, X手机). Every prefix of
-    such a run of 2 to ``max_chars`` characters that equals a registry name (or a
-    script run of one) absent from all brand lists is a candidate; candidates are
+    shows up (销售X涂料, X手机). The first tokens of such a run, one or more, are a
+    candidate if together they equal a registry name (or a script run of one)
+    absent from all brand lists; candidates are
     counted per company, with the noun that follows the run when there is one.
     """
     inp = Inputs(spark, tables_dir)
     toks = inp.profile_tokens.where(F.col("field").isin("description", "company_intro", "products"))
     cues = sorted(set(SHORT_CUES) | set(LONG_CUES))
     t = F.col("tokens")
-    run_type = "struct<go:boolean,s:string,stop:string>"
+    run_type = "struct<go:boolean,s:string,starts:array<string>,stop:string>"
+    listed = inp.word_lists.where(F.col("list_name").startswith("brand_") | (F.col("list_name") == "name_context")) \
+        .select(F.col("word").alias("candidate")).distinct()
+    registry = cu.split_brand_scripts(inp.brands, inp.word_lists, small=inp.small_lists) \
+        .select(F.col("candidate")).unionByName(inp.brands.select(F.col("name").alias("candidate"))) \
+        .where(F.length("candidate") >= 2).distinct().join(listed, "candidate", "left_anti")
+    longest = registry.agg(F.max(F.length("candidate"))).first()[0] or 0
 
     def run_after(i):
-        window = F.slice(t, i + 2, max_chars + 1)
-        init = F.struct(F.lit(True).alias("go"), F.lit("").alias("s"), F.lit(None).cast("string").alias("stop"))
+        window = F.slice(t, i + 2, longest + 1)  # a longer run can't open with a registry name past this
+        init = F.struct(F.lit(True).alias("go"), F.lit("").alias("s"), F.array().cast("array<string>").alias("starts"),
+                        F.lit(None).cast("string").alias("stop"))
 
         def step(acc, x):
             unknown = x["tag"].isin("x", "nx")
             return (F.when(acc["go"] & unknown,
                            F.struct(F.lit(True).alias("go"), F.concat(acc["s"], x["word"]).alias("s"),
+                                    F.array_append(acc["starts"], F.concat(acc["s"], x["word"])).alias("starts"),
                                     acc["stop"].alias("stop")))
-                    .when(acc["go"], F.struct(F.lit(False).alias("go"), acc["s"].alias("s"),
+                    .when(acc["go"], F.struct(F.lit(False).alias("go"), acc["s"].alias("s"), acc["starts"].alias("starts"),
                                               x["word"].alias("stop")))
                     .otherwise(acc))
         return F.aggregate(window, init.cast(run_type), step)
@@ -721,14 +731,8 @@ def new_brand_discovery(spark, tables_dir, max_chars: int = 8, min_companies: in
                                                run_after(i)))
     runs = F.filter(F.concat(start, after), lambda r: r.isNotNull() & (F.length(r["s"]) >= 2))
     prefixes = F.flatten(F.transform(runs, lambda r: F.transform(
-        F.sequence(F.lit(2), F.least(F.length(r["s"]), F.lit(max_chars))),
-        lambda n: F.struct(F.substring(r["s"], 1, n).alias("candidate"), r["stop"].alias("followed_by")))))
+        r["starts"], lambda s: F.struct(s.alias("candidate"), r["stop"].alias("followed_by")))))
     cands = toks.select("id", F.inline(prefixes))
-    listed = inp.word_lists.where(F.col("list_name").startswith("brand_") | (F.col("list_name") == "name_context")) \
-        .select(F.col("word").alias("candidate")).distinct()
-    registry = cu.split_brand_scripts(inp.brands, inp.word_lists, small=inp.small_lists) \
-        .select(F.col("candidate")).unionByName(inp.brands.select(F.col("name").alias("candidate"))) \
-        .where(F.length("candidate") >= 2).distinct().join(listed, "candidate", "left_anti")
     hits = cands.join(registry, "candidate", "left_semi")
     return (hits.groupBy("candidate").agg(
         F.count_distinct("id").alias("companies"), F.count(F.lit(1)).alias("occurrences"),

@@ -171,26 +171,19 @@ def unique_brand_words(brands: DataFrame, word_lists: DataFrame, core: DataFrame
             .select("brand_id", "company_name", "brand_name", "is_normal_word").distinct())
 
 
-def ranked_words(words: DataFrame, word_col: str, group_col: str, out_col: str = "position",
-                 partitions: int | None = None) -> DataFrame:
+def ranked_words(words: DataFrame, word_col: str, group_col: str, out_col: str = "position") -> DataFrame:
     """1-based rank of each word within its group, ascending, computed without one big task.
 
-    Rows are range-partitioned by ``(group, word)`` and sorted; each partition's
-    count is prefix-summed over the (few) partitions and added to the local row
-    number, so no task holds more than one range.
+    Words are numbered among those with the same first two characters; the words with smaller
+    first characters are counted once for each such start and added.
     """
-    spark = words.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = words.repartitionByRange(n, group_col, word_col).withColumn("_pid", F.spark_partition_id())
-    counts = ordered.groupBy("_pid", group_col).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid", group_col,
-        F.coalesce(F.sum("_n").over(Window.partitionBy(group_col).orderBy("_pid")
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    local = F.row_number().over(Window.partitionBy("_pid", group_col).orderBy(word_col))
-    return (ordered.withColumn("_local", local)
-            .join(F.broadcast(offsets), ["_pid", group_col])
-            .select(*[c for c in words.columns], (F.col("_off") + F.col("_local")).cast("int").alias(out_col)))
+    started = words.withColumn("_start", F.substring(word_col, 1, 2))
+    before = Window.partitionBy(group_col).orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = started.groupBy(group_col, "_start").agg(F.count(F.lit(1)).alias("_n")) \
+        .select(group_col, "_start", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    local = F.row_number().over(Window.partitionBy(group_col, "_start").orderBy(word_col))
+    return started.withColumn("_local", local).join(offsets, [group_col, "_start"]) \
+        .select(*words.columns, (F.col("_before") + F.col("_local")).cast("int").alias(out_col))
 
 
 def export_brand_words(dictionary: DataFrame) -> DataFrame:

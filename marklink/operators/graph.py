@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marklink.operators.components import component_labels
 from marklink.session import checkpoint_dir
 
 
@@ -31,7 +32,7 @@ def brand_seller_counts(edges: DataFrame) -> DataFrame:
     def n(flag):
         return F.sum(F.col(flag).cast("long"))
     return edges.groupBy("brand").agg(
-        F.count_distinct("id").alias("sellers"), n("in_product").alias("product_sellers"),
+        F.count(F.lit(1)).alias("sellers"), n("in_product").alias("product_sellers"),
         n("in_desc").alias("desc_sellers"), n("in_intro").alias("intro_sellers"))
 
 
@@ -56,31 +57,22 @@ def brand_cooccurrence(sellers: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("companies"))
 
 
-def connected_components(edges: DataFrame, max_iter: int = 100, checkpoint_every: int = 2) -> DataFrame:
-    """Components of the bipartite company-brand graph by min-label propagation.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Components of the bipartite company-brand graph, named by their smallest company id.
 
-    ``edges`` holds ``id, brand``. Labels are the smallest company id reachable;
-    every round sends labels company -> brand -> company until nothing changes.
-    Returns ``node_type, node, component``.
+    ``edges`` holds ``id, brand``. Every company is linked to the first seller of each of its brands; the
+    components of these links are those of the graph. Returns ``node_type, node, component``.
     """
     checkpoint_dir(edges.sparkSession)
     e = edges.select("id", "brand").distinct().checkpoint()
-    labels = e.select("id").distinct().withColumn("label", F.col("id"))
-    for it in range(max_iter):
-        brand_labels = e.join(labels, "id").groupBy("brand").agg(F.min("label").alias("blabel"))
-        proposed = e.join(brand_labels, "brand").groupBy("id").agg(F.min("blabel").alias("new"))
-        updated = labels.join(proposed, "id", "left").select(
-            "id", F.least("label", F.coalesce("new", "label")).alias("label"), F.col("label").alias("old"))
-        if (it + 1) % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.select("id", "label")
-        if changed == 0:
-            break
-    brand_labels = e.join(labels, "id").groupBy("brand").agg(F.min("label").alias("component"))
-    companies = labels.select(F.lit("company").alias("node_type"), F.col("id").cast("string").alias("node"),
-                              F.col("label").alias("component"))
-    brands = brand_labels.select(F.lit("brand").alias("node_type"), F.col("brand").alias("node"), "component")
+    first = e.groupBy("brand").agg(F.min("id").alias("first"))
+    links = e.join(first, "brand").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    labels = component_labels(links).checkpoint()
+    companies = e.select("id").distinct().join(labels, F.col("id") == F.col("node"), "left").select(
+        F.lit("company").alias("node_type"), F.col("id").cast("string").alias("node"),
+        F.coalesce("component", "id").alias("component"))
+    brands = first.join(labels, F.col("first") == F.col("node"), "left").select(
+        F.lit("brand").alias("node_type"), F.col("brand").alias("node"), F.coalesce("component", "first").alias("component"))
     return companies.unionByName(brands)
 
 
@@ -89,7 +81,8 @@ def pagerank(pairs: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     """Weighted PageRank on an undirected graph ``brand_a, brand_b, companies``.
 
     rank(b) = (1 - d) / N + d * sum over neighbours c of rank(c) * w(c, b) / W(c).
-    Iterates until the L1 change falls below ``tol``. Returns ``brand, rank``.
+    Iterates until the L1 change falls below ``tol``, and fails if it doesn't within ``max_iter`` rounds.
+    Returns ``brand, rank``.
     """
     spark = pairs.sparkSession
     checkpoint_dir(spark)
@@ -114,7 +107,7 @@ def pagerank(pairs: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
                 .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
             ranks = new
             if delta is not None and delta < tol:
-                break
+                return ranks
         else:
             ranks = new
-    return ranks
+    raise RuntimeError(f"ranks still change after {max_iter} rounds")

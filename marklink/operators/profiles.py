@@ -49,41 +49,29 @@ def profile_version_changes(raw: DataFrame) -> DataFrame:
 
 
 def validate_profiles(raw: DataFrame) -> DataFrame:
-    """Raw profile rows that break what the segmentation jobs rely on.
+    """Profile versions that break what the segmentation jobs rely on, as a quarantine list.
 
-    One row per (row, rule) broken: ``id, updated_at, rule, detail``. Rules:
-    ``missing_key`` (NULL id or updated_at), ``conflicting_copy`` (rows equal in id
-    and updated_at that differ elsewhere), ``missing_name``, ``padded_name``
-    (leading/trailing white space or a zero-width space), ``fullwidth_name``
-    (full-width Latin letters or digits), ``unbalanced_brackets`` in the name.
+    One row per (id, updated_at) with a problem: ``copies`` (rows that hold it) and ``problems``, sorted:
+    ``repeated``, ``no_name`` (null or only white space), ``name_padding`` (white space or a zero-width space at
+    an end), ``fullwidth_latin``, ``no_reg_code``, ``bad_reg_code`` (not 18 digits and capitals), ``no_text``
+    (no scope, introduction or products). Fails on a missing or retyped column.
     """
-    cols = [F.col(c) for c in PROFILE_COLUMNS]
-    name = F.col("company_name")
-
-    def check(cond, rule, detail=None):
-        found = F.struct(F.lit(rule).alias("rule"),
-                         (detail if detail is not None else F.lit(None)).cast("string").alias("detail"))
-        return F.when(F.coalesce(cond, F.lit(False)), found)
-
-    opened = F.length(F.regexp_replace(name, "[^(（]", ""))
-    closed = F.length(F.regexp_replace(name, "[^)）]", ""))
-    per_row = raw.select(*cols, F.array(
-        check(F.col("id").isNull() | F.col("updated_at").isNull(), "missing_key"),
-        check(name.isNull(), "missing_name"),
-        check(name.rlike(r"(?U)^\s|\s$|\u200B"), "padded_name", name),
-        check(name.rlike(r"[\uFF21-\uFF3A\uFF41-\uFF5A\uFF10-\uFF19]"), "fullwidth_name", name),
-        check(opened != closed, "unbalanced_brackets", name),
-    ).alias("checks"))
-    simple = per_row.select("id", "updated_at", F.explode(
-        F.filter("checks", lambda c: c.isNotNull())).alias("c")) \
-        .select("id", "updated_at", F.col("c.rule").alias("rule"), F.col("c.detail").alias("detail"))
-    conflicts = (raw.where(F.col("id").isNotNull() & F.col("updated_at").isNotNull())
-                 .groupBy("id", "updated_at")
-                 .agg(F.count_distinct(F.struct(*TRACKED)).alias("variants"))
-                 .where(F.col("variants") > 1)
-                 .select("id", "updated_at", F.lit("conflicting_copy").alias("rule"),
-                         F.col("variants").cast("string").alias("detail")))
-    return simple.unionByName(conflicts)
+    check_schema(raw, COMPANY_PROFILE, "company_profile")
+    versions = raw.groupBy("id", "updated_at").agg(
+        F.count(F.lit(1)).alias("copies"), F.any_value(F.struct(*TRACKED)).alias("v"))
+    name, code = F.col("v.company_name"), F.col("v.reg_code")
+    texts = [F.col("v." + c).isNull() for c in ("description", "company_intro", "products")]
+    checks = {
+        "bad_reg_code": ~code.rlike(r"\A[0-9A-Z]{18}\z"),
+        "fullwidth_latin": name.rlike(r"[\uFF10-\uFF5A]"),
+        "name_padding": name.rlike(r"(?U)\A[\s\u200B]|[\s\u200B]\z"),
+        "no_name": name.isNull() | ~name.rlike(r"(?U)\S"),
+        "no_reg_code": code.isNull(),
+        "no_text": texts[0] & texts[1] & texts[2],
+        "repeated": F.col("copies") > 1,
+    }
+    problems = F.filter(F.array(*[F.when(found, F.lit(code)) for code, found in checks.items()]), lambda x: x.isNotNull())
+    return versions.select("id", "updated_at", "copies", problems.alias("problems")).where(F.size("problems") > 0)
 
 
 # DuckDB reference SQL over the raw tables (as views named after them).

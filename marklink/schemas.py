@@ -98,9 +98,6 @@ def check_schema(df: DataFrame, expected: T.StructType, name: str = "input") ->
         stamp = (T.TimestampType, T.TimestampNTZType)
         if isinstance(want, stamp) and isinstance(got, stamp):
             continue
-        integral = (T.IntegerType, T.LongType, T.ShortType)
-        if isinstance(want, integral) and isinstance(got, integral):
-            continue
         if got != want:
             problems.append(f"{f.name} is {got.simpleString()}, expected {want.simpleString()}")
     if problems:

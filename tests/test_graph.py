@@ -99,3 +99,15 @@ def test_top_brands_and_quantiles(spark):
         rank = sum(1 for x in lengths if x <= r.length)
         assert abs(rank - r.q * len(lengths)) <= 0.01 * len(lengths) + 1
         assert r.max_length == lengths[-1]
+
+
+def test_long_chain_is_one_component(spark):
+    """Companies 1 to 300, each sharing one brand with the next."""
+    edges = spark.createDataFrame([(i, f"b{k}") for i in range(1, 301) for k in (i, i + 1)], "id long, brand string")
+    assert {r.component for r in graph.connected_components(edges).collect()} == {1}
+
+
+def test_rank_that_has_not_settled_is_an_error(spark):
+    pairs = spark.createDataFrame([("a", "b", 1), ("b", "c", 2), ("c", "d", 5)], "brand_a string, brand_b string, companies long")
+    with pytest.raises(RuntimeError):
+        graph.pagerank(pairs, max_iter=5)

@@ -75,6 +75,10 @@ def run(spark: SparkSession, name: str, tables_dir: str, out_dir: str) -> None:
     if name == "registry_to_sellers":
         registry_to_sellers(spark, tables_dir, out_dir)
         return
+    if name == "upsert_seller_brands":
+        store = os.path.join(out_dir, "company_sell_brand_log")
+        write_table(jobs.upsert_seller_brands(spark, tables_dir, store), os.path.join(out_dir, "company_sell_brand"), 50)
+        return
     table, files = OUTPUTS.get(name, (name, None))
     write_table(job_function(name)(spark, tables_dir), os.path.join(out_dir, table), files)
 

@@ -645,6 +645,13 @@ def stream_applicant_counts(spark, tables_dir):
     return sa.current_counts(spark, f"{folder}/sink")
 
 
+def upsert_seller_brands(spark, tables_dir, store=None):
+    """Bring the seller table in ``store`` up to date with the profile table; a new store by default."""
+    from marklink.plans.incremental import upsert_seller_brands as upsert
+    inp = Inputs(spark, tables_dir)
+    return upsert(inp.table("company_profile"), inp.prepared_views, store or _stream_folder(spark, "seller-store"))
+
+
 # ---------------------------------------------------------------- similarity and learning
 
 def near_duplicate_intros(spark, tables_dir):

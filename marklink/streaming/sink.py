@@ -19,9 +19,13 @@ def write_changes(changes: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch").parquet(path))
 
 
+def newest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest change per key, deletions included."""
+    newest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch")))
+    return log.withColumn("_n", newest).where(F.col("_n") == 1).drop("_n")
+
+
 def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The newest change per key, without deleted keys and without sink columns."""
-    log = spark.read.parquet(path)
-    newest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch")))
-    latest = log.withColumn("_n", newest).where(F.col("_n") == 1)
-    return latest.where(~F.col("_deleted")).drop("_n", "_deleted", "batch")
+    latest = newest_rows(spark.read.parquet(path), keys)
+    return latest.where(~F.col("_deleted")).drop("_deleted", "batch")

@@ -2,7 +2,8 @@
 
 Every job takes ``(spark, tables_dir)``, where ``tables_dir`` holds one Parquet
 table per input (``company_profile.parquet``, ``core_dictionary.parquet``, ...).
-Jobs are lazy: nothing runs until the caller writes or collects the result.
+The result itself is computed when the caller writes or collects it; building it may
+run small Spark jobs that measure or prepare the dictionaries.
 """
 
 from __future__ import annotations
@@ -69,7 +70,9 @@ class Inputs:
 
     @cached_property
     def prepared_views(self) -> PreparedLexicon:
-        return PreparedLexicon(self.views, "view")
+        """The views that the seller jobs use."""
+        return PreparedLexicon(lx.lexicon_views(
+            self.core, self.word_lists, views=sl.VIEWS, small_lists=self.small_lists), "view")
 
     def view(self, name: str) -> PreparedLexicon:
         return PreparedLexicon(self.views.where(F.col("view") == name).drop("view"))
@@ -401,13 +404,13 @@ def segment_applicant_names(spark, tables_dir):
     """Every loan order with the tokens of its applicant name (punctuation dropped).
 
     Distinct names are tokenised once and joined back to the orders through the
-    salted ``lookup_join``, so a name held by a tenth of all orders never lands in
+    ``lookup_join``, so a name held by a tenth of all orders never lands in
     one task.
     """
     inp = Inputs(spark, tables_dir)
     orders = inp.table("loan_order").select("order_id", "company")
     names = mn.segment_names(orders, "company", inp.core_lexicon)
-    return ln.lookup_join(orders, names, "company", salt_source="order_id") \
+    return ln.lookup_join(orders, names, "company") \
         .select("order_id", "company", "name_words")
 
 
@@ -493,7 +496,7 @@ def brand_owner_links(spark, tables_dir):
 
 def registry_to_sellers_views(inp: Inputs, dictionary: DataFrame) -> DataFrame:
     words = dictionary.where(F.col("brand_name").isNotNull()).select(F.col("brand_name").alias("word"))
-    return lx.lexicon_views(inp.core, inp.word_lists, brand_words=words, small_lists=inp.small_lists)
+    return lx.lexicon_views(inp.core, inp.word_lists, brand_words=words, views=sl.VIEWS, small_lists=inp.small_lists)
 
 
 def registry_to_sellers(spark, tables_dir):
@@ -525,7 +528,7 @@ def _applicant_sellers(inp: Inputs, sellers: DataFrame) -> DataFrame:
         .select("order_id", "apply_time", "amount_cents")
     per_profile = sellers.select(F.col("id").alias("profile_id"), "sell_brands")
     with_brands = ln.lookup_join(link.select("order_id", "profile_id"), per_profile, "profile_id",
-                                 how="inner", salt_source="order_id")
+                                 how="inner")
     return with_brands.join(orders, "order_id").select(
         "order_id", "profile_id", "apply_time", "amount_cents", "sell_brands")
 

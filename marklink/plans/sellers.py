@@ -33,6 +33,9 @@ from marklink.rules import DEFAULT_RULES, Rules
 
 META, PRODUCT, NAME, DESC, INTRO = -1, 0, 1, 2, 3
 
+#: The lexicon views that sellers are recognised with.
+VIEWS = ("products", "trader", "other_desc", "intro")
+
 SELLER_COLUMNS = ["id", "reg_code", "company_name", "desc_abstract", "products", "intro_abstract",
                   "sell_brands", "sell_brands_in_product", "sell_brands_in_intro", "sell_brands_in_desc"]
 

@@ -15,7 +15,9 @@ from marklink.llm.columns import let
 
 BUCKETS = 1 << 16
 #: Documents with a lower mean log-likelihood ratio read unlike trusted text.
-LEAST_LIKENESS = -0.25
+LEAST_LIKENESS = -0.1
+#: Occurrences added to each bucket's found and expected number, so that rare words tell little.
+PRIOR = 20
 #: Trusted documents that are used, those with the smallest hashes of their ids.
 TRUSTED_DOCUMENTS = 20_000
 
@@ -51,8 +53,9 @@ def _words_in_repeats(ordered: Column) -> Column:
 
 
 def likeness_ratios(documents: DataFrame, trusted: DataFrame) -> DataFrame:
-    """One row with ``ratios``: for each bucket, the log of its share in trusted text over its share in all text.
+    """One row with ``ratios``: for each bucket, the log of its count in trusted text over the count expected there.
 
+    The expected count follows from the bucket's share in all text.
     ``documents`` holds ``doc_id, text``; ``trusted`` holds the ``doc_id`` of trusted
     documents. Without any trusted text all ratios are 0.
     """
@@ -67,8 +70,8 @@ def likeness_ratios(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     filled = every.join(counts, "bucket", "left").na.fill(0)
     table = filled.agg(F.sort_array(F.collect_list(F.struct("bucket", "good", "seen"))).alias("b"),
                        F.sum("good").alias("good"), F.sum("seen").alias("seen"))
-    ratio = lambda x: F.when(F.col("good") == 0, F.lit(0.0)).otherwise(
-        F.log((x.good + 1) / (F.col("good") + BUCKETS)) - F.log((x.seen + 1) / (F.col("seen") + BUCKETS)))
+    expected = lambda x: x.seen * F.col("good") / F.greatest("seen", F.lit(1))
+    ratio = lambda x: F.log((x.good + PRIOR) / (expected(x) + PRIOR))
     return table.select(F.transform("b", ratio).alias("ratios"))
 
 

@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marklink.session import checkpoint_dir
+
 #: Labelled findings that a forest is trained on, and the number of words in its dictionary.
 TRAINING_ROWS, DICTIONARY_WORDS = 20_000, 5_000
 
@@ -78,8 +80,9 @@ def train(findings: DataFrame, dictionary: DataFrame, rows: int = TRAINING_ROWS)
     """
     labelled = findings.where("is_secret is not null and value is not null") \
         .orderBy(F.xxhash64("value", "before"), "value", "before").limit(rows)
-    described = describe(labelled, dictionary).withColumn("label", F.col("is_secret").cast("double")).repartition(4, "value")
-    return RandomForestClassifier(numTrees=30, maxDepth=6, seed=5).fit(described.select("features", "label"))
+    checkpoint_dir(findings.sparkSession)
+    described = describe(labelled, dictionary).select("features", F.col("is_secret").cast("double").alias("label"))
+    return RandomForestClassifier(numTrees=30, maxDepth=6, seed=5).fit(described.checkpoint())  # read several times
 
 
 def scan_secrets(documents: DataFrame, model: RandomForestClassificationModel, dictionary: DataFrame,

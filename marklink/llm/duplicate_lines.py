@@ -81,14 +81,15 @@ def _rarest(documents: DataFrame, ranks: DataFrame, percent: int) -> DataFrame:
     """``doc_id, line_no, again, token, i, n`` for each of a line's rarest tokens that another line has there, too.
 
     ``i`` is the token's place from 1 and ``n`` the number of tokens. ``again`` is true for lines whose tokens
-    equal those of an earlier line; they have one row.
+    equal those of an earlier line; they have one row. A repeated document's lines share their places and are
+    earlier than none of each other.
     """
     n = F.size("tokens")
     rarest = F.slice("tokens", F.lit(1), (n - F.ceil(n * percent / 100) + 1).cast("int"))
     equal = Window.partitionBy("key", "check").orderBy("doc_id", "line_no")
     lines = _tokens(_lines(documents), ranks).select(
         "doc_id", "line_no", n.alias("n"), rarest.alias("rarest"), F.xxhash64("tokens").alias("key"),
-        F.hash("tokens").alias("check")).withColumn("again", F.row_number().over(equal) > 1)
+        F.hash("tokens").alias("check")).withColumn("again", F.rank().over(equal) > 1)
     own = F.array(F.xxhash64("doc_id", "line_no"))
     each = lines.select("doc_id", "line_no", "again", "n", F.posexplode_outer(
         F.when(F.col("again"), own).otherwise(F.col("rarest"))).alias("i", "token"))

@@ -25,3 +25,10 @@ def test_marked_lines_equal_all_comparisons(spark):
     left = remove_similar_lines(docs)
     assert left.dtypes == docs.dtypes
     assert {r.doc_id: r.text for r in left.collect()} | {2: "\nother", 3: None, 4: "", 6: ""} == {r.doc_id: r.text for r in left.collect()}
+
+
+def test_a_repeated_row_keeps_its_text(spark):
+    text = "one line of six plain words\nanother line\nanother line"
+    docs = spark.createDataFrame([(1, text), (1, text), (2, "another line\nand more")], "doc_id long, text string")
+    left = sorted((r.doc_id, r.text) for r in remove_similar_lines(docs).collect())
+    assert left == [(1, "one line of six plain words\nanother line")] * 2 + [(2, "and more")]

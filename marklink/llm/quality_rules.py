@@ -12,14 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marklink.llm.columns import let
+from marklink.llm.joins import sized
 
-BUCKETS = 1 << 16
+#: Fewest buckets, and bytes of text for each bucket of a larger corpus.
+BUCKETS, BUCKET_BYTES = 1 << 16, 4096
+#: Buckets that are gathered in one row on the way to the whole table.
+CHUNK = 1 << 12
 #: Documents with a lower mean log-likelihood ratio read unlike trusted text.
 LEAST_LIKENESS = -0.1
 #: Occurrences added to each bucket's found and expected number, so that rare words tell little.
 PRIOR = 20
-#: Trusted documents that are used, those with the smallest hashes of their ids.
-TRUSTED_DOCUMENTS = 20_000
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -30,11 +32,16 @@ def _word_hashes(text: Column) -> Column:
                        lambda w: F.xxhash64(w))
 
 
-def _features(hashes: Column) -> Column:
+def bucket_count(n_bytes: int) -> int:
+    """Buckets for a corpus of ``n_bytes``: a power of two that grows with it, so that a bucket's load doesn't."""
+    return max(BUCKETS, 1 << (n_bytes // BUCKET_BYTES).bit_length())
+
+
+def _features(hashes: Column, buckets: int) -> Column:
     """Buckets of all words and of all pairs of neighbours."""
     pairs = F.transform(F.slice(hashes, 2, F.greatest(F.size(hashes) - 1, F.lit(0))),
-                        lambda h, i: F.pmod(F.xxhash64(F.get(hashes, i), h), F.lit(BUCKETS)).cast("int"))
-    return F.concat(F.transform(hashes, lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int")), pairs)
+                        lambda h, i: F.pmod(F.xxhash64(F.get(hashes, i), h), F.lit(buckets)).cast("int"))
+    return F.concat(F.transform(hashes, lambda h: F.pmod(h, F.lit(buckets)).cast("int")), pairs)
 
 
 def _in_order(trigrams: Column) -> Column:
@@ -52,27 +59,30 @@ def _words_in_repeats(ordered: Column) -> Column:
         (done.n + F.least(F.lit(3), i - done.last)).alias("n"), i.alias("last")), lambda done: done.n)
 
 
-def likeness_ratios(documents: DataFrame, trusted: DataFrame) -> DataFrame:
+def likeness_ratios(documents: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """One row with ``ratios``: for each bucket, the log of its count in trusted text over the count expected there.
 
     The expected count follows from the bucket's share in all text.
     ``documents`` holds ``doc_id, text``; ``trusted`` holds the ``doc_id`` of trusted
-    documents. Without any trusted text all ratios are 0.
+    documents, which all count. Without any trusted text all ratios are 0.
+    ``buckets`` is a power of two, at least ``CHUNK``.
     """
-    chosen = trusted.where("doc_id is not null").select("doc_id").distinct() \
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS).withColumn("trusted", F.lit(1))
-    hashed = documents.select("doc_id", _word_hashes(F.col("text")).alias("hashes"))
-    counts = hashed.join(F.broadcast(chosen), "doc_id", "left") \
-        .select("trusted", F.explode_outer(_features(F.col("hashes"))).alias("bucket")) \
+    chosen = sized(trusted.where("doc_id is not null").select("doc_id").distinct().withColumn("trusted", F.lit(1)))
+    features = let(_word_hashes(F.col("text")), lambda hashes: _features(hashes, buckets))
+    counts = documents.select("doc_id", "text").join(chosen, "doc_id", "left") \
+        .select("trusted", F.explode_outer(features).alias("bucket")) \
         .where("bucket is not null") \
-        .groupBy("bucket").agg(F.count("trusted").alias("good"), F.count(F.lit(1)).alias("seen"))
-    every = documents.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
-    filled = every.join(counts, "bucket", "left").na.fill(0)
-    table = filled.agg(F.sort_array(F.collect_list(F.struct("bucket", "good", "seen"))).alias("b"),
-                       F.sum("good").alias("good"), F.sum("seen").alias("seen"))
-    expected = lambda x: x.seen * F.col("good") / F.greatest("seen", F.lit(1))
-    ratio = lambda x: F.log((x.good + PRIOR) / (expected(x) + PRIOR))
-    return table.select(F.transform("b", ratio).alias("ratios"))
+        .groupBy("bucket").agg(F.count("trusted").alias("good"), F.count(F.lit(1)).alias("seen")).checkpoint()
+    total = counts.agg(F.coalesce(F.sum("good"), F.lit(0)).alias("good"), F.coalesce(F.sum("seen"), F.lit(0)).alias("seen")).first()
+    expected = F.col("seen") * total.good / max(total.seen, 1)
+    ratio = F.log((F.col("good") + PRIOR) / (expected + PRIOR)).cast("float")
+    every = documents.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
+    chunks = every.join(counts, "bucket", "left").na.fill(0) \
+        .groupBy(F.floor(F.col("bucket") / CHUNK).alias("chunk")) \
+        .agg(F.sort_array(F.collect_list(F.struct("bucket", ratio.alias("ratio")))).alias("b")) \
+        .select("chunk", F.col("b.ratio").alias("ratios"))
+    return chunks.agg(F.sort_array(F.collect_list(F.struct("chunk", "ratios"))).alias("c")) \
+        .select(F.flatten("c.ratios").alias("ratios"))
 
 
 def quality_rules(documents: DataFrame, trusted: DataFrame, least_likeness: float = LEAST_LIKENESS) -> DataFrame:
@@ -82,16 +92,18 @@ def quality_rules(documents: DataFrame, trusted: DataFrame, least_likeness: floa
     ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, likeness, kept``.
     ``base_failed`` is true for fewer than 50 words or if over half of the words lie in repeated
     three-word windows; ``kept`` is false then, or if ``likeness`` is below ``least_likeness``.
-    A null or empty text has no words and fails.
+    A null or empty text has no words and fails. Every task holds the table of ratios, at most a 500th of
+    the text's size beyond 256 KB.
     """
-    ratios = likeness_ratios(documents, trusted)
+    buckets = bucket_count(documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    ratios = likeness_ratios(documents, trusted, buckets)
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
 
     def measured(hashes):
         trigrams = F.transform(F.slice(hashes, 3, F.greatest(F.size(hashes) - 2, F.lit(0))),
                                lambda h, i: F.xxhash64(F.get(hashes, i), F.get(hashes, i + 1), h))
-        total = F.aggregate(_features(hashes), F.lit(0.0), lambda done, b: done + F.get(F.col("ratios"), b))
+        total = F.aggregate(_features(hashes, buckets), F.lit(0.0), lambda done, b: done + F.get(F.col("ratios"), b))
         return F.struct(F.size(hashes).cast("long").alias("n_words"), trigrams.alias("trigrams"), total.alias("total"))
 
     counted = documents.select("doc_id", "text").withColumn("ratios", ratios.scalar()).select(

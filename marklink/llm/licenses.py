@@ -118,7 +118,7 @@ class NoticeIndex:
                 text = w.hash[w.row[row]:w.row[row + 1]]
                 hits, done = [], {}
                 for notice, shift in sorted(near.get(row, ())):
-                    if shift - done.get(notice, -BAND - 1) <= BAND // 2:
+                    if notice in done and shift - done[notice] <= BAND // 2:
                         continue  # within the band that was just aligned
                     done[notice] = shift
                     name, own = self.notices[notice]

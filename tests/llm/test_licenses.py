@@ -1,4 +1,6 @@
-from marklink.llm.licenses import find_licenses
+import pyarrow as pa
+
+from marklink.llm.licenses import NOTICES, NoticeIndex, find_licenses
 
 
 def test_notices_with_small_changes(spark):
@@ -10,3 +12,9 @@ def test_notices_with_small_changes(spark):
     found = {r.doc_id: [(x.license, x.start, x.end) for x in r.licenses] for r in find_licenses(docs).collect()}
     assert found == {1: [("Apache-2.0", 2, 10)], 2: [], 3: [], 4: [("MIT", 0, 5), ("GPL-3.0", 7, 19)], 5: [],
                      6: [("CC-BY-NC-4.0", 0, 7), ("CC-BY-NC-4.0", 7, 14)], 7: [("Apache-2.0", 0, 22)]}
+
+
+def test_a_text_may_start_within_a_notice():
+    cut = NOTICES["GPL-3.0"][1].split(" ", 5)[-1]
+    found, = NoticeIndex(NOTICES).scan(pa.array([cut]), 0.8)
+    assert [(x["license"], x["start"]) for x in found] == [("GPL-3.0", 0)]

@@ -1,12 +1,17 @@
-"""Find license notices in documents, whole or with small changes.
+"""Find license notices and whole license texts in documents, also with small changes.
 
 Winnowed fingerprints of the notices form an inverted index. A document that
 shares fingerprints with a notice is aligned with it word by word within a band
 around the shared place, which gives the part of the notice found and where it lies.
+License texts are long, so they are compared only with parts of a document that
+share a good part of their fingerprints, by runs of equal words.
 """
 
 from __future__ import annotations
 
+from difflib import SequenceMatcher
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +32,15 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 2",
         "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
         "the Free Software Foundation; either version 2 of the License, or (at your option) any later version"],
+    "LGPL-2.1": [
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published "
+        "by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version"],
+    "LGPL-3.0": [
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published "
+        "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"],
+    "AGPL-3.0": [
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published "
+        "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"],
     "MIT": [
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -45,6 +59,8 @@ NOTICES = {
 GRAM, WINNOW = 3, 2
 BAND = 6
 LEAST_COVERAGE = 0.8
+#: Share of a license text's fingerprints that is left where every fifth word has changed, with some room.
+SHARED = 0.25
 ALPHANUMERIC = byte_class((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
 
@@ -85,10 +101,55 @@ def align(notice: np.ndarray, text: np.ndarray, shift: int) -> tuple[int, int, i
     return best[1], best[2], best[3] + 1
 
 
+def license_texts() -> dict[str, str]:
+    """The whole texts of common licenses, by SPDX identifier."""
+    return {p.stem: p.read_text("utf-8") for p in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
+
+
+class TextIndex:
+    """Words and fingerprints of whole license texts."""
+
+    def __init__(self, texts: dict[str, str]):
+        self.texts: list[tuple[str, np.ndarray, np.ndarray]] = []
+        for name, text in texts.items():
+            data = np.frombuffer(text.encode(), np.uint8)
+            w = words(data, np.array([0, len(data)]), ALPHANUMERIC, lower=True)
+            self.texts.append((name, w.hash, np.unique(winnow(w)[0])))
+        self.known = np.unique(np.concatenate([np.empty(0, np.uint64), *(t[2] for t in self.texts)]))
+        self.fewest = SHARED * min((len(t[2]) for t in self.texts), default=np.inf)
+
+    def find(self, text: np.ndarray, prints: np.ndarray, at: np.ndarray, least: float) -> list[tuple[int, int, int, int, str]]:
+        """Licenses in one text, given its known fingerprints: matched words, words of the license, start, end, name."""
+        out = []
+        if len(prints) < self.fewest:
+            return out
+        for name, own, known in self.texts:
+            places = at[np.isin(prints, known)]
+            room = int(len(own) / least) + 1
+            while len(places) >= SHARED * len(known):
+                inside = np.searchsorted(places, places + room) - np.arange(len(places))
+                best = int(inside.argmax())
+                if inside[best] < SHARED * len(known):
+                    break
+                first = int(places[best])
+                begin, end = max(0, first - room // 4), first + room + room // 4  # chance hits may have moved the window
+                runs = SequenceMatcher(None, text[begin:end].tolist(), own.tolist(), False).get_matching_blocks()
+                n = sum(x.size for x in runs)
+                if n >= least * len(own):
+                    long = [x for x in runs if x.size >= GRAM]
+                    start, end = begin + long[0].a, begin + long[-1].a + long[-1].size
+                    out.append((n, len(own), start, end, name))
+                    places = places[(places < min(start, first)) | (places >= end)]
+                else:
+                    places = places[(places < first) | (places >= first + room // 2)]
+        return out
+
+
 class NoticeIndex:
-    """Fingerprints of notices, each with the notice and the place in it."""
+    """Fingerprints of notices, each with the notice and the place in it, and whole license texts beside them."""
 
-    def __init__(self, notices: dict[str, list[str]]):
+    def __init__(self, notices: dict[str, list[str]], texts: dict[str, str] | None = None):
+        self.texts = TextIndex(texts or {})
         self.notices: list[tuple[str, np.ndarray]] = []
         self.places: dict[int, list[tuple[int, int]]] = {}
         for name, texts in notices.items():
@@ -103,11 +164,13 @@ class NoticeIndex:
         self.maybe[self.known >> np.uint64(48)] = True
 
     def scan(self, column: pa.Array, least: float) -> list[list[dict]]:
-        """For each text, the notices found: license, coverage and word range; of overlapping ones the best."""
+        """For each text, the notices and licenses found, with coverage and word range; of overlapping ones the best."""
         out = []
         for data, offsets in chunks(column):
             w = words(data, offsets, ALPHANUMERIC, lower=True)
             found, first = winnow(w)
+            whole = np.flatnonzero(np.isin(found, self.texts.known))
+            edges = np.searchsorted(first[whole], w.row)
             kept = np.flatnonzero(self.maybe[found >> np.uint64(48)])
             kept = kept[np.isin(found[kept], self.known)]
             near: dict[int, set[tuple[int, int]]] = {}
@@ -124,9 +187,12 @@ class NoticeIndex:
                     name, own = self.notices[notice]
                     n, start, end = align(own, text, shift)
                     if n >= least * len(own):
-                        hits.append((n / len(own), n, -start, end, name))
+                        hits.append((2 * n - len(own), n / len(own), -start, end, name))
+                mine = whole[edges[row]:edges[row + 1]]
+                for n, size, start, end, name in self.texts.find(text, found[mine], first[mine] - w.row[row], least):
+                    hits.append((2 * n - size, n / size, -start, end, name))
                 chosen: list[dict] = []
-                for coverage, _, start, end, name in sorted(hits, reverse=True):
+                for _, coverage, start, end, name in sorted(hits, reverse=True):
                     if all(end <= c["start"] or -start >= c["end"] for c in chosen):
                         chosen.append({"license": name, "coverage": coverage, "start": -start, "end": end})
                 out.append(sorted(chosen, key=lambda c: c["start"]))
@@ -135,14 +201,14 @@ class NoticeIndex:
 
 def find_licenses(documents: DataFrame, notices: dict[str, list[str]] | None = None,
                   least_coverage: float = LEAST_COVERAGE) -> DataFrame:
-    """License notices in every document row.
+    """License notices and license texts in every document row.
 
     ``documents`` holds ``doc_id, text``; other columns are ignored. ``notices`` maps licenses to their customary
-    texts. Returns ``doc_id, licenses``: an array of ``license, coverage`` (share of the notice's words found) and
+    texts; without it, those of ``NOTICES`` and the whole texts of common licenses are sought. Returns ``doc_id, licenses``: an array of ``license, coverage`` (share of the notice's words found) and
     ``start, end`` (words of the document, counted from 0, end exclusive), by place; it is empty for a null or
-    empty text. Of overlapping notices the best covered one stays, then the longest.
+    empty text. Of overlapping ones that with the most words found, less those missing, stays.
     """
-    index = NoticeIndex(notices or NOTICES)
+    index = NoticeIndex(notices) if notices else NoticeIndex(NOTICES, license_texts())
 
     @F.arrow_udf("array<struct<license:string,coverage:double,start:bigint,end:bigint>>")
     def scan(text: pa.Array) -> pa.Array:

@@ -1,6 +1,6 @@
 import pyarrow as pa
 
-from marklink.llm.licenses import NOTICES, NoticeIndex, find_licenses
+from marklink.llm.licenses import NOTICES, NoticeIndex, find_licenses, license_texts
 
 
 def test_notices_with_small_changes(spark):
@@ -18,3 +18,19 @@ def test_a_text_may_start_within_a_notice():
     cut = NOTICES["GPL-3.0"][1].split(" ", 5)[-1]
     found, = NoticeIndex(NOTICES).scan(pa.array([cut]), 0.8)
     assert [(x["license"], x["start"]) for x in found] == [("GPL-3.0", 0)]
+
+
+def test_whole_texts_are_found_under_their_own_names():
+    texts = license_texts()
+    changed = {name: " ".join("other" if k % 12 == 5 else x for k, x in enumerate(t.split())) for name, t in texts.items()}
+    index = NoticeIndex(NOTICES, texts)
+    for kind in (texts, changed):
+        found = index.scan(pa.array([f"Some code.\n{t}\nMore code." for t in kind.values()]), 0.8)
+        assert [[x["license"] for x in f] for f in found] == [[name] for name in kind]
+    twice, = index.scan(pa.array([texts["MIT"] + " and " + texts["MIT"] + texts["ISC"]]), 0.8)
+    assert [x["license"] for x in twice] == ["MIT", "MIT", "ISC"] and all(x["coverage"] == 1 for x in twice)
+
+
+def test_notices_of_the_lesser_license_have_its_name():
+    found = NoticeIndex(NOTICES).scan(pa.array([NOTICES["LGPL-2.1"][0], NOTICES["AGPL-3.0"][0]]), 0.8)
+    assert [[x["license"] for x in f] for f in found] == [["LGPL-2.1"], ["AGPL-3.0"]]

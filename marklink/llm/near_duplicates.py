@@ -45,7 +45,9 @@ def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
     return out
 
 
-def _banded(size: int):
+def _banded(size: int, percent: int):
+    registers = setsketch.band_size(percent / 100)
+
     @F.arrow_udf("struct<n:bigint,low:bigint,high:bigint,bands:array<bigint>>")
     def banded(text: pa.Array) -> pa.Array:
         n, low, high, keys = [], [], [], [np.empty(0, np.int64)]
@@ -54,7 +56,7 @@ def _banded(size: int):
                 n.append(len(s))
                 low.append(int(s.sum(dtype=np.uint64).astype(np.int64)))
                 high.append(int((s * (s >> np.uint64(7) | np.uint64(1))).sum(dtype=np.uint64).astype(np.int64)))
-                keys.append(setsketch.bands(setsketch.sketch(s)[None])[0])
+                keys.append(setsketch.bands(setsketch.sketch(s)[None], registers)[0])
         ends = np.arange(len(n) + 1, dtype=np.int32) * setsketch.BANDS
         return pa.StructArray.from_arrays(
             [pa.array(n, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()),
@@ -126,7 +128,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     checkpoint_dir(documents.sparkSession)
     docs = documents.select("doc_id", "text")
     key = ["n", "low", "high"]
-    sketches = docs.select("doc_id", _banded(size)("text").alias("s")).select("doc_id", "s.*").checkpoint()
+    sketches = docs.select("doc_id", _banded(size, percent)("text").alias("s")).select("doc_id", "s.*").checkpoint()
     classes = sketches.where("n > 0").groupBy(*key).agg(F.min("doc_id").alias("first")).where("first is not null")
 
     nodes = sketches.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")

@@ -13,14 +13,16 @@ import numpy as np
 REGISTERS = 256
 BASE = 1.001
 RATE = 20.0
-#: Registers in a band, and bands in a sketch. Sets of similarity 0.85 share no band once in about 100,000.
-BAND_SIZE, BANDS = 10, 64
+#: Bands in a sketch, and the least chance that two sets of the wanted similarity agree in any one of them.
+BANDS, AGREE = 64, 0.2
+#: Most registers in a band: longer bands share too many registers with each other to be independent chances.
+BAND_REGISTERS = 12
 
 _random = np.random.Generator(np.random.PCG64(7))
 _XOR = _random.integers(0, 2**32, REGISTERS, dtype=np.uint32)
 _FACTOR = _random.integers(0, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_BAND = np.array([_random.permutation(REGISTERS)[:BAND_SIZE] for _ in range(BANDS)])
-_BAND_FACTOR = _random.integers(1, 2**63, (BANDS, BAND_SIZE), dtype=np.uint64) | np.uint64(1)
+_BAND = np.array([_random.permutation(REGISTERS)[:BAND_REGISTERS] for _ in range(BANDS)])
+_BAND_FACTOR = _random.integers(1, 2**63, (BANDS, BAND_REGISTERS), dtype=np.uint64) | np.uint64(1)
 
 
 def sketch(elements: np.ndarray) -> np.ndarray:
@@ -42,9 +44,14 @@ def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum(a, b)
 
 
-def bands(sketches: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band of each sketch (rows); keys of different bands differ."""
-    keys = (sketches[:, _BAND].astype(np.uint64) * _BAND_FACTOR).sum(axis=2, dtype=np.uint64)
+def band_size(similarity: float) -> int:
+    """Registers in a band, as many as let sets of this similarity still meet almost surely in one of the bands."""
+    return BAND_REGISTERS if similarity >= 1 else min(BAND_REGISTERS, max(1, int(np.log(AGREE) / np.log(max(similarity, 0.01)))))
+
+
+def bands(sketches: np.ndarray, size: int) -> np.ndarray:
+    """One 64-bit key for each band of ``size`` registers of each sketch (rows); keys of different bands differ."""
+    keys = (sketches[:, _BAND[:, :size]].astype(np.uint64) * _BAND_FACTOR[:, :size]).sum(axis=2, dtype=np.uint64)
     keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     return (keys ^ (keys >> np.uint64(30))).view(np.int64)
 

@@ -1,6 +1,7 @@
 import itertools
 
 import numpy as np
+import pytest
 
 from marklink.llm import setsketch
 from marklink.llm.near_duplicates import near_duplicates
@@ -33,3 +34,15 @@ def test_sketches_merge_and_estimate_similarity():
     size = np.array([3000.0])
     assert setsketch.at_least(one, 3000, other, size, 0.35)[0]
     assert not setsketch.at_least(one, 3000, other, size, 0.65)[0]
+
+
+@pytest.mark.parametrize("percent", [50, 70, 80, 85, 95])
+def test_similar_sets_share_a_band(percent):
+    pick = np.random.default_rng(percent)
+    lost = 0
+    for _ in range(20):
+        a = pick.integers(0, 2**16, (1000, setsketch.REGISTERS), dtype=np.uint16)
+        b = np.where(pick.random(a.shape) < percent / 100, a, a ^ np.uint16(1))
+        size = setsketch.band_size(percent / 100)
+        lost += int((setsketch.bands(a, size) != setsketch.bands(b, size)).all(axis=1).sum())
+    assert lost <= 5  # of 20,000

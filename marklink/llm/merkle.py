@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marklink.session import checkpoint_dir
+from marklink.llm.joins import stored
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 #: Siblings in a run, all of which their parent is hashed from.
@@ -43,9 +43,8 @@ def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     Rows are sorted over all tasks at once. A table of the first row of each group in each task turns their places
     there into places in the group, so no task needs to hold a whole group.
     """
-    checkpoint_dir(rows.sparkSession)
-    at = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order) \
-        .withColumn("_at", F.monotonically_increasing_id()).withColumn("_task", F.shiftright("_at", 33)).checkpoint()
+    at = stored(rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+                .withColumn("_at", F.monotonically_increasing_id()).withColumn("_task", F.shiftright("_at", 33)))
     runs = at.groupBy(F.col(group).alias("_group"), F.col("_task").alias("_run")).agg(
         F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     whole = Window.partitionBy("_group")
@@ -79,8 +78,8 @@ def _levels(nodes: DataFrame, fan_out: int) -> tuple[list[DataFrame], DataFrame]
     while True:
         roots.append(nodes.where("n = 1").select("part", F.lit(len(levels)).alias("depth"), "digest"))
         if levels and size <= 1:
-            return levels, reduce(DataFrame.unionAll, roots).checkpoint()
-        levels.append(_with_siblings(nodes if not levels else nodes.where("n > 1"), fan_out).checkpoint())
+            return levels, stored(reduce(DataFrame.unionAll, roots))
+        levels.append(stored(_with_siblings(nodes if not levels else nodes.where("n > 1"), fan_out)))
         nodes = levels[-1].where((F.col("n") > 1) & (F.col("i") % fan_out == 0)).select(
             "part", F.floor(F.col("i") / fan_out).alias("i"), F.ceil(F.col("n") / fan_out).alias("n"),
             digest("digest", "after").alias("digest"))
@@ -99,7 +98,9 @@ def _above(levels: list[DataFrame], roots: DataFrame, fan_out: int) -> DataFrame
             .select("part", F.lit(0).cast("bigint").alias("i"), *down)
         above = here if above is None else above.unionByName(here)
         if depth > 1:
-            above = _climb(levels[depth - 1].select("part", "i", "n", "before", "after"), above, fan_out).select("part", "i", *down)
+            # Written at each level: one plan of all joins would take the longer to prepare the deeper the trees are.
+            own = levels[depth - 1].select("part", "i", "n", "before", "after")
+            above = stored(_climb(own, above, fan_out).select("part", "i", *down))
     return above
 
 
@@ -133,8 +134,7 @@ def manifest(documents: DataFrame, group: str = "source", fields: tuple[str, ...
     as well, even one node alone. A document that is alone in its group is the group's root. Null and empty
     texts differ. An empty table gives an empty manifest.
     """
-    checkpoint_dir(documents.sparkSession)
-    leaves = documents.select("doc_id", F.col(group).alias("part"), leaf_digest(fields).alias("digest")).checkpoint()
+    leaves = stored(documents.select("doc_id", F.col(group).alias("part"), leaf_digest(fields).alias("digest")))
     levels, subroots = _levels(numbered(leaves, "part", ["doc_id", "digest"]), fan_out)
 
     groups = subroots.select(F.lit(0).alias("all"), F.col("part").alias("name"), "depth", "digest")
@@ -142,7 +142,7 @@ def manifest(documents: DataFrame, group: str = "source", fields: tuple[str, ...
     root = root.select("part", "depth", F.array().cast(STEPS).alias("steps"), F.col("digest").alias("root"))
     named = _climb(tops[0].withColumnRenamed("depth", "height"), _above(tops, root, fan_out), fan_out).select(
         F.col("name").alias("part"), F.col("height").alias("depth"), "steps", F.col("digest").alias("subroot"), "root")
-    return Manifest(levels[0], _above(levels, named.checkpoint(), fan_out), fields, fan_out)
+    return Manifest(levels[0], _above(levels, stored(named), fan_out), fields, fan_out)
 
 
 def proofs(m: Manifest) -> DataFrame:

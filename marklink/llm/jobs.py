@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marklink.llm import compression_quality as compression
 from marklink.llm import decontaminate
 from marklink.llm import duplicate_lines as lines
-from marklink.llm import licenses
+from marklink.llm import jaccard_join, licenses
 from marklink.llm import near_duplicates as near
 from marklink.llm import packing
 from marklink.llm import personal_data as personal
@@ -91,3 +91,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents connected by shared five-word shingles, without missing a similar pair."""
+    return jaccard_join.jaccard_groups(table(spark, tables_dir, "documents"), size=5, percent=80)

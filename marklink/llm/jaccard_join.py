@@ -1,6 +1,6 @@
 """An exact similarity join of documents by their word shingles, over a matrix of tokens and groups.
 
-Documents that resemble each other are first put in one group around a leader, where the full sets confirm it.
+Documents that share a sketch key are first compared with the leaders among them; those that full sets connect form a group.
 A group then stands for all its members: the matrix holds the union of their rarest tokens. Two similar sets must share
 several of those, so the overlap of a document with a group's union bounds what it can share with
 any member. Only groups that reach the bound are opened, and their members compared on full sets.
@@ -26,8 +26,8 @@ BLOCK_DOCS, BLOCK_SHINGLES = 1000, 4_000_000
 KEYS, KEY_REGISTERS = 8, 3
 #: Tokens that a document and a group must share before the group is opened (fewer for very short documents).
 OVERLAP = 4
-#: Frequent tokens that are told apart from rare ones, at most.
-FREQUENT_TOKENS = 1 << 20
+#: Frequent tokens that are told apart from rare ones, at most; all others count as equally rare.
+FREQUENT_TOKENS = 1 << 21
 
 
 def _described(size: int):
@@ -46,11 +46,11 @@ def _described(size: int):
     return described.asNondeterministic()
 
 
-def frequent_tokens(documents: DataFrame, size: int, shingles: int) -> tuple[np.ndarray, np.ndarray]:
+def frequent_tokens(documents: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Tokens that occur in many documents, sorted, and how many digits their (binary) numbers of documents have.
 
     All documents are counted. A token is only added up where it occurs twice or more among some millions, which
-    frequent ones do; the least number that counts as frequent grows with ``shingles``, so the table stays bounded.
+    frequent ones do. What counts as frequent follows from the counts, so that ``FREQUENT_TOKENS`` hold the table.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted(sets):
@@ -69,9 +69,15 @@ def frequent_tokens(documents: DataFrame, size: int, shingles: int) -> tuple[np.
         if held:
             yield counted(held)
 
-    least = max(16, shingles // FREQUENT_TOKENS + 1)
-    found = documents.select("text").mapInArrow(count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n")) \
-        .where(F.col("n") >= least).toArrow()
+    counts = stored(documents.select("text").mapInArrow(count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n")))
+    steps = counts.groupBy(F.floor(4 * F.log2("n")).alias("step")).count().orderBy(F.desc("step")).collect()
+    total, least = 0, 0
+    for row in steps:
+        total += row["count"]
+        if total > FREQUENT_TOKENS:
+            least = row["step"] + 1
+            break
+    found = counts.where(F.floor(4 * F.log2("n")) >= least).toArrow()
     token = found["token"].to_numpy().view(np.uint64)
     order = np.argsort(token)
     return token[order], np.log2(found["n"].to_numpy()[order]).astype(np.uint64) + np.uint64(1)
@@ -112,6 +118,26 @@ def _similar(member_sets: list[np.ndarray], percent: int):
     return similar
 
 
+def _gather(size: int, percent: int):
+    """Links that connect similar documents of one block, each found from a leader that none before was similar to."""
+    def gather(block: pa.Table) -> pa.Table:
+        a, b = [], []
+        if block.num_rows > 1:
+            block = block.sort_by([("asks", "ascending"), ("doc_id", "ascending")])
+            with np.errstate(over="ignore"):
+                sets = shingle_sets(block["text"].combine_chunks(), size)
+            ids, similar, free = block["doc_id"].to_numpy(), _similar(sets, percent), np.ones(len(sets), bool)
+            for k, s in enumerate(sets):
+                if free[k]:
+                    found = similar(s)
+                    free[found] = False
+                    a += [ids[k]] * len(found)
+                    b += list(ids[found])
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return gather
+
+
 def _compare(size: int, percent: int):
     """Links from the documents that ask to the members of a group, as few as connect what is similar."""
     def compare(block: pa.Table) -> pa.Table:
@@ -139,7 +165,7 @@ def _parts(rows: DataFrame, key: str) -> DataFrame:
         F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n") / BLOCK_SHINGLES, F.lit(1))).cast("int").alias("parts"))
 
 
-def _links(docs: DataFrame, members: DataFrame, asking: DataFrame, size: int, percent: int) -> DataFrame:
+def _links(docs: DataFrame, members: DataFrame, asking: DataFrame, compare) -> DataFrame:
     """Compare the documents that ask (``doc_id, lead, n, group``) with the members of the group that they name.
 
     Both sides are split into parts of bounded size, and each part of one meets each part of the other.
@@ -155,7 +181,7 @@ def _links(docs: DataFrame, members: DataFrame, asking: DataFrame, size: int, pe
 
     rows = dealt(members, "members", "asking", False).unionByName(dealt(asking, "asking", "members", True))
     return docs.join(sized(rows), "doc_id").groupBy("group", "members", "asking") \
-        .applyInArrow(_compare(size, percent), "a bigint, b bigint")
+        .applyInArrow(compare, "a bigint, b bigint")
 
 
 def _groups(sets: DataFrame) -> DataFrame:
@@ -183,13 +209,13 @@ def jaccard_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
 
     grouped = stored(_groups(sets))
     lead = grouped.groupBy("group").agg(F.min_by(F.struct("doc_id", "n"), "doc_id").alias("s")).select("s.*", "group")
-    follow = stored(_links(docs, lead.withColumn("lead", F.col("doc_id")), grouped.withColumn("lead", F.col("doc_id")), size, percent)
-                    .where("a <> b").distinct())
+    near = stored(_links(docs, lead.withColumn("lead", F.col("doc_id")), grouped.withColumn("lead", F.col("doc_id")),
+                         _gather(size, percent)).where("a <> b"))
     placed = stored(sets.groupBy("doc_id").agg(F.max("n").alias("n")).join(
-        follow.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("lead")), "doc_id", "left")
+        component_labels(near).select(F.col("node").alias("doc_id"), F.col("component").alias("lead")), "doc_id", "left")
         .withColumn("lead", F.coalesce("lead", "doc_id")))
 
-    frequent = frequent_tokens(docs, size, sets.agg(F.sum("n")).first()[0] or 0)
+    frequent = frequent_tokens(docs, size)
     tokens = docs.select("doc_id", _rarest(size, percent, *frequent)("text").alias("tokens")).join(placed, "doc_id") \
         .select("doc_id", "lead", "n", F.explode("tokens").alias("token"))
     shared = tokens.groupBy("token").agg(F.min("lead").alias("least"), F.max("lead").alias("most")).where("least < most").select("token")
@@ -197,10 +223,11 @@ def jaccard_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     matrix = tokens.select("token", F.col("lead").alias("group")).distinct()
     bound = F.least(F.lit(OVERLAP), F.ceil(F.max("n") * percent / 100))
     opened = stored(tokens.join(matrix, "token").where("group < lead").groupBy("doc_id", "lead", "group")
-                    .agg(F.count_distinct("token").alias("common"), F.max("n").alias("n"), bound.alias("bound"))
+                    .agg(F.count(F.lit(1)).alias("common"), F.max("n").alias("n"), bound.alias("bound"))
                     .where("common >= bound").select("doc_id", "lead", "n", "group"))
     members = placed.withColumn("group", F.col("lead"))
-    joined = component_labels(follow.unionAll(_links(docs, members, opened, size, percent)))
+    joined = component_labels(placed.select(F.col("doc_id").alias("a"), F.col("lead").alias("b"))
+                              .unionAll(_links(docs, members, opened, _compare(size, percent))))
 
     group = classes.join(joined, classes["first"] == joined["node"], "left").select(
         *key, F.coalesce("component", "first").alias("component_id"))

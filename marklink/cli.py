@@ -36,6 +36,7 @@ OUTPUTS: dict[str, tuple[str, int | None]] = {
     "load_word_lists": ("custom_dictionary", None),
     "latest_profiles": ("company_profile_current", None),
     "company_brand_edges": ("company_brand_edge", None),
+    "related_companies": ("company_relation", None),
 }
 
 FUNCTIONS = {

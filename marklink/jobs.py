@@ -21,10 +21,12 @@ from marklink.operators import loans as ln
 from marklink.operators import lexicon as lx
 from marklink.operators import profiles as pr
 from marklink.operators import recognition as rc
+from marklink.operators import related as rl
 from marklink.operators.tokenize import PreparedLexicon
+from marklink.plans import history as hs
 from marklink.plans import mentions as mn
 from marklink.plans import sellers as sl
-from marklink.rules import LONG_CUES, SHORT_CUES
+from marklink.rules import BRANCH_EXEMPT_SUFFIXES, BRAND_TAG, LONG_CUES, ORG_SUFFIX_TAG, SHORT_CUES
 from marklink.session import checkpoint_dir
 from marklink.sources.dictionaries import LOAD_WORD_LISTS_SQL, load_core_dictionary, load_word_lists
 from marklink.sources.tables import read_table
@@ -281,14 +283,19 @@ def brand_like_keyword(spark, tables_dir):
 
 
 def brand_as_location(spark, tables_dir):
-    """Names whose truncation dropped a brand token: a brand used as a location."""
+    """Companies whose name holds a brand after its first organisation suffix: a brand used as a location.
+
+    A name that isn't cut as a branch and holds a franchise store after the suffix is left out: its store sells the brand.
+    """
     inp = Inputs(spark, tables_dir)
-    t = _name_tokens(inp, inp.prepared_lexicon)
-    cut = tk.truncate_branch(F.col("tokens"))
-    dropped = F.slice(F.col("tokens"), F.size(cut) + 1, F.greatest(F.size("tokens") - F.size(cut), F.lit(0)))
-    brands = tk.words(F.filter(dropped, lambda x: F.coalesce(x["tag"] == "bn", F.lit(False))))
-    found = t.select("id", brands.alias("dropped_brands")).where(F.size("dropped_brands") > 0)
     names = inp.profiles.select("id", tx.strip_brackets(F.col("company_name")).alias("company_name"))
+    t = _name_tokens(inp, inp.prepared_lexicon)
+    suffix = tk.first_position(F.col("tokens"), lambda x: F.coalesce(x["tag"] == ORG_SUFFIX_TAG, F.lit(False)))
+    after = F.when(suffix > 0, F.slice("tokens", suffix + 1, F.size("tokens")))
+    whole = F.size(tk.truncate_branch(F.col("tokens"))) == F.size("tokens")
+    store = F.exists(after, lambda x: x["word"].isin(*BRANCH_EXEMPT_SUFFIXES))
+    brands = tk.words(F.filter(after, lambda x: F.coalesce(x["tag"] == BRAND_TAG, F.lit(False))))
+    found = t.where(~(whole & store)).select("id", brands.alias("dropped_brands")).where(F.size("dropped_brands") > 0)
     return names.join(found, "id").select("id", "company_name", "dropped_brands")
 
 
@@ -494,6 +501,13 @@ def brand_owner_links(spark, tables_dir):
                     F.coalesce("also_sold_by", F.lit(0)).cast("long").alias("also_sold_by")))
 
 
+def brand_name_imitations(spark, tables_dir):
+    """Registered names one character away from a listed brand and held by somebody else."""
+    inp = Inputs(spark, tables_dir)
+    listed = inp.word_lists.where(F.col("list_name").isin("brand_base", "brand_spaced")).select("word")
+    return cu.brand_name_imitations(inp.brands, listed)
+
+
 def registry_to_sellers_views(inp: Inputs, dictionary: DataFrame) -> DataFrame:
     words = dictionary.where(F.col("brand_name").isNotNull()).select(F.col("brand_name").alias("word"))
     return lx.lexicon_views(inp.core, inp.word_lists, brand_words=words, views=sl.VIEWS, small_lists=inp.small_lists)
@@ -569,6 +583,13 @@ def trader_approval_rates(spark, tables_dir):
     return ln.trader_approval_rates(link, _orders(inp), trader_flags(spark, tables_dir))
 
 
+def loan_order_features(spark, tables_dir):
+    """What was known about the applicant when each loan order came in."""
+    inp = Inputs(spark, tables_dir)
+    versions = hs.version_sellers(inp.table("company_profile"), inp.prepared_views)
+    return ln.loan_order_features(_orders(inp), inp.profiles, versions)
+
+
 # ---------------------------------------------------------------- seller graph
 
 def company_brand_edges(spark, tables_dir):
@@ -591,6 +612,23 @@ def company_brand_components(spark, tables_dir):
     return gr.connected_components(company_brand_edges(spark, tables_dir))
 
 
+def related_companies(spark, tables_dir):
+    """The ten companies most related to each seller by the brands both sell."""
+    return rl.related_companies(brand_sellers(spark, tables_dir))
+
+
+def seller_brand_history(spark, tables_dir):
+    """Since when and until when each company sold each brand."""
+    inp = Inputs(spark, tables_dir)
+    return hs.seller_brand_history(hs.version_sellers(inp.table("company_profile"), inp.prepared_views))
+
+
+def confirmed_sellers(spark, tables_dir):
+    """For each company and brand, whether its profile claims to sell it and which product listings show it."""
+    inp = Inputs(spark, tables_dir)
+    return sl.confirmed_sellers(company_brand_edges(spark, tables_dir), inp.table("product_listing"), inp.view("products"))
+
+
 def brand_rank(spark, tables_dir):
     return gr.pagerank(brand_cooccurrence(spark, tables_dir))
 
@@ -663,6 +701,13 @@ def near_duplicate_intros(spark, tables_dir):
     return near_duplicates(p, "id", "company_intro", threshold=0.8, k=5, min_length=50)
 
 
+def duplicate_intro_groups(spark, tables_dir):
+    """Groups of companies whose introductions are near copies of each other."""
+    from marklink.operators.similarity import near_duplicate_groups
+    p = Inputs(spark, tables_dir).profiles.where(F.col("company_intro").isNotNull())
+    return near_duplicate_groups(p, "id", "company_intro", threshold=0.8, k=5, min_length=50)
+
+
 def _ambiguous_occurrences(inp: Inputs) -> DataFrame:
     from marklink.operators import classifier as cl
     from marklink.operators.tokenize import tokenize

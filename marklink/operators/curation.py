@@ -288,3 +288,33 @@ SELECT word,
        count(line_no) > 0 AS is_normal_word
 FROM rows GROUP BY word
 """
+
+
+def _one_off_keys(word):
+    """The word and every string that deleting one of its characters gives; words one edit apart have one in common."""
+    return F.array_distinct(F.concat(F.array(word), F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.concat(
+        F.substring(word, F.lit(1), i - 1), F.substring(word, i + 1, F.length(word))))))
+
+
+def brand_name_imitations(brands: DataFrame, listed: DataFrame) -> DataFrame:
+    """Registered names one character away from a listed brand: ``name, brand, owners``.
+
+    ``listed`` holds the brands (``word``). Case and outer white space are ignored when comparing, and so are names and
+    brands of one or two characters. ``owners`` counts the companies that hold the name but not the brand itself; there is at least one.
+    """
+    words = listed.where(F.length("word") > 2).select(F.col("word").alias("brand")).distinct()
+    held = brands.select(F.regexp_replace("name", r"(?U)^\s+|\s+$", "").alias("name"), F.col("company_name").alias("owner")) \
+        .where("name is not null and owner is not null").distinct()
+    names = held.where(F.length("name") > 2).select("name").distinct().join(words, F.col("name") == F.col("brand"), "left_anti")
+
+    def keyed(df: DataFrame, col: str) -> DataFrame:
+        forms = df.select(F.lower(col).alias(f"{col}_form")).distinct()
+        return forms.select(f"{col}_form", F.explode(_one_off_keys(F.col(f"{col}_form"))).alias("key"))
+
+    close = keyed(names, "name").join(keyed(words, "brand"), "key").where(F.levenshtein("name_form", "brand_form") == 1) \
+        .select("name_form", "brand_form").distinct()
+    pairs = names.withColumn("name_form", F.lower("name")).join(close, "name_form") \
+        .join(words.withColumn("brand_form", F.lower("brand")), "brand_form").select("name", "brand")
+    own = held.select(F.col("name").alias("brand"), "owner")
+    return pairs.join(held, "name").join(own, ["brand", "owner"], "left_anti") \
+        .groupBy("name", "brand").agg(F.count(F.lit(1)).alias("owners"))

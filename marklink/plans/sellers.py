@@ -166,3 +166,19 @@ def clause_evidence(profiles: DataFrame, intro_lexicon: DataFrame | PreparedLexi
         F.array_distinct(F.flatten(F.transform(items, lambda x: x["brands"]))).alias("brands"),
         F.coalesce(clause_abstract(items, split_clauses(F.col("intro"), rules.delimiter_class())),
                    F.lit("")).alias("abstract"))
+
+
+def confirmed_sellers(edges: DataFrame, listings: DataFrame, products_lexicon: DataFrame | PreparedLexicon) -> DataFrame:
+    """Company-brand pairs that a profile claims (``edges``: ``id, brand``), that a product listing shows, or both.
+
+    Brands in a listing's title are recognised leniently, as in any list. Returns ``id, brand, claimed, listings``
+    (how many name the brand) and the times of the first and the last of them.
+    """
+    given = listings.where("title is not null").groupBy("listing_id", "company_id", "listed_at", "title").agg(F.count(F.lit(1)).alias("copies"))
+    toks = tokenize(given, ["listing_id", "company_id", "listed_at"], "title", products_lexicon, prepartitioned=False)
+    shown = toks.select("company_id", "listed_at", F.explode(F.array_distinct(tk.recognise(F.col("tokens"), "tag_or_word"))).alias("brand"))
+    # Both sides are added up in one grouping, so a company with many listings combines them before the shuffle.
+    claims = edges.select("id", "brand", F.lit(True).alias("claimed"), F.lit(None).cast("timestamp").alias("at"))
+    return claims.unionByName(shown.select(F.col("company_id").alias("id"), "brand", F.lit(False).alias("claimed"), F.col("listed_at").alias("at"))) \
+        .groupBy("id", "brand").agg(F.bool_or("claimed").alias("claimed"), F.count("at").alias("listings"),
+                                    F.min("at").alias("first_listed_at"), F.max("at").alias("last_listed_at"))

@@ -58,6 +58,14 @@ MENTION_LABEL = T.StructType([
     T.StructField("labeled_at", T.TimestampType()),
 ])
 
+PRODUCT_LISTING = T.StructType([
+    T.StructField("listing_id", T.LongType()),
+    T.StructField("company_id", T.LongType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("price_cents", T.LongType()),
+    T.StructField("listed_at", T.TimestampType()),
+])
+
 TABLES: dict[str, T.StructType] = {
     "company_profile": COMPANY_PROFILE,
     "loan_order": LOAN_ORDER,
@@ -66,6 +74,7 @@ TABLES: dict[str, T.StructType] = {
     "core_dictionary": CORE_DICTIONARY,
     "word_list": WORD_LIST,
     "mention_label": MENTION_LABEL,
+    "product_listing": PRODUCT_LISTING,
 }
 
 TOKEN = T.StructType([

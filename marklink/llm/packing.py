@@ -39,9 +39,19 @@ def encoding(ranks_file: str):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+@cache
+def patient_tokenizer(ranks_file: str):
+    """The same tokenizer from the JSON file beside the ranks: slower, but it takes any text."""
+    from tokenizers import Tokenizer
+    return Tokenizer.from_file(os.path.splitext(ranks_file)[0] + ".json")
+
+
 def token_ids(ranks_file: str, text: str | None) -> np.ndarray:
     """A text's token ids, then the separator; a null text is only the separator."""
-    ids = encoding(ranks_file).encode(text or "", allowed_special="all") if text else []
+    try:
+        ids = encoding(ranks_file).encode(text, allowed_special="all") if text else []
+    except ValueError:  # a run of blanks too long for its pattern
+        ids = patient_tokenizer(ranks_file).encode(text, add_special_tokens=False).ids
     return np.array([*ids, SEPARATOR], "<u4")
 
 

@@ -1,6 +1,6 @@
 """Find secrets in texts, and drop false findings with a random forest.
 
-Candidates are words that hold a long run of key-like characters with a digit.
+Candidates are long runs of key-like characters with a digit, and all values that are announced as a secret.
 Length, changes between kinds of characters, the share covered by known words,
 the path and the neighbouring words describe each; a forest trained on labelled
 findings decides. Everything runs on built-in functions and Spark ML.
@@ -21,6 +21,9 @@ TRAINING_ROWS, DICTIONARY_WORDS = 20_000, 5_000
 
 #: A run of at least 16 key-like characters with a digit among them.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
+#: A value of six characters or more after the name of a secret, within one word or up to two words later.
+ANNOUNCED = (r"""(?i)(?:passw(?:or)?d|passphrase|pwd|secret|token|api[_-]?key|access[_-]?key)["']?\s?[:=]\s?["']?"""
+             r"""([^\s"'<>]{5,}[^\s"'<>,;.])["'<>,;.]*""")
 SECRET_CUES = r"(?i)passw|passphrase|pwd|secret|token|api.?key|auth|bearer|credential|private|access.?key"
 HARMLESS_CUES = r"(?i)sha[0-9]*\b|md5|checksum|digest|commit|revision|uuid|guid|etag|version|build|serial"
 HARMLESS_PATHS = r"(?i)(^|[/_.-])(tests?|examples?|samples?|mocks?|fixtures?|docs?|lock)([/_.-]|$)"
@@ -35,11 +38,15 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     ``before`` is what precedes the value in its word and the two words before, ``after`` likewise the next two.
     """
     path = F.col("path").cast("string") if "path" in documents.columns else F.lit(None).cast("string")
-    words = documents.select("doc_id", path.alias("path"), "text").where(F.col("text").rlike(CANDIDATE)) \
+    words = documents.select("doc_id", path.alias("path"), "text").where(F.col("text").rlike(f"{CANDIDATE}|{ANNOUNCED}")) \
         .select("doc_id", "path", F.split("text", r"\s+").alias("words"))
-    found = words.select("doc_id", "path", "words", F.posexplode("words").alias("word_no", "word")) \
-        .where(F.col("word").rlike(CANDIDATE)) \
-        .withColumn("value", F.explode(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))))
+    each = words.select("doc_id", "path", "words", F.posexplode("words").alias("word_no", "word"))
+    here = F.concat_ws(" ", *[F.get("words", F.col("word_no") - k) for k in (2, 1)], "word")  # "token = value" is three words
+    told = F.regexp_extract_all(here, F.lit(ANNOUNCED + "$"), F.lit(1))
+    runs = F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))
+    # What is announced counts whole, not also as the runs within it.
+    found = each.where(F.col("word").rlike(CANDIDATE) | here.rlike(ANNOUNCED + "$")).withColumn("value", F.explode(F.concat(
+        told, F.filter(runs, lambda run: ~F.exists(told, lambda value: F.contains(value, run))))))
     near = lambda *steps: [F.get("words", F.col("word_no") + k) for k in steps]
     return found.select(
         "doc_id", "path", "word_no", "value",
@@ -73,24 +80,33 @@ def describe(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(described)
 
 
-def train(findings: DataFrame, dictionary: DataFrame, rows: int = TRAINING_ROWS) -> RandomForestClassificationModel:
+def train(findings: DataFrame, dictionary: DataFrame, rows: int = TRAINING_ROWS) -> RandomForestClassificationModel | float:
     """A forest trained on labelled findings: candidates with ``is_secret`` (rows without a label are ignored).
 
-    At most ``rows`` findings are used, those with the smallest hashes of their values.
+    At most ``rows`` findings are used, those with the smallest hashes of their values. If all of them have the same
+    label, there is nothing to learn, and the result is the probability that goes with it (0 without any finding).
     """
     labelled = findings.where("is_secret is not null and value is not null") \
         .orderBy(F.xxhash64("value", "before"), "value", "before").limit(rows)
     checkpoint_dir(findings.sparkSession)
     described = describe(labelled, dictionary).select("features", F.col("is_secret").cast("double").alias("label"))
-    return RandomForestClassifier(numTrees=30, maxDepth=6, seed=5).fit(described.checkpoint())  # read several times
+    described = described.checkpoint()  # read several times
+    labels = [r["label"] for r in described.select("label").distinct().collect()]
+    if len(labels) < 2:
+        return sum(labels, 0.0)
+    return RandomForestClassifier(numTrees=30, maxDepth=6, seed=5).fit(described)
 
 
-def scan_secrets(documents: DataFrame, model: RandomForestClassificationModel, dictionary: DataFrame,
+def scan_secrets(documents: DataFrame, model: RandomForestClassificationModel | float, dictionary: DataFrame,
                  least: float = 0.5) -> DataFrame:
     """Findings in all documents that are likely secrets: ``doc_id, word_no, value, probability``.
 
     A null, empty or plain text has none; a value that occurs twice is found twice.
     """
-    scored = model.transform(describe(find_candidates(documents), dictionary))
-    return scored.select("doc_id", "word_no", "value", vector_to_array("probability")[1].alias("probability")) \
+    found = find_candidates(documents)
+    if isinstance(model, float):
+        scored = found.withColumn("probability", F.lit(model))
+    else:
+        scored = model.transform(describe(found, dictionary)).withColumn("probability", vector_to_array("probability")[1])
+    return scored.select("doc_id", "word_no", "value", "probability") \
         .where(F.col("probability") >= least)

@@ -18,3 +18,22 @@ def test_forest_drops_false_findings(spark):
     test = rows.where(held_out).select("doc_id", "text", "secret", "label").unionAll(odd)
     hits = {r.doc_id for r in secret_scan.scan_secrets(test, model, words).collect()}
     assert hits == {r.doc_id for r in test.where("secret").collect()} and hits
+
+
+def test_short_values_are_candidates_where_they_are_announced(spark):
+    """Invented credentials."""
+    texts = ["login with password=hunter2, then go on", "password: tr0ub4dor!x", 'the token = "abcdefgh"', "api_key=" + "Ab1" * 9, "a short word", "my secret is out"]
+    found = secret_scan.find_candidates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.value) for r in found} == {(0, "hunter2"), (1, "tr0ub4dor!x"), (2, "abcdefgh"), (3, "Ab1" * 9)} and len(found) == 4
+
+
+def test_without_labels_or_with_one_kind(spark, odd):
+    """Invented credentials; also repeated rows and rows without ids."""
+    words = secret_scan.common_words(odd)
+    rows = spark.createDataFrame([(1, "password=hunter2"), (1, "password=hunter2"), (None, "secret=abcdef7")], "doc_id long, text string")
+    labelled = secret_scan.find_candidates(rows)
+    count = lambda docs, model: secret_scan.scan_secrets(docs, model, words).count()
+    for label, n in ((True, 3), (False, 0), (None, 0)):
+        model = secret_scan.train(labelled.withColumn("is_secret", F.lit(label).cast("boolean")), words)
+        assert count(rows, model) == n and count(odd, model) == count(odd.limit(0), model) == 0
+    assert secret_scan.common_words(odd.limit(0)).count() == 1

@@ -2,7 +2,7 @@
 
 Usage::
 
-    python -m marklink.cli JOB --tables DIR --out DIR [--master local[8]]
+    python -m marklink.cli JOB --tables DIR --out DIR [--master local[8]] [--table NAME=PLACE ...]
 
 Jobs that publish tables write them under ``--out`` with the names and file
 counts their consumers expect; any other job writes ``<out>/<job>`` as Parquet.
@@ -21,7 +21,7 @@ from marklink import jobs
 from marklink.operators.tokenize import PreparedLexicon
 from marklink.plans import sellers as sl
 from marklink.session import build_session
-from marklink.sources.tables import write_table
+from marklink.sources.tables import locations, write_table
 
 # job -> (table name, number of output files; None keeps the plan's partitioning)
 OUTPUTS: dict[str, tuple[str, int | None]] = {
@@ -88,11 +88,14 @@ def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     ap.add_argument("job")
     ap.add_argument("--tables", required=True, help="folder with one Parquet table per input")
+    ap.add_argument("--table", action="append", default=[], metavar="NAME=PLACE",
+                    help="an input that lies elsewhere: a Parquet path, catalog:NAME or text:PATH")
     ap.add_argument("--out", required=True, help="folder for the result tables")
     ap.add_argument("--master", default=None)
     args = ap.parse_args(argv)
     spark = build_session(args.master)
-    run(spark, args.job, args.tables, args.out)
+    others = dict(given.split("=", 1) for given in args.table)
+    run(spark, args.job, locations(args.tables, **others) if others else args.tables, args.out)
 
 
 if __name__ == "__main__":

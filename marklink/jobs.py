@@ -1,7 +1,8 @@
 """The jobs: each reads the tables in a folder and returns its result DataFrame.
 
 Every job takes ``(spark, tables_dir)``, where ``tables_dir`` holds one Parquet
-table per input (``company_profile.parquet``, ``core_dictionary.parquet``, ...).
+table per input (``company_profile.parquet``, ``core_dictionary.parquet``, ...), or
+is a mapping that says where each input lies (``marklink.sources.tables.locations``).
 The result itself is computed when the caller writes or collects it; building it may
 run small Spark jobs that measure or prepare the dictionaries.
 """
@@ -25,6 +26,7 @@ from marklink.operators import related as rl
 from marklink.operators.tokenize import PreparedLexicon
 from marklink.plans import history as hs
 from marklink.plans import mentions as mn
+from marklink.plans import release as rs
 from marklink.plans import sellers as sl
 from marklink.rules import BRANCH_EXEMPT_SUFFIXES, BRAND_TAG, LONG_CUES, ORG_SUFFIX_TAG, SHORT_CUES
 from marklink.session import checkpoint_dir
@@ -520,6 +522,17 @@ def registry_to_sellers(spark, tables_dir):
     return sl.brand_sellers(inp.profiles, PreparedLexicon(views, "view"))
 
 
+def lexicon_release_impact(spark, tables_dir):
+    """What changes if the words of the curated registry replace the brand lists: words, and sellers of each brand."""
+    checkpoint_dir(spark)
+    inp = Inputs(spark, tables_dir)
+    dictionary = build_brand_dictionary(spark, tables_dir).checkpoint()
+    listed = inp.word_lists.where(F.col("list_name").isin("brand_base", "brand_spaced")).select("word")
+    words = [w.where(F.length("word") > 1).distinct() for w in (listed, dictionary.select(F.col("brand_name").alias("word")))]
+    current = lx.lexicon_views(inp.core, inp.word_lists, views=sl.VIEWS, small_lists=inp.small_lists)
+    return rs.release_impact(inp.profiles, current, registry_to_sellers_views(inp, dictionary), *words)
+
+
 
 # ---------------------------------------------------------------- loans
 

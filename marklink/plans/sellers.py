@@ -52,7 +52,7 @@ def prepare_seller_texts(profiles: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     )
 
 
-def _texts(prepared: DataFrame, rules: Rules) -> DataFrame:
+def seller_texts(prepared: DataFrame, rules: Rules) -> DataFrame:
     """Stack every text a profile contributes, plus one empty text carrying the output columns.
 
     The ``meta`` struct is non-NULL only on that empty text, so it rides through
@@ -96,7 +96,7 @@ def seller_brands_by_part(prepared: DataFrame, views: DataFrame | PreparedLexico
                           rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``id, meta, items``: per text part and clause position, the brands recognised there."""
     lex = views if isinstance(views, PreparedLexicon) else PreparedLexicon(views, "view")
-    toks = tokenize(_texts(prepared, rules), ["id", "part", "pos", "meta"], "text", lex, view_col="view")
+    toks = tokenize(seller_texts(prepared, rules), ["id", "part", "pos", "meta"], "text", lex, view_col="view")
     brands = F.when(F.col("part") == NAME,
                     tk.sole_brand(tk.truncate_branch(F.col("tokens")), rules.policy)) \
         .otherwise(tk.recognise(F.col("tokens"), rules.policy))

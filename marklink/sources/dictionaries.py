@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marklink.rules import CUSTOM_FREQ, LIST_TAGS
@@ -30,6 +30,21 @@ def parse_tag_freqs(nature: Column) -> Column:
         .otherwise(pairs)
 
 
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files with their numbers from 1 in each: ``file, line_no, line``.
+
+    Large files are read in blocks by many tasks. The lines of each block are counted, so that every line's place in its
+    block gives its number. Final carriage returns stay.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")) \
+        .select("file", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    return lines.join(blocks, ["file", "block"]).select("file", (F.col("at") + F.col("shift")).alias("line_no"), "line")
+
+
 def load_core_dictionary(raw: DataFrame) -> DataFrame:
     """Core dictionary lines ``word tag freq [tag freq ...]`` as typed rows.
 

@@ -80,6 +80,10 @@ def run(spark: SparkSession, name: str, tables_dir: str, out_dir: str) -> None:
         store = os.path.join(out_dir, "company_sell_brand_log")
         write_table(jobs.upsert_seller_brands(spark, tables_dir, store), os.path.join(out_dir, "company_sell_brand"), 50)
         return
+    if name == "seller_brand_history":
+        store = os.path.join(out_dir, "seller_history_store")
+        write_table(jobs.seller_brand_history(spark, tables_dir, store), os.path.join(out_dir, name))
+        return
     table, files = OUTPUTS.get(name, (name, None))
     write_table(job_function(name)(spark, tables_dir), os.path.join(out_dir, table), files)
 

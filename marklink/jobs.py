@@ -630,10 +630,13 @@ def related_companies(spark, tables_dir):
     return rl.related_companies(brand_sellers(spark, tables_dir))
 
 
-def seller_brand_history(spark, tables_dir):
-    """Since when and until when each company sold each brand."""
+def seller_brand_history(spark, tables_dir, store=None):
+    """Since when and until when each company sold each brand, from ``store`` brought up to date; a new store by default."""
+    from marklink.plans import snapshots as sn
     inp = Inputs(spark, tables_dir)
-    return hs.seller_brand_history(hs.version_sellers(inp.table("company_profile"), inp.prepared_views))
+    store = store or _stream_folder(spark, "seller-history")
+    sn.update(inp.table("company_profile"), inp.prepared_views, store)
+    return hs.seller_brand_history(hs.in_force(sn.read(spark, store)))
 
 
 def confirmed_sellers(spark, tables_dir):
@@ -721,6 +724,14 @@ def duplicate_intro_groups(spark, tables_dir):
     return near_duplicate_groups(p, "id", "company_intro", threshold=0.8, k=5, min_length=50)
 
 
+def recognise_person_names(spark, tables_dir):
+    """Personal names in the texts with text_id % 5 = 0, found by a model of the other, marked texts."""
+    from marklink.operators import names as nm
+    texts = nm.labelled_texts(Inputs(spark, tables_dir).table("person_label"))
+    test = F.col("text_id") % 5 == 0
+    return nm.find_names(nm.train(texts.where(~test)), texts.where(test)).select("text_id", F.inline("names"))
+
+
 def _ambiguous_occurrences(inp: Inputs) -> DataFrame:
     from marklink.operators import classifier as cl
     from marklink.operators.tokenize import tokenize

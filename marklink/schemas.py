@@ -66,6 +66,14 @@ PRODUCT_LISTING = T.StructType([
     T.StructField("listed_at", T.TimestampType()),
 ])
 
+PERSON_LABEL = T.StructType([
+    T.StructField("text_id", T.LongType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("names", T.ArrayType(T.StructType([
+        T.StructField("start", T.IntegerType()), T.StructField("name", T.StringType()), T.StructField("tag", T.StringType())]))),
+    T.StructField("labeled_at", T.TimestampType()),
+])
+
 TABLES: dict[str, T.StructType] = {
     "company_profile": COMPANY_PROFILE,
     "loan_order": LOAN_ORDER,
@@ -75,6 +83,7 @@ TABLES: dict[str, T.StructType] = {
     "word_list": WORD_LIST,
     "mention_label": MENTION_LABEL,
     "product_listing": PRODUCT_LISTING,
+    "person_label": PERSON_LABEL,
 }
 
 TOKEN = T.StructType([

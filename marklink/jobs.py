@@ -820,9 +820,10 @@ def new_brand_discovery(spark, tables_dir, min_companies: int = 1):
 
 
 def statistical_tokenize(spark, tables_dir):
-    """Most-probable segmentation of every profile field under the composed lexicon."""
-    from marklink.operators.segment import segment_max_probability
+    """Every profile field as the most probable succession of words, by word and word-pair statistics."""
+    from marklink.operators.segment import segment_by_word_pairs
+    from marklink.sources.dictionaries import load_word_pairs
     inp = Inputs(spark, tables_dir)
     stacked = rc.stack_texts(inp.profiles, ["id"], [(f, F.col(f)) for f in mn.FIELDS])
-    return segment_max_probability(stacked, ["id", "field"], "text", inp.lexicon,
-                                   prepared=inp.prepared_lexicon)
+    return segment_by_word_pairs(stacked, ["id", "field"], "text", inp.prepared_lexicon,
+                                 load_word_pairs(inp.table("core_bigram")))

@@ -66,6 +66,8 @@ PRODUCT_LISTING = T.StructType([
     T.StructField("listed_at", T.TimestampType()),
 ])
 
+CORE_BIGRAM = CORE_DICTIONARY
+
 PERSON_LABEL = T.StructType([
     T.StructField("text_id", T.LongType()),
     T.StructField("text", T.StringType()),
@@ -80,6 +82,7 @@ TABLES: dict[str, T.StructType] = {
     "brand": BRAND,
     "brand_supplement": BRAND_SUPPLEMENT,
     "core_dictionary": CORE_DICTIONARY,
+    "core_bigram": CORE_BIGRAM,
     "word_list": WORD_LIST,
     "mention_label": MENTION_LABEL,
     "product_listing": PRODUCT_LISTING,

@@ -78,6 +78,18 @@ def load_word_lists(raw: DataFrame) -> DataFrame:
                     F.lit(CUSTOM_FREQ).cast("bigint").alias("freq")))
 
 
+def load_word_pairs(raw: DataFrame) -> DataFrame:
+    """Lines ``first@second count`` as ``first, second, n``: how often one word follows another.
+
+    Input columns ``line_no, line``. A pair listed again counts as its last line says. Blank lines and lines of
+    another form are skipped; a word may be ``@`` itself.
+    """
+    part = lambda k: F.regexp_extract("line", r"^(.[^@]*)@(.[^@]*) +([0-9]+)$", k)
+    pairs = raw.select("line_no", _prepared_line(F.col("line")).alias("line")) \
+        .select("line_no", part(1).alias("first"), part(2).alias("second"), part(3).try_cast("bigint").alias("n"))
+    return pairs.where("n is not null").groupBy("first", "second").agg(F.max_by("n", "line_no").alias("n"))
+
+
 def load_word_list(lines: DataFrame, tag: str | None, freq: int = CUSTOM_FREQ,
                    line_col: str = "value") -> DataFrame:
     """One word list read with ``spark.read.text``: ``word, tag, freq`` per entry."""

@@ -1,18 +1,26 @@
-"""Maximum-probability segmentation against a plain dynamic programme."""
+"""Statistical segmentation against a plain dynamic programme and against all ways to cut a text."""
+
+import math
+
+from pyspark.sql import functions as F
 
 from marklink import jobs
-from marklink.operators.segment import lexicon_total
+from marklink.operators.recognition import stack_texts
+from marklink.operators.segment import lexicon_total, segment_by_word_pairs, segment_max_probability
+from marklink.plans.mentions import FIELDS
+from marklink.sources.dictionaries import load_word_pairs
 from tests import model
 from tests.conftest import tables_dir
 
 
-def test_statistical_tokenize_matches_model(spark):
+def test_single_word_segmentation_matches_model(spark):
     d = tables_dir("sf0.001")
     inp = jobs.Inputs(spark, d)
     lex = {r.word: (r.tag, r.freq) for r in inp.lexicon.collect()}
     total = lexicon_total(inp.lexicon)
     profiles = {r.id: r for r in inp.profiles.collect()}
-    rows = jobs.statistical_tokenize(spark, d).collect()
+    stacked = stack_texts(inp.profiles, ["id"], [(f, F.col(f)) for f in FIELDS])
+    rows = segment_max_probability(stacked, ["id", "field"], "text", inp.lexicon).collect()
     assert rows
     differs = 0
     for r in rows:
@@ -22,3 +30,83 @@ def test_statistical_tokenize_matches_model(spark):
         assert got == model.segment(text, lex, total), (r.id, r.field)
         differs += got != [tuple(t) for t in model.Tokenizer({w: t for w, (t, _) in lex.items()})(text)]
     assert differs > 0
+
+
+def _score(words, lexicon, pairs, total, weight=100.0):
+    """Logarithm of the probability of a succession of words."""
+    alone = lambda w: ((lexicon.get(w, (None, 0))[1] or 0) + 1) / total
+    begun = {}
+    for (first, _), n in pairs.items():
+        begun[first] = begun.get(first, 0) + n
+    return sum(math.log(alone(w) if i == 0 else
+                        (pairs.get((words[i - 1], w), 0) + weight * alone(w)) / (begun.get(words[i - 1], 0) + weight))
+               for i, w in enumerate(words))
+
+
+def _ways(atoms, lexicon):
+    """All ways to put atoms together to words."""
+    if not atoms:
+        yield []
+    for k in range(1, len(atoms) + 1):
+        word = "".join(atoms[:k])
+        if k == 1 or word in lexicon:
+            for rest in _ways(atoms[k:], lexicon):
+                yield [word, *rest]
+
+
+def test_word_pairs_decide_between_all_ways_to_cut_a_text(spark):
+    lexicon = {"研究": ("v", 90), "研究生": ("n", 40), "生命": ("n", 60), "命": ("n", 5), "起源": ("n", 20), "的": ("u", 900),
+               "生": ("v", 30), "究生": ("n", None), "命起": ("n", 1), "abc 研究": ("bn", 3)}
+    pairs = {("研究", "生命"): 9, ("研究生", "命"): 400, ("生命", "起源"): 2, ("的", "研究"): 30, ("，", "研究生"): 3, ("命", "起源"): 50}
+    texts = ["研究生命起源", "研究生命", "的研究生命起源", "生命的研究生命的研究生，研究生命起源", "abc 研究生命", "", "，", "研究生" * 4, "x研究生命y起源z"]
+    lex = spark.createDataFrame([(w, t, n) for w, (t, n) in lexicon.items()], "word string, tag string, freq long")
+    counts = spark.createDataFrame([(a, b, n) for (a, b), n in pairs.items()], "first string, second string, n long")
+    rows = spark.createDataFrame([*enumerate(texts), (99, None)], "id long, text string")
+    got = {r.id: [t.word for t in r.tokens] for r in
+           segment_by_word_pairs(rows, ["id"], "text", lex, counts, prepartitioned=False).collect()}
+    single = {r.id: [t.word for t in r.tokens] for r in
+              segment_max_probability(rows, ["id"], "text", lex, prepartitioned=False).collect()}
+    assert got.keys() == set(range(len(texts)))
+    total = sum(n or 0 for _, n in lexicon.values()) + 1.0
+    for i, text in enumerate(texts):
+        best = max(_score(way, lexicon, pairs, total) for way in _ways(model.atoms(text), lexicon))
+        assert "".join(got[i]) == text
+        assert math.isclose(_score(got[i], lexicon, pairs, total), best, abs_tol=1e-9), (text, got[i])
+    assert got[0] == ["研究生", "命", "起源"] != single[0]
+
+
+def test_statistical_tokenize_finds_the_likeliest_words_of_profiles(spark):
+    d = tables_dir("sf0.001")
+    inp = jobs.Inputs(spark, d)
+    lexicon = {r.word: (r.tag, r.freq) for r in inp.lexicon.collect() if r.word}
+    pairs = {(r.first, r.second): r.n for r in load_word_pairs(inp.table("core_bigram")).collect()}
+    begun = {}
+    for (first, _), n in pairs.items():
+        begun[first] = begun.get(first, 0) + n
+    total = lexicon_total(inp.lexicon)
+    longest = max(len(model.atoms(w)) for w in lexicon)
+    alone = lambda w: ((lexicon.get(w, (None, 0))[1] or 0) + 1) / total
+    profiles = {r.id: r for r in inp.profiles.collect()}
+
+    def after(v, w):
+        return math.log(alone(w) if v is None else (pairs.get((v, w), 0) + 100 * alone(w)) / (begun.get(v, 0) + 100))
+
+    rows = jobs.statistical_tokenize(spark, d).collect()
+    assert len(rows) == sum(getattr(p, f) is not None for p in profiles.values() for f in FIELDS)
+    for r in rows:
+        atoms, words = model.atoms(getattr(profiles[r.id], r.field)), [t.word for t in r.tokens]
+        best = [{None: 0.0}] + [{} for _ in atoms]  # for each place, the best score by last word
+        for p in range(len(atoms)):
+            for k in range(1, min(longest, len(atoms) - p) + 1):
+                w = "".join(atoms[p:p + k])
+                if k == 1 or w in lexicon:
+                    score = max(s + after(v, w) for v, s in best[p].items())
+                    best[p + k][w] = max(score, best[p + k].get(w, -math.inf))
+        assert "".join(words) == "".join(atoms)
+        assert math.isclose(sum(map(after, [None, *words], words)), max(best[-1].values()), abs_tol=1e-6), (r.id, r.field)
+
+
+def test_word_pair_lines(spark):
+    lines = ["的@研究\t5", "的@研究 7", "a b@c 3\r", "", "  ", "x@y", "@@的 2", "no pair 4", "v@@ 6  "]
+    raw = spark.createDataFrame([*enumerate(lines, 1)], "line_no long, line string")
+    assert {tuple(r) for r in load_word_pairs(raw).collect()} == {("的", "研究", 7), ("a b", "c", 3), ("@", "的", 2), ("v", "@", 6)}

@@ -550,13 +550,9 @@ def applicant_profile_link(spark, tables_dir):
 
 
 def _applicant_sellers(inp: Inputs, sellers: DataFrame) -> DataFrame:
-    link = ln.applicant_profile_link(_orders(inp), inp.profiles).where(F.col("profile_id").isNotNull())
-    orders = ln.dedupe_loan_orders(_orders(inp), ["apply_time", "amount_cents"]) \
-        .select("order_id", "apply_time", "amount_cents")
+    link = ln.applicant_profile_link(_orders(inp), inp.profiles, ("apply_time", "amount_cents"))
     per_profile = sellers.select(F.col("id").alias("profile_id"), "sell_brands")
-    with_brands = ln.lookup_join(link.select("order_id", "profile_id"), per_profile, "profile_id",
-                                 how="inner")
-    return with_brands.join(orders, "order_id").select(
+    return ln.lookup_join(link.where("profile_id is not null"), per_profile, "profile_id", how="inner").select(
         "order_id", "profile_id", "apply_time", "amount_cents", "sell_brands")
 
 
@@ -592,8 +588,8 @@ def top_applicants(spark, tables_dir):
 
 def trader_approval_rates(spark, tables_dir):
     inp = Inputs(spark, tables_dir)
-    link = ln.applicant_profile_link(_orders(inp), inp.profiles)
-    return ln.trader_approval_rates(link, _orders(inp), trader_flags(spark, tables_dir))
+    link = ln.applicant_profile_link(_orders(inp), inp.profiles, ("status",))
+    return ln.trader_approval_rates(link, trader_flags(spark, tables_dir))
 
 
 def loan_order_features(spark, tables_dir):

@@ -21,11 +21,15 @@ The plan is relational and stays in the JVM:
 
 Every step groups by the text key, so when the input is hash-partitioned by its
 first key (as ``latest_profiles`` output is), the whole plan adds no shuffle.
-Lexicons above ``broadcast_limit`` rows are joined by shuffle instead.
+
+Lexicons above ``broadcast_limit`` rows are joined by shuffle instead. A bit filter of bounded
+size, over the first two atoms and the length of every word, leaves few strings to look up there.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +41,10 @@ BROADCAST_LIMIT = 2_000_000
 # word; up to LONG_HEAD_LIMIT such first atoms are kept as an in-plan hash set.
 SHORT_WINDOW = 4
 LONG_HEAD_LIMIT = 10_000
+# A large lexicon's filter has about 16 bits for each word, and at most 2**26 (8 MB). Occurrences of a
+# one-atom word are looked up under one of ATOM_SALTS keys, so that no task gets all those of a frequent one.
+MAX_FILTER_BITS = 1 << 26
+ATOM_SALTS = 32
 TOKEN_ARRAY = "array<struct<p:int,word:string,tag:string>>"
 
 
@@ -87,8 +95,23 @@ class PreparedLexicon:
                       .groupBy(*vkey, F.get(F.col("_la"), 0).alias("_lh"))
                       .agg(F.array_sort(F.collect_set(F.size("_la"))).alias("_lens")))
 
-    def side(self, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if self.small else df
+    @cached_property
+    def filter_bits(self) -> int:
+        return min(max(1 << (16 * self.rows).bit_length(), 64), MAX_FILTER_BITS)
+
+    def filter_bit(self, view: Column | None, first: Column, second: Column, length: Column) -> Column:
+        """The bit of the filter that stands for words of ``length`` atoms that begin with these two."""
+        key = F.xxhash64(*([] if view is None else [view]), first, second, length)
+        return key.bitwiseAND(F.lit(self.filter_bits - 1))
+
+    def word_filter(self) -> DataFrame:
+        """One row with ``bits``: an array of longs with the bits of all words of several atoms."""
+        view = F.col("_lv") if self.view_col else None
+        bit = self.filter_bit(view, F.get("_la", F.lit(0)), F.get("_la", F.lit(1)), F.size("_la"))
+        used = self._persisted.where(F.size("_la") >= 2).select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("id")) \
+            .agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits"))
+        every = used.sparkSession.range(self.filter_bits // 64).join(used, "id", "left").na.fill(0, ["bits"])
+        return every.agg(F.sort_array(F.collect_list(F.struct("id", "bits"))).alias("b")).select(F.col("b.bits").alias("bits"))
 
     def release(self) -> None:
         self._persisted.unpersist()
@@ -129,11 +152,13 @@ def match_candidates(texts: DataFrame, gkeys: list[str], text_col: str, lex: Pre
         lambda i: F.struct(i.alias("p"), F.slice(F.col("_atoms"), i + 1, window_size(i)).alias("win")),
     )).otherwise(F.array().cast("array<struct<p:int,win:array<string>>>"))
     positions = bound.select(*gkeys, F.inline_outer(windows))
+    if not lex.small:
+        return _look_up_by_shuffle(positions, gkeys, lex, view_col)
 
     head_cond = [F.get(F.col("win"), 0) == F.col("_lh")]
     if view_col:
         head_cond.append(F.col(view_col) == F.col("_lv"))
-    with_heads = positions.join(lex.side(lex.heads), head_cond, "left")
+    with_heads = positions.join(F.broadcast(lex.heads), head_cond, "left")
     lens = F.concat(F.array(F.lit(1)),
                     F.filter(F.coalesce(F.col("_lens"), F.array().cast("array<int>")),
                              lambda x: x <= F.size(F.col("win"))))
@@ -143,12 +168,33 @@ def match_candidates(texts: DataFrame, gkeys: list[str], text_col: str, lex: Pre
     word_cond = [F.col("cand") == F.col("_lw")]
     if view_col:
         word_cond.append(F.col(view_col) == F.col("_lv"))
-    return (cands.join(lex.side(lex.words), word_cond, "left")
+    return (cands.join(F.broadcast(lex.words), word_cond, "left")
             .withColumn("_hit", F.col("_lw").isNotNull())
             .where((F.col("k") == 1) | F.col("_hit"))
             .select(*gkeys, "p", "k", "cand", "_hit", "_lt", "_lf"))
 
 
+def _look_up_by_shuffle(positions: DataFrame, gkeys: list[str], lex: PreparedLexicon, view_col: str | None) -> DataFrame:
+    """The matches and single atoms of ``gkeys, p, win`` under a lexicon too large to broadcast."""
+    view = F.col(view_col) if view_col else None
+    bit = lambda k: lex.filter_bit(view, F.get("win", F.lit(0)), F.get("win", F.lit(1)), k)
+    known = lambda k: F.getbit(F.get("bits", F.shiftright(bit(k), 6).cast("int")), bit(k).bitwiseAND(F.lit(63)).cast("int")) == 1
+    longer = F.when(F.size("win") >= 2, F.filter(F.sequence(F.lit(2), F.size("win")), known))
+    salt = F.when(F.col("k") == 1, F.col("p") % ATOM_SALTS).otherwise(0)
+    cands = positions.where("p is not null").withColumn("bits", lex.word_filter().scalar()) \
+        .select(*gkeys, "p", "win", F.explode(F.concat(F.array(F.lit(1)), F.coalesce(longer, F.array().cast("array<int>")))).alias("k")) \
+        .select(*gkeys, "p", "k", F.array_join(F.slice("win", F.lit(1), F.col("k")), "").alias("cand"), salt.alias("salt"))
+    salts = F.when(F.size(atoms(F.col("_lw"))) == 1, F.sequence(F.lit(0), F.lit(ATOM_SALTS - 1))).otherwise(F.array(F.lit(0)))
+    words = lex.words.withColumn("_ls", F.explode(salts))
+    same = [F.col("cand") == F.col("_lw"), F.col("salt") == F.col("_ls")] + ([view == F.col("_lv")] if view_col else [])
+    found = cands.join(words, same).select(*gkeys, "p", "k", "cand", F.struct(F.lit(True).alias("_hit"), "_lt", "_lf").alias("m"))
+    single = positions.select(*gkeys, "p", F.lit(1).alias("k"), F.get("win", F.lit(0)).alias("cand"), F.struct(
+        F.lit(False).alias("_hit"), F.lit(None).cast("string").alias("_lt"), F.lit(None).cast("bigint").alias("_lf")).alias("m"))
+    # An atom that is a word itself comes twice; its match counts.
+    return found.unionAll(single).repartition(F.col(gkeys[0])).groupBy(*gkeys, "p", "k", "cand").agg(F.max("m").alias("m")) \
+        .select(*gkeys, "p", "k", "cand", "m.*")
+
+
 def with_clusters(rows: DataFrame, gkeys: list[str], length_col: str) -> DataFrame:
     """Number the clusters of overlapping spans of each text (``cid``, from 1).
 

@@ -30,3 +30,12 @@ def test_seller_job_shuffles_profiles_once(spark):
     scans = [line for line in final.splitlines() if "FileScan" in line and "company_profile" in line]
     assert len(scans) == 1
     assert len(re.findall(r"Exchange hashpartitioning\(id#", final)) == 1
+
+
+@pytest.mark.parametrize("name", ["applicant_seller_brands", "trader_approval_rates"])
+def test_loan_jobs_read_orders_once_and_their_applicants_once(spark, name):
+    df = getattr(jobs, name)(spark, tables_dir("sf0.001"))
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    columns = [re.sub(r"#\d+L?", "", c).split(",") for c in re.findall(r"FileScan parquet \[(order_id[^]]*)\]", final)]
+    assert sorted(map(len, columns))[:-1] == [2] and ["order_id", "company"] in columns

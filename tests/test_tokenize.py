@@ -1,10 +1,14 @@
 """The Spark tokeniser and recogniser against the plain-Python model."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from marklink import jobs
-from marklink.operators.tokenize import tokenize
+from marklink.operators.recognition import stack_texts
+from marklink.operators.segment import segment_by_word_pairs
+from marklink.operators.tokenize import PreparedLexicon, tokenize
 from tests import model
 from tests.conftest import tables_dir
 
@@ -68,3 +72,40 @@ def test_partitioning_does_not_change_tokens(spark):
     b = tokenize(stacked, ["id"], "text", inp.lexicon, prepartitioned=False).collect()
     desc = {(i, s) for i, f, s in a if f == "description"}
     assert desc == {(r.id, str(r.tokens)) for r in b}
+
+
+def test_lexicon_too_large_to_broadcast_gives_the_same_tokens(spark):
+    inp = jobs.Inputs(spark, tables_dir("sf0.001"))
+    fields = ["company_name", "description", "products"]
+    texts = stack_texts(inp.profiles, ["id"], [(f, F.col(f)) for f in fields]) \
+        .unionByName(spark.createDataFrame([(-1, fields[0], ""), (-2, fields[0], "的" * 50)], "id long, field string, text string"))
+    large = PreparedLexicon(inp.lexicon, broadcast_limit=0)
+    assert not large.small
+    rows = lambda df: {(r.id, r.field): r.tokens for r in df.collect()}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large lexicon
+    try:
+        got = tokenize(texts, ["id", "field"], "text", large, prepartitioned=False)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        got = rows(got)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    expected = rows(tokenize(texts, ["id", "field"], "text", inp.prepared_lexicon, prepartitioned=False))
+    assert got == expected and expected[(-1, fields[0])] == []
+    # Words are looked up with a salt, so that a frequent atom doesn't fill one task.
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*?), \d+\)", plan)
+    lookups = [k for k in keys if "cand#" in k or "_lw#" in k]
+    assert lookups and all("salt#" in k or "_ls#" in k for k in lookups)
+
+    pairs = spark.createDataFrame([], "first string, second string, n long")
+    assert rows(segment_by_word_pairs(texts, ["id", "field"], "text", large, pairs, prepartitioned=False)) == \
+        rows(segment_by_word_pairs(texts, ["id", "field"], "text", inp.prepared_lexicon, pairs, prepartitioned=False))
+
+
+def test_views_of_a_lexicon_too_large_to_broadcast(spark):
+    # Made-up words and texts for the test.
+    lex = spark.createDataFrame([("a", "格力", "bn"), ("a", "空调", "n"), ("b", "力空调", "n"), ("b", "格", "q")],
+                                "view string, word string, tag string")
+    df = spark.createDataFrame([(i, v, "格力空调") for i, v in enumerate("abc")], "id long, view string, text string")
+    got = tokenize(df, ["id"], "text", PreparedLexicon(lex, "view", broadcast_limit=0), view_col="view", prepartitioned=False)
+    assert {r.view: [(t.word, t.tag) for t in r.tokens] for r in got.collect()} == {
+        "a": [("格力", "bn"), ("空调", "n")], "b": [("格", "q"), ("力空调", "n")], "c": [(c, "x") for c in "格力空调"]}

@@ -3,7 +3,8 @@
 A line's tokens are its five-word shingles. They are ordered from rare to
 frequent, by how often their last word occurs, so that two similar lines must share one of their few rarest tokens.
 Lines meet on those tokens only, and only where their lengths and the place of
-the shared token still allow enough similarity; then their full token sets decide.
+the shared token still allow enough similarity. Small bit signatures of all their tokens then rule
+out most pairs, and the full token sets decide on the others.
 A line needs just one similar earlier line, so a semi-join looks for it and no
 list of pairs arises. Only built-in functions are used.
 """
@@ -26,6 +27,9 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: Counters of how often words occur (a power of two); words that meet in a counter share it.
 COUNTERS = 1 << 17
+#: A line's tokens as 256 bits, in four numbers: each token sets one.
+SIGNATURE = """transform(sequence(0, 3), j -> aggregate(filter(tokens, t -> (shiftright(t, 6) & 3) = j), 0L,
+    (bits, t) -> bits | shiftleft(1L, cast(t & 63 as int))))"""
 
 LINE_HAS_WORD = r"[^\x20\x09-\x0D]"
 
@@ -110,12 +114,22 @@ def similar_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     possible = f"""a.token = b.token and 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)
         and (least(a.i, b.i) + least(a.n - a.i, b.n - b.i)) {enough}"""
 
+    other = "(a.doc_id <> b.doc_id or a.line_no <> b.line_no)"
+
+    def sets(met: DataFrame) -> DataFrame:
+        """``doc_id, line_no, tokens, met`` of the lines in ``met``, with the tokens on which they met others."""
+        wanted = sized(met.groupBy("doc_id", "line_no").agg(F.collect_list(F.struct("token", "i", "n")).alias("met")))
+        return _tokens(_lines(documents).join(wanted, ["doc_id", "line_no"]), ranks)
+
     narrow = rows.where("not again").drop("again")
-    met = narrow.alias("a").join(narrow.alias("b"), F.expr(
-        f"{possible} and (a.doc_id <> b.doc_id or a.line_no <> b.line_no)"), "left_semi")
-    wanted = sized(met.groupBy("doc_id", "line_no").agg(F.collect_list(F.struct("token", "i", "n")).alias("met")))
-    full = _tokens(_lines(documents).join(wanted, ["doc_id", "line_no"]), ranks) \
-        .select("doc_id", "line_no", "tokens", F.explode_outer("met").alias("m")).select("doc_id", "line_no", "tokens", "m.*")
+    met = narrow.alias("a").join(narrow.alias("b"), F.expr(f"{possible} and {other}"), "left_semi")
+    signed = sets(met).select("doc_id", "line_no", "met", F.expr(SIGNATURE).alias("bits")) \
+        .select("doc_id", "line_no", "bits", F.inline_outer("met")).checkpoint()
+    # Each bit that only one of two lines has stands for a token, or several, that the other lacks.
+    only = lambda x, y: " - ".join(f"bit_count({x}.bits[{j}] & ~{y}.bits[{j}])" for j in range(4))
+    near = signed.alias("a").join(signed.alias("b"), F.expr(f"""{possible} and {other}
+        and (a.n - {only("a", "b")}) {enough} and (b.n - {only("b", "a")}) {enough}"""), "left_semi")
+    full = sets(near).select("doc_id", "line_no", "tokens", F.inline_outer("met"))
     later = full.alias("a").join(full.alias("b"), F.expr(f"""{possible}
         and (b.doc_id < a.doc_id or b.doc_id = a.doc_id and b.line_no < a.line_no)
         and size(array_intersect(a.tokens, b.tokens)) {enough}"""), "left_semi")

@@ -815,6 +815,17 @@ def new_brand_discovery(spark, tables_dir, min_companies: int = 1):
         .where(F.col("companies") >= min_companies))
 
 
+def listing_brand_discovery(spark, tables_dir):
+    """Words in product titles that are used like brands but that no dictionary or brand list holds.
+
+    Unlike :func:`new_brand_discovery` this needs no registry, so unregistered brands are found, too.
+    """
+    from marklink.operators.phrases import unlisted_brands
+    inp = Inputs(spark, tables_dir)
+    titles = inp.table("product_listing").select("listing_id", F.col("title").alias("text")).distinct()
+    return unlisted_brands(titles, inp.lexicon)
+
+
 def statistical_tokenize(spark, tables_dir):
     """Every profile field as the most probable succession of words, by word and word-pair statistics."""
     from marklink.operators.segment import segment_by_word_pairs

@@ -3,13 +3,12 @@
 Winnowed fingerprints of the notices form an inverted index. A document that
 shares fingerprints with a notice is aligned with it word by word within a band
 around the shared place, which gives the part of the notice found and where it lies.
-License texts are long, so they are compared only with parts of a document that
-share a good part of their fingerprints, by runs of equal words.
+License texts are long, so they are aligned only with parts of a document that
+share a good part of their fingerprints, within a wider band.
 """
 
 from __future__ import annotations
 
-from difflib import SequenceMatcher
 from pathlib import Path
 
 import numpy as np
@@ -75,30 +74,30 @@ def winnow(w: Words) -> tuple[np.ndarray, np.ndarray]:
     return found[kept], first[kept]
 
 
-def align(notice: np.ndarray, text: np.ndarray, shift: int) -> tuple[int, int, int]:
-    """Best alignment of a notice with part of a text, with word ``i`` near word ``i + shift`` of the text.
+def align(notice: np.ndarray, text: np.ndarray, shift: int, band: int = BAND) -> tuple[int, int, int]:
+    """Best alignment of a notice with part of a text, with word ``i`` within ``band`` words of word ``i + shift``.
 
     A matching word counts 1, a skipped or changed one -1. Returns the matched words and the text range they span.
     """
-    none = (0, 0, -1, -1)  # score, matched words, first and last word in the text
-    above = [none] * (2 * BAND + 3)
-    best = none
+    width = 2 * band + 1
+    near = np.zeros(len(notice) + width, np.uint64)
+    low = shift - band  # the text's word that ``near`` starts with
+    own = text[max(low, 0):max(low + len(near), 0)]
+    near[max(-low, 0):max(-low, 0) + len(own)] = own
+    # One number holds an alignment's score, its matched words and its first word, so that the largest is the best.
+    point, one = 1 << 42, 1 << 21
+    across = np.arange(width) * point
+    row = np.zeros(width + 1, np.int64)
+    best, end = 0, low
     for i, word in enumerate(notice):
-        now = [none] * (2 * BAND + 3)
-        for k in range(1, 2 * BAND + 2):
-            j = i + shift + k - BAND - 1
-            if not 0 <= j < len(text):
-                continue
-            score, n, first, last = above[k]
-            if word == text[j]:
-                options = [(score + 1, n + 1, first if n else j, j)]
-            else:
-                options = [(score - 1, n, first, last)]
-            options += [(x[0] - 1, *x[1:]) for x in (above[k + 1], now[k - 1])]
-            now[k] = max(*options, none, key=lambda x: x[:2])
-            best = max(best, now[k], key=lambda x: x[:2])
-        above = now
-    return best[1], best[2], best[3] + 1
+        go_on = np.where(row[:-1] > 0, row[:-1] + (point + one), point + one + i + np.arange(width))
+        now = np.where(near[i:i + width] == word, go_on, row[:-1] - point)
+        now = np.maximum(now, row[1:] - point)
+        row[:-1] = np.maximum(np.maximum.accumulate(now + across) - across, 0)
+        at = int(row.argmax())
+        if row[at] // one > best // one:
+            best, end = int(row[at]), low + i + at + 1
+    return best // one % one, low + best % one, end
 
 
 def license_texts() -> dict[str, str]:
@@ -107,14 +106,16 @@ def license_texts() -> dict[str, str]:
 
 
 class TextIndex:
-    """Words and fingerprints of whole license texts."""
+    """Words of whole license texts, and their fingerprints with the places where they first occur."""
 
     def __init__(self, texts: dict[str, str]):
-        self.texts: list[tuple[str, np.ndarray, np.ndarray]] = []
+        self.texts: list[tuple[str, np.ndarray, np.ndarray, np.ndarray]] = []
         for name, text in texts.items():
             data = np.frombuffer(text.encode(), np.uint8)
             w = words(data, np.array([0, len(data)]), ALPHANUMERIC, lower=True)
-            self.texts.append((name, w.hash, np.unique(winnow(w)[0])))
+            prints, at = winnow(w)
+            known, first = np.unique(prints, return_index=True)
+            self.texts.append((name, w.hash, known, at[first]))
         self.known = np.unique(np.concatenate([np.empty(0, np.uint64), *(t[2] for t in self.texts)]))
         self.fewest = SHARED * min((len(t[2]) for t in self.texts), default=np.inf)
 
@@ -123,8 +124,10 @@ class TextIndex:
         out = []
         if len(prints) < self.fewest:
             return out
-        for name, own, known in self.texts:
-            places = at[np.isin(prints, known)]
+        for name, own, known, first_at in self.texts:
+            mine = np.isin(prints, known)
+            places = at[mine]
+            shifts = places - first_at[np.searchsorted(known, prints[mine])]
             room = int(len(own) / least) + 1
             while len(places) >= SHARED * len(known):
                 inside = np.searchsorted(places, places + room) - np.arange(len(places))
@@ -132,16 +135,15 @@ class TextIndex:
                 if inside[best] < SHARED * len(known):
                     break
                 first = int(places[best])
-                begin, end = max(0, first - room // 4), first + room + room // 4  # chance hits may have moved the window
-                runs = SequenceMatcher(None, text[begin:end].tolist(), own.tolist(), False).get_matching_blocks()
-                n = sum(x.size for x in runs)
+                # A copy may lack a fifth of the license or have as much in between, so the band is a quarter of it.
+                shift = int(np.median(shifts[best:best + inside[best]]))
+                n, start, end = align(own, text, shift, room - len(own) + BAND)
                 if n >= least * len(own):
-                    long = [x for x in runs if x.size >= GRAM]
-                    start, end = begin + long[0].a, begin + long[-1].a + long[-1].size
                     out.append((n, len(own), start, end, name))
-                    places = places[(places < min(start, first)) | (places >= end)]
+                    left = (places < min(start, first)) | (places >= max(end, first + 1))
                 else:
-                    places = places[(places < first) | (places >= first + room // 2)]
+                    left = (places < first) | (places >= first + room // 2)
+                places, shifts = places[left], shifts[left]
         return out
 
 

@@ -1,6 +1,7 @@
+import numpy as np
 import pyarrow as pa
 
-from marklink.llm.licenses import NOTICES, NoticeIndex, find_licenses, license_texts
+from marklink.llm.licenses import NOTICES, NoticeIndex, align, find_licenses, license_texts
 
 
 def test_notices_with_small_changes(spark):
@@ -34,3 +35,25 @@ def test_whole_texts_are_found_under_their_own_names():
 def test_notices_of_the_lesser_license_have_its_name():
     found = NoticeIndex(NOTICES).scan(pa.array([NOTICES["LGPL-2.1"][0], NOTICES["AGPL-3.0"][0]]), 0.8)
     assert [[x["license"] for x in f] for f in found] == [["LGPL-2.1"], ["AGPL-3.0"]]
+
+
+def test_alignment_is_the_best_of_all():
+    rng = np.random.default_rng(5)
+    for _ in range(60):
+        notice, text = (rng.integers(1, 5, rng.integers(1, 12)).astype(np.uint64) for _ in range(2))
+        score = np.zeros((len(notice) + 1, len(text) + 1, 2), int)  # score and matched words of the best up to here
+        for i, a in enumerate(notice):
+            for j, b in enumerate(text):
+                one = (1, 1) if a == b else (-1, 0)
+                score[i + 1, j + 1] = max((0, 0), tuple(score[i, j] + one), tuple(score[i, j + 1] - (1, 0)), tuple(score[i + 1, j] - (1, 0)))
+        n, start, end = align(notice, text, 0, 12)
+        assert n == max(map(tuple, score.reshape(-1, 2)))[1]
+        assert n == 0 or notice.tolist().count(text[start]) and notice.tolist().count(text[end - 1])
+
+
+def test_a_license_with_a_long_part_cut_or_put_in():
+    own = license_texts()["MPL-2.0"].split()
+    cut, more = own[:900] + own[1300:], own[:900] + ["other"] * 400 + own[900:]
+    for words in (cut, more):
+        found, = NoticeIndex({}, license_texts()).scan(pa.array([" ".join(["word"] * 50 + words)]), 0.8)
+        assert [(x["license"], x["start"]) for x in found] == [("MPL-2.0", 50)]

@@ -16,17 +16,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled rows that a model is fitted on, and the longest text among them in characters.
-SAMPLE_ROWS, SAMPLE_CHARS = 6000, 20_000
+from marklink.session import checkpoint_dir
+
+#: Labelled rows that a model is fitted on.
+SAMPLE_ROWS = 6000
 #: Texts of each kind for its dictionary; the rest of the sample serves for calibration.
 DICTIONARY_TEXTS, DICTIONARY_BYTES = 500, 112_640
+#: Texts are cut into pieces of this many bytes to build a dictionary, so that no long text outweighs the others' patterns.
+PIECE = 2048
 LEVEL = 3
 
 
 def _dictionary(texts: list[bytes]):
     import zstandard
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
+        pieces = [t[at:at + PIECE] for t in texts for at in range(0, len(t), PIECE)]
+        return zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
     except zstandard.ZstdError:  # too few samples to select from: use them as they are
         return b"\n".join(texts)[-DICTIONARY_BYTES:]
 
@@ -72,27 +77,34 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Com
     """Fit a model on at most ``rows`` labelled texts, those with the smallest hashes of their ids.
 
     ``documents`` holds ``doc_id, text`` and ``labels`` holds ``doc_id, quality`` (1 good, 0 bad; others are
-    ignored). Without both kinds of label, every text gets the share of good labels, or a half without any.
+    ignored). Texts of any length count whole; only those for the dictionaries reach the driver. Without both
+    kinds of label, every text gets the share of good labels, or a half without any.
     """
+    checkpoint_dir(documents.sparkSession)
     chosen = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality") \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    found = documents.select("doc_id", "text").where(F.length("text").between(1, SAMPLE_CHARS)) \
-        .join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).collect()
-    kinds: tuple[list[bytes], list[bytes]] = ([], [])
-    rest: list[tuple[bytes, int]] = []
-    counts = [sum(r["quality"] == q for r in found) for q in (0, 1)]
-    for r in found:
-        own = kinds[r["quality"]]
-        if len(own) < min(DICTIONARY_TEXTS, counts[r["quality"]] / 2):
-            own.append(r["text"].encode())
-        else:
-            rest.append((r["text"].encode(), r["quality"]))
-    if not all(counts):
-        share = counts[1] / sum(counts) if sum(counts) else 0.5
+    sample = documents.select("doc_id", "text").where("text <> ''").join(F.broadcast(chosen), "doc_id") \
+        .groupBy("doc_id", "quality").agg(F.min("text").alias("text")).checkpoint()
+    ids: tuple[list, list] = ([], [])
+    for r in sample.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").collect():
+        ids[r["quality"]].append(r["doc_id"])
+    if not all(ids):
+        share = len(ids[1]) / max(map(len, ids)) if any(ids) else 0.5
         return CompressionModel(b" ", b" ", (0.0, 0.0, math.log((share + 1e-3) / (1 - share + 1e-3))))
+    own = [x for kind in ids for x in kind[:min(DICTIONARY_TEXTS, (len(kind) + 1) // 2)]]
+    kinds: tuple[list[bytes], list[bytes]] = ([], [])
+    for r in sample.where(F.col("doc_id").isin(own)).orderBy(F.xxhash64("doc_id"), "doc_id").collect():
+        kinds[r["quality"]].append(r["text"].encode())
     model = CompressionModel(_dictionary(kinds[1]), _dictionary(kinds[0]), (0.0, 0.0, 0.0))
-    sample = rest or [(t, q) for q in (0, 1) for t in kinds[q]]
-    w = _calibrate(model.features([t for t, _ in sample]), np.array([q for _, q in sample], float))
+
+    @F.arrow_udf("array<double>")
+    def features(text: pa.Array) -> pa.Array:
+        return pa.array(list(model.features([t.as_py().encode() for t in text])), pa.list_(pa.float64()))
+
+    rest = sample.where(~F.col("doc_id").isin(own))
+    rated = (sample if rest.isEmpty() else rest).select("doc_id", "quality", features("text").alias("x")) \
+        .orderBy("doc_id", "quality").collect()
+    w = _calibrate(np.array([r["x"] for r in rated]), np.array([r["quality"] for r in rated], float))
     return CompressionModel(model.good, model.bad, tuple(map(float, w)))
 
 

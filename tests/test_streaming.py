@@ -69,3 +69,10 @@ def test_applicant_stream_survives_restart(spark, scratch_dir):
                 F.sum("amount_cents").alias("s"),
                 F.sum((F.upper("status") == "APPROVED").cast("long")).alias("ok")).collect())
     assert got == {r.h: (r.n, r.a, r.s, r.ok) for r in exp}
+
+
+def test_applicant_stream_reads_a_table_of_many_files(spark, scratch_dir):
+    d = tables_dir("sf0.001")
+    _split(os.path.join(d, "loan_order.parquet"), os.path.join(scratch_dir, "loan_order.parquet"), 3)
+    got, expected = (sorted(jobs.stream_applicant_counts(spark, x).collect()) for x in (scratch_dir, d))
+    assert got == expected and got

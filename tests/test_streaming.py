@@ -76,3 +76,12 @@ def test_applicant_stream_reads_a_table_of_many_files(spark, scratch_dir):
     _split(os.path.join(d, "loan_order.parquet"), os.path.join(scratch_dir, "loan_order.parquet"), 3)
     got, expected = (sorted(jobs.stream_applicant_counts(spark, x).collect()) for x in (scratch_dir, d))
     assert got == expected and got
+
+
+def test_seller_stream_reads_a_table_of_many_files(spark, scratch_dir):
+    d = tables_dir("sf0.001")
+    _split(os.path.join(d, "company_profile.parquet"), os.path.join(scratch_dir, "company_profile.parquet"), 3)
+    for name in ("core_dictionary.parquet", "word_list.parquet"):
+        os.symlink(os.path.join(d, name), os.path.join(scratch_dir, name))
+    got, expected = (sorted(jobs.stream_seller_brands(spark, x).collect()) for x in (scratch_dir, d))
+    assert got == expected and got

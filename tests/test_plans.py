@@ -5,6 +5,7 @@ import re
 import pytest
 
 from marklink import jobs
+from marklink.operators import tokenize
 from marklink.rules import ATOM_PATTERN
 from tests.conftest import tables_dir
 
@@ -32,6 +33,16 @@ def test_seller_job_shuffles_profiles_once(spark):
     assert len(re.findall(r"Exchange hashpartitioning\(id#", final)) == 1
 
 
+@pytest.mark.parametrize("name", ["tokenize_text"])
+def test_tokenising_tasks_grow_in_number_with_the_text(spark, name, monkeypatch):
+    monkeypatch.setattr(tokenize, "TASK_CHARS", 500)
+    dealt = []
+    repartition = type(spark.range(0)).repartition
+    monkeypatch.setattr(type(spark.range(0)), "repartition", lambda self, n, *keys: dealt.append(n) or repartition(self, n, *keys))
+    getattr(jobs, name)(spark, tables_dir("sf0.001"))
+    assert max(n for n in dealt if isinstance(n, int)) > 4
+
+
 @pytest.mark.parametrize("name", ["applicant_seller_brands", "trader_approval_rates"])
 def test_loan_jobs_read_orders_once_and_their_applicants_once(spark, name):
     df = getattr(jobs, name)(spark, tables_dir("sf0.001"))

@@ -12,8 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marklink.operators.profiles import latest_profiles
-from marklink.operators.tokenize import PreparedLexicon
+from marklink.operators.profiles import TEXT_FIELDS, latest_profiles
+from marklink.operators.tokenize import PreparedLexicon, text_tasks
 from marklink.plans.sellers import SELLER_COLUMNS, brand_sellers
 from marklink.streaming.sink import current_rows, newest_rows, write_changes
 
@@ -38,7 +38,7 @@ def upsert_seller_brands(raw_profiles: DataFrame, views: DataFrame | PreparedLex
     """
     spark = raw_profiles.sparkSession
     applied, run = applied_versions(spark, store)
-    latest = latest_profiles(raw_profiles).join(applied, "id", "left") \
+    latest = latest_profiles(raw_profiles, text_tasks(raw_profiles, TEXT_FIELDS)).join(applied, "id", "left") \
         .where("applied_at is null or updated_at > applied_at").drop("applied_at")
     sellers = brand_sellers(latest, views).select(*SELLER_COLUMNS)
     changes = latest.select("id", "updated_at").join(sellers.withColumn("_deleted", F.lit(False)), "id", "left") \

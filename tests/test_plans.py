@@ -6,6 +6,7 @@ import pytest
 
 from marklink import jobs
 from marklink.operators import tokenize
+from marklink.plans import history
 from marklink.rules import ATOM_PATTERN
 from tests.conftest import tables_dir
 
@@ -33,7 +34,7 @@ def test_seller_job_shuffles_profiles_once(spark):
     assert len(re.findall(r"Exchange hashpartitioning\(id#", final)) == 1
 
 
-@pytest.mark.parametrize("name", ["tokenize_text", "brand_mentions", "ambiguous_brand_usage", "statistical_tokenize", "upsert_seller_brands"])
+@pytest.mark.parametrize("name", ["tokenize_text", "brand_mentions", "ambiguous_brand_usage", "statistical_tokenize", "upsert_seller_brands", "seller_brand_history"])
 def test_tokenising_tasks_grow_in_number_with_the_text(spark, name, monkeypatch):
     monkeypatch.setattr(tokenize, "TASK_CHARS", 500)
     dealt = []
@@ -43,6 +44,12 @@ def test_tokenising_tasks_grow_in_number_with_the_text(spark, name, monkeypatch)
     assert max(n for n in dealt if isinstance(n, int)) > 4
 
 
+def test_profile_versions_are_tokenised_without_another_shuffle(spark):
+    inp = jobs.Inputs(spark, tables_dir("sf0.001"))
+    plan = _plan(history.sold_by_version(inp.table("company_profile"), inp.prepared_views))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*(part|pos)#", plan)
+
+
 @pytest.mark.parametrize("name", ["applicant_seller_brands", "trader_approval_rates"])
 def test_loan_jobs_read_orders_once_and_their_applicants_once(spark, name):
     df = getattr(jobs, name)(spark, tables_dir("sf0.001"))

@@ -34,7 +34,8 @@ def test_seller_job_shuffles_profiles_once(spark):
     assert len(re.findall(r"Exchange hashpartitioning\(id#", final)) == 1
 
 
-@pytest.mark.parametrize("name", ["tokenize_text", "brand_mentions", "ambiguous_brand_usage", "statistical_tokenize", "confirmed_sellers", "upsert_seller_brands", "seller_brand_history"])
+@pytest.mark.parametrize("name", ["tokenize_text", "brand_mentions", "ambiguous_brand_usage", "statistical_tokenize", "brand_sellers",
+                                  "confirmed_sellers", "upsert_seller_brands", "seller_brand_history"])
 def test_tokenising_tasks_grow_in_number_with_the_text(spark, name, monkeypatch):
     monkeypatch.setattr(tokenize, "TASK_CHARS", 500)
     dealt = []

@@ -40,3 +40,15 @@ def test_identical_groups_and_near_copies(spark):
     j = len(sets[1] & sets[4]) / len(sets[1] | sets[4])
     assert j >= 0.8
     assert got == {(1, 2): 1.0, (1, 3): 1.0, (2, 3): 1.0, (1, 4): j, (2, 4): j, (3, 4): j}
+
+
+def test_joins_carry_texts_and_not_their_shingles(spark, monkeypatch):
+    from marklink.operators import similarity
+    kept, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self: kept.append(self.dtypes) or checkpoint(self))
+    # Made-up introductions; the last two are near copies.
+    rows = [(k, "".join(chr(0x4e00 + (k // 2 * 997 + i * i) % 5000) for i in range(80)) + "末尾"[k % 2]) for k in (1, 4, 5)]
+    docs = spark.createDataFrame(rows, "id long, t string")
+    assert [(r.id_a, r.id_b) for r in similarity.near_duplicates(docs, "id", "t").collect()] == [(4, 5)]
+    assert kept and not [c for columns in kept for c in columns if c[1].startswith("array")]

@@ -51,4 +51,5 @@ def test_joins_carry_texts_and_not_their_shingles(spark, monkeypatch):
     rows = [(k, "".join(chr(0x4e00 + (k // 2 * 997 + i * i) % 5000) for i in range(80)) + "末尾"[k % 2]) for k in (1, 4, 5)]
     docs = spark.createDataFrame(rows, "id long, t string")
     assert [(r.id_a, r.id_b) for r in similarity.near_duplicates(docs, "id", "t").collect()] == [(4, 5)]
+    assert sorted(map(tuple, similarity.near_duplicate_groups(docs, "id", "t").collect())) == [(4, 4, 2), (5, 4, 2)]
     assert kept and not [c for columns in kept for c in columns if c[1].startswith("array")]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marklink.operators.tokenize import PreparedLexicon, match_candidates
 from marklink.plans.sellers import brand_sellers, prepare_seller_texts, seller_texts
 from marklink.rules import DEFAULT_RULES, Rules
+from marklink.session import checkpoint_dir
 
 
 def changed_entries(current: DataFrame, following: DataFrame) -> DataFrame:
@@ -27,8 +28,9 @@ def changed_entries(current: DataFrame, following: DataFrame) -> DataFrame:
 def affected_companies(profiles: DataFrame, changed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``id`` of the companies with a changed word in a text that its view applies to."""
     texts = seller_texts(prepare_seller_texts(profiles, rules), rules).select("id", "view", "text")
-    hits = match_candidates(texts, ["id", "view"], "text", PreparedLexicon(changed, "view"), "view", prepartitioned=True)
-    return hits.where("_hit").select("id").distinct()
+    hits = match_candidates(texts, ["id", "view"], "text", PreparedLexicon(changed, "view"), "view", prepartitioned=True,
+                            only_matches=True)
+    return hits.select("id").distinct()
 
 
 def release_impact(profiles: DataFrame, current: DataFrame, following: DataFrame, current_words: DataFrame,
@@ -39,9 +41,11 @@ def release_impact(profiles: DataFrame, current: DataFrame, following: DataFrame
     ``sellers`` is the present seller table, worked out anew if it isn't given. Returns ``word, in_current, in_next,
     sellers_current, sellers_next, gained, lost`` for words with a difference; equal releases give no row.
     """
+    checkpoint_dir(profiles.sparkSession)
     if sellers is None:
-        sellers = brand_sellers(profiles, current)
-    ids = affected_companies(profiles, changed_entries(current, following))
+        # Both are used twice, and without a checkpoint all texts would be tokenised each time.
+        sellers = brand_sellers(profiles, current).select("id", "sell_brands").checkpoint()
+    ids = affected_companies(profiles, changed_entries(current, following)).checkpoint()
     again = brand_sellers(profiles.join(ids, "id", "left_semi"), following)
 
     def edges(rows: DataFrame, new: bool) -> DataFrame:

@@ -109,3 +109,12 @@ def test_views_of_a_lexicon_too_large_to_broadcast(spark):
     got = tokenize(df, ["id"], "text", PreparedLexicon(lex, "view", broadcast_limit=0), view_col="view", prepartitioned=False)
     assert {r.view: [(t.word, t.tag) for t in r.tokens] for r in got.collect()} == {
         "a": [("格力", "bn"), ("空调", "n")], "b": [("格", "q"), ("力空调", "n")], "c": [(c, "x") for c in "格力空调"]}
+
+
+def test_matches_alone_are_the_same_for_large_lexicons(spark):
+    from marklink.operators.tokenize import PreparedLexicon, match_candidates
+    texts = spark.createDataFrame([(1, "红旗轿车 Acme 红"), (2, "旗"), (3, ""), (4, "Acme")], "id long, t string")
+    words = spark.createDataFrame([("红旗", "bn"), ("Acme", "bn"), ("旗", "n"), ("轿车行", "n")], "word string, tag string")
+    found = [sorted((r.id, r.p, r.cand, r._lt) for r in match_candidates(
+        texts, ["id"], "t", PreparedLexicon(words, broadcast_limit=limit), None, True, only_matches=True).collect()) for limit in (0, 100)]
+    assert found[0] == found[1] == [(1, 0, "红旗", "bn"), (1, 1, "旗", "n"), (1, 5, "Acme", "bn"), (2, 0, "旗", "n"), (4, 0, "Acme", "bn")]

@@ -18,7 +18,7 @@ from operator import and_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marklink.llm.columns import let
+from marklink.functions.columns import let
 from marklink.llm.joins import sized
 from marklink.session import checkpoint_dir
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marklink.llm.columns import let
+from marklink.functions.columns import let
 from marklink.llm.joins import sized
 
 #: Fewest buckets, and bytes of text for each bucket of a larger corpus.

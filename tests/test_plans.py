@@ -15,6 +15,11 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _final_plan(df):
+    """The whole final plan; those of subqueries, which stand within it, have initial plans of their own."""
+    return re.split(r"(?m)^\+- == Initial Plan ==", _plan(df))[0]
+
+
 @pytest.mark.parametrize("name", ["brand_sellers", "brand_mentions", "tokenize_text", "segment_profiles"])
 def test_text_jobs_stay_in_the_jvm(spark, name):
     plan = _plan(getattr(jobs, name)(spark, tables_dir("sf0.001")))
@@ -28,7 +33,7 @@ def test_text_jobs_stay_in_the_jvm(spark, name):
 def test_seller_job_shuffles_profiles_once(spark):
     df = jobs.brand_sellers(spark, tables_dir("sf0.001"))
     df.collect()
-    final = _plan(df).split("== Initial Plan ==")[0]
+    final = _final_plan(df)
     scans = [line for line in final.splitlines() if "FileScan" in line and "company_profile" in line]
     assert len(scans) == 1
     assert len(re.findall(r"Exchange hashpartitioning\(id#", final)) == 1
@@ -55,6 +60,6 @@ def test_profile_versions_are_tokenised_without_another_shuffle(spark):
 def test_loan_jobs_read_orders_once_and_their_applicants_once(spark, name):
     df = getattr(jobs, name)(spark, tables_dir("sf0.001"))
     df.collect()
-    final = _plan(df).split("== Initial Plan ==")[0]
+    final = _final_plan(df)
     columns = [re.sub(r"#\d+L?", "", c).split(",") for c in re.findall(r"FileScan parquet \[(order_id[^]]*)\]", final)]
     assert sorted(map(len, columns))[:-1] == [2] and ["order_id", "company"] in columns

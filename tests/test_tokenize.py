@@ -118,3 +118,24 @@ def test_matches_alone_are_the_same_for_large_lexicons(spark):
     found = [sorted((r.id, r.p, r.cand, r._lt) for r in match_candidates(
         texts, ["id"], "t", PreparedLexicon(words, broadcast_limit=limit), None, True, only_matches=True).collect()) for limit in (0, 100)]
     assert found[0] == found[1] == [(1, 0, "红旗", "bn"), (1, 1, "旗", "n"), (1, 5, "Acme", "bn"), (2, 0, "旗", "n"), (4, 0, "Acme", "bn")]
+
+
+def test_texts_are_scanned_in_their_rows(spark):
+    """No task sorts or groups the characters of its texts; long texts and lexicons of any size give the same tokens."""
+    # Made-up words and texts for the test.
+    lex = spark.createDataFrame([("a", "格力", "bn"), ("a", "格力空", "n"), ("a", "空调 2", "n"), ("a", "力", None), ("b", "力空调", "n")],
+                                "view string, word string, tag string")
+    texts = ["格力空调 2格力空调 22格力", "力空调" * 700 + "格", "", "x", "格力空" * 43 + "é"]
+    df = spark.createDataFrame([(i, v, t) for i, t in enumerate(texts) for v in ("a", "b", None)], "id long, view string, text string")
+    cut = tokenize(df, ["id"], "text", PreparedLexicon(lex, "view"), view_col="view")
+    plan = cut._jdf.queryExecution().optimizedPlan().toString().split("scalar-subquery")[0]
+    assert "Window" not in plan and "Join" not in plan
+    got = {(r.id, r.view): [(t.word, t.tag) for t in r.tokens] for r in cut.collect()}
+    for view in ("a", "b", None):
+        tok = model.Tokenizer({r.word: r.tag for r in lex.collect() if r.view == view})
+        assert [got[i, view] for i in range(len(texts))] == [tok(t) for t in texts]
+
+    joined = PreparedLexicon(lex, "view")
+    joined.tabular = False
+    same = tokenize(df.where("view is not null"), ["id"], "text", joined, view_col="view", prepartitioned=False).collect()
+    assert {(r.id, r.view): [(t.word, t.tag) for t in r.tokens] for r in same} == {k: t for k, t in got.items() if k[1]}

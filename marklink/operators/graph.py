@@ -86,6 +86,8 @@ def pagerank(pairs: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     """
     spark = pairs.sparkSession
     checkpoint_dir(spark)
+    # Both directions and their totals need the pairs, which may come from long work on texts.
+    pairs = pairs.checkpoint()
     und = pairs.select(F.col("brand_a").alias("src"), F.col("brand_b").alias("dst"),
                        F.col("companies").cast("double").alias("w"))
     arcs = und.unionByName(und.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))

@@ -4,6 +4,7 @@ import collections
 import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
 from marklink import jobs
 from marklink.operators import graph
@@ -111,3 +112,17 @@ def test_rank_that_has_not_settled_is_an_error(spark):
     pairs = spark.createDataFrame([("a", "b", 1), ("b", "c", 2), ("c", "d", 5)], "brand_a string, brand_b string, companies long")
     with pytest.raises(RuntimeError):
         graph.pagerank(pairs, max_iter=5)
+
+
+def test_ranks_work_out_their_pairs_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(n):
+        seen.add(1)
+        return n
+
+    pairs = spark.createDataFrame([("a", "b", 2), ("b", "c", 1), ("a", "d", 1)], "brand_a string, brand_b string, n long")
+    ranks = graph.pagerank(pairs.select("brand_a", "brand_b", counted("n").alias("companies"))).collect()
+    assert abs(sum(r["rank"] for r in ranks) - 1) < 1e-9 and len(ranks) == 4
+    assert seen.value == 3
